@@ -11,13 +11,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from meridian.schemas import flat_schema
 
 from meridian.operators.ranking import rank_within
 from meridian.operators.scores import require_exact_schema
 
 DIMENSIONS = ("sex", "age", "educ", "latino", "black", "asian", "married")
-PEOPLE_SCHEMA = StructType.fromDDL(
+PEOPLE_SCHEMA = flat_schema(
     "person_id bigint, age int, sex int, educ int, race int, income double, "
     "latino int, black int, asian int, married int"
 )
@@ -31,8 +31,12 @@ def check_people(people: DataFrame) -> DataFrame:
 
 
 def complete_rows(df: DataFrame) -> DataFrame:
-    """Rows with no null in any column, grouped or not."""
-    return df.dropna(how="any")
+    """Rows with no null in any column, grouped or not (NaN counts as a value)."""
+    cond = None
+    for name in df.columns:
+        test = F.col(name).isNotNull()
+        cond = test if cond is None else cond & test
+    return df.where(cond)
 
 
 def count_by_dimensions(df: DataFrame, dims: Sequence[str] = DIMENSIONS, name: str = "exact_cnt") -> DataFrame:

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meridian.schemas import flat_schema
+
 from meridian.functions.numbers import lenient_double
 
-MAPPING_SCHEMA = StructType.fromDDL("device_id string, unique_instance_device_id string")
-SCORE_FEED_SCHEMA = StructType.fromDDL(
+MAPPING_SCHEMA = flat_schema("device_id string, unique_instance_device_id string")
+SCORE_FEED_SCHEMA = flat_schema(
     "device_id string, piracy_score string, piracy_score_percentile int, is_pirated boolean"
 )
-SCORED_MAPPING_SCHEMA = StructType.fromDDL(
+SCORED_MAPPING_SCHEMA = flat_schema(
     "device_id string, unique_instance_device_id string, piracy_score double, "
     "piracy_score_percentile int, is_pirated boolean"
 )

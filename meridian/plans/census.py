@@ -201,3 +201,37 @@ def private_comparison_by_sex_ethnicity(spark: SparkSession, folder: str, secret
 def unique_cell_private_counts(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
     """Cells of exactly one person with their private count next to the exact one."""
     return run_private_count_report(load_people(spark, folder), secret=secret).unique_cells
+
+
+# --- DuckDB SQL stating what the exact queries above return ------------------
+
+_DIM_LIST = ", ".join(DIMS)
+_COMPLETE = "person_id IS NOT NULL AND " + " AND ".join(
+    f"{c} IS NOT NULL" for c in ("age", "sex", "educ", "race", "income", "latino", "black", "asian", "married")
+)
+
+EXACT_DEMOGRAPHIC_COUNTS_SQL = (
+    f"SELECT {_DIM_LIST}, COUNT(*) AS exact_cnt FROM people WHERE {_COMPLETE} GROUP BY {_DIM_LIST}"
+)
+
+SUBJECT_COUNTS_BY_DIMENSIONS_SQL = f"SELECT {_DIM_LIST}, COUNT(person_id) AS cnt FROM people GROUP BY {_DIM_LIST}"
+
+RAREST_DEMOGRAPHIC_CELLS_SQL = (
+    f"SELECT *, CAST(row_number() OVER (ORDER BY exact_cnt, {_DIM_LIST}) AS INTEGER) AS position "
+    f"FROM ({EXACT_DEMOGRAPHIC_COUNTS_SQL}) ORDER BY exact_cnt, {_DIM_LIST} LIMIT 20"
+)
+
+LARGEST_DEMOGRAPHIC_CELLS_SQL = (
+    f"SELECT *, row_number() OVER (ORDER BY exact_cnt DESC, {_DIM_LIST}) AS position "
+    f"FROM ({EXACT_DEMOGRAPHIC_COUNTS_SQL})"
+)
+
+PROFILE_REIDENTIFICATION_SQL = (
+    "SELECT * FROM people WHERE "
+    + " AND ".join(f"{c} = {v}" for c, v in ops.DEFAULT_PROFILE.items())
+)
+
+UNIQUE_DEMOGRAPHIC_CELLS_SQL = (
+    f"SELECT {_DIM_LIST}, MIN(person_id) AS person_id FROM people WHERE {_COMPLETE} "
+    f"GROUP BY {_DIM_LIST} HAVING COUNT(*) = 1"
+)

@@ -136,3 +136,35 @@ def monthly_devices_backfill_frame(
     snapshots = load_snapshots(spark, folder)
     ends = end_dates_frame(spark, end_dates) if end_dates is not None else every_month_end_date(snapshots)
     return monthly_extracts_for(snapshots, ends, months)
+
+
+# --- DuckDB SQL stating what the queries above return ------------------------
+# End dates default to the day after the latest snapshot, as in the functions.
+
+_SNAPSHOT_COLUMNS = ", ".join(f.name for f in SNAPSHOT_SCHEMA.fields)
+_MONTHLY_SELECT = "strftime(snapshot_date, '%Y-%m') AS date, device_id, tp_id, " + ", ".join(FLAGS)
+_END = "(SELECT MAX(snapshot_date) + 1 FROM monthly_devices)"
+
+SNAPSHOT_RANGE_ROWS_SQL = f"SELECT snapshot_date, {_SNAPSHOT_COLUMNS} FROM monthly_devices"
+
+LATEST_DEVICE_SNAPSHOT_SQL = (
+    f"SELECT snapshot_date, {_SNAPSHOT_COLUMNS} FROM monthly_devices m "
+    "WHERE snapshot_date = (SELECT MAX(snapshot_date) FROM monthly_devices x WHERE x.device_id = m.device_id)"
+)
+
+EXTRACT_MONTHLY_DEVICES_SQL = (
+    f"SELECT {_MONTHLY_SELECT} FROM monthly_devices WHERE tp_id IS NOT NULL "
+    f"AND snapshot_date BETWEEN last_day({_END} - INTERVAL 6 MONTH) AND last_day({_END} - INTERVAL 1 MONTH)"
+)
+
+TENANT_MONTHLY_DEVICE_COUNTS_SQL = (
+    "SELECT date, tp_id, COUNT(DISTINCT device_id) AS devices, COUNT(*) AS rows "
+    f"FROM ({EXTRACT_MONTHLY_DEVICES_SQL}) GROUP BY date, tp_id"
+)
+
+MONTHLY_DEVICES_BACKFILL_SQL = (
+    f"SELECT e.end_date, {_MONTHLY_SELECT} FROM monthly_devices m "
+    "JOIN (SELECT DISTINCT CAST(snapshot_date + 1 AS DATE) AS end_date FROM monthly_devices) e "
+    "ON m.snapshot_date BETWEEN last_day(e.end_date - INTERVAL 6 MONTH) AND last_day(e.end_date - INTERVAL 1 MONTH) "
+    "WHERE m.tp_id IS NOT NULL"
+)

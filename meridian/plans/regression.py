@@ -177,3 +177,22 @@ def batch_score_rows(spark: SparkSession, folder: str, model_root: str | None =
     scoring = read_table(spark, folder, "scoring_rows")
     ops.check_numeric(scoring, features)
     return ops.predict(reloaded, scoring, features).select(KEY, "prediction")
+
+
+# --- DuckDB SQL stating what the validation and the split return -------------
+
+_CHECKED = [*(f"x{i}" for i in range(1, 11)), "target"]
+
+TRAINING_TABLE_VALIDATION_SQL = (
+    "SELECT row_id, bad_columns FROM (SELECT row_id, concat_ws(',', "
+    + ", ".join(f"CASE WHEN {c} IS NULL OR isnan({c}) OR isinf({c}) THEN '{c}' END" for c in _CHECKED)
+    + ") AS bad_columns FROM training_rows) WHERE bad_columns <> ''"
+)
+
+TRAINING_SPLIT_SQL = (
+    "WITH v AS (SELECT row_id FROM training_rows WHERE "
+    + " AND ".join(f"{c} IS NOT NULL AND isfinite({c})" for c in _CHECKED)
+    + "), k AS (SELECT row_id, CAST(('0x' || substr(sha256('0|split|' || CAST(row_id AS VARCHAR)), 1, 13)) AS BIGINT) AS h FROM v), "
+    "r AS (SELECT row_id, row_number() OVER (ORDER BY h, row_id) AS rn FROM k) "
+    "SELECT row_id, rn <= floor(0.8 * (SELECT COUNT(*) FROM v)) AS is_train FROM r"
+)

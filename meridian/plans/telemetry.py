@@ -260,3 +260,174 @@ def backfill_runs_frame(
     activity = load_activity(spark, folder)
     dates = run_dates_frame(spark, run_dates) if run_dates is not None else every_daily_run_date(activity)
     return recent_ips_for_run_dates(activity, dates, mode, k)
+
+
+# --- DuckDB SQL stating what the queries above return ------------------------
+# Over views named like the tables; run dates and ranges use the same defaults
+# as the functions (the day after the latest filed day; every day present).
+
+_SPACE = r"[\t\n\x0B\f\r ]"
+_PART_TEXT = rf"^{_SPACE}*([+-]?[0-9]+){_SPACE}*$"
+_NUMBER_TEXT = (
+    rf"^{_SPACE}*([+-]?(?:[0-9][0-9,]*(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_SPACE}*$"
+)
+
+
+def _part_sql(col: str, i: int) -> str:
+    value = f"TRY_CAST(regexp_extract(string_split({col}, '.')[{i}], '{_PART_TEXT}', 1) AS BIGINT)"
+    return f"(CASE WHEN {value} BETWEEN -32768 AND 32767 THEN {value} END)"
+
+
+def anchor_sql(col: str) -> str:
+    """SQL for the /24 anchor of an address column."""
+    a, b, c = (_part_sql(col, i) for i in (1, 2, 3))
+    return (
+        f"CAST(CASE WHEN {col} IS NULL OR {col} = '' THEN -1 "
+        f"WHEN len(string_split({col}, '.')) <> 4 THEN -2 "
+        f"WHEN {a} IS NULL OR {b} IS NULL OR {c} IS NULL THEN -3 "
+        f"ELSE {a} * 65536 + {b} * 256 + {c} END AS BIGINT)"
+    )
+
+
+def host_part_sql(col: str) -> str:
+    """SQL for the host part of an address column."""
+    d = _part_sql(col, 4)
+    return (
+        f"CAST(CASE WHEN {col} IS NULL OR {col} = '' THEN -1 "
+        f"WHEN len(string_split({col}, '.')) <> 4 THEN -2 "
+        f"WHEN {d} IS NULL THEN -3 ELSE {d} END AS SMALLINT)"
+    )
+
+
+def lenient_double_sql(col: str) -> str:
+    """SQL for the lenient numeric value of a text column."""
+    v = f"TRY_CAST(replace(regexp_extract({col}, '{_NUMBER_TEXT}', 1), ',', '') AS DOUBLE)"
+    return (
+        f"(CASE WHEN {col} = 'NaN' THEN CAST('NaN' AS DOUBLE) "
+        f"WHEN {col} = 'Infinity' THEN CAST('Infinity' AS DOUBLE) "
+        f"WHEN {col} = '-Infinity' THEN CAST('-Infinity' AS DOUBLE) "
+        f"WHEN isfinite({v}) THEN {v} ELSE 0.0 END)"
+    )
+
+
+def _usage_sql(source: str, keys: str = "device_id, client_ip_address") -> str:
+    return (
+        f"SELECT {keys}, {anchor_sql('client_ip_address')} AS ip_anchor, "
+        f"{host_part_sql('client_ip_address')} AS ip4, COUNT(*) AS cnt, MAX(event_time) AS client_time "
+        f"FROM {source} GROUP BY {keys}"
+    )
+
+
+_RECENCY = "ORDER BY client_time DESC NULLS LAST, client_ip_address ASC NULLS LAST"
+_LATEST_DAY = "(SELECT MAX(event_date) FROM app_activity)"
+_USAGE_COLUMNS = "device_id, client_ip_address, ip_anchor, ip4, cnt, client_time"
+
+ADDRESS_ANCHOR_ENRICHMENT_SQL = (
+    f"SELECT client_ip_address, {anchor_sql('client_ip_address')} AS ip_anchor, "
+    f"{host_part_sql('client_ip_address')} AS ip4, COUNT(*) AS rows FROM app_activity GROUP BY client_ip_address"
+)
+
+DEVICE_IP_USAGE_SQL = _usage_sql("app_activity")
+
+RANK_DEVICE_IPS_SQL = (
+    f"SELECT {_USAGE_COLUMNS}, row_number() OVER (PARTITION BY device_id {_RECENCY}) AS rn "
+    f"FROM ({DEVICE_IP_USAGE_SQL})"
+)
+
+RECENT_DEVICE_IPS_SQL = (
+    f"SELECT * FROM ("
+    f"SELECT {_USAGE_COLUMNS}, row_number() OVER (PARTITION BY device_id {_RECENCY}) AS rn FROM ("
+    + _usage_sql(f"(SELECT * FROM app_activity WHERE event_date BETWEEN {_LATEST_DAY} - 30 AND {_LATEST_DAY})")
+    + ")) WHERE rn <= 10"
+)
+
+DAILY_RECENT_DEVICE_IPS_SQL = (
+    f"SELECT * FROM ("
+    f"SELECT {_USAGE_COLUMNS}, row_number() OVER (PARTITION BY device_id {_RECENCY}) AS rn FROM ("
+    + _usage_sql(f"(SELECT * FROM app_activity WHERE event_date = {_LATEST_DAY})")
+    + ")) WHERE rn <= 10"
+)
+
+DAILY_RUNS_SQL = (
+    "SELECT run_date, device_id, client_ip_address, ip_anchor, ip4, cnt, client_time, rn FROM ("
+    f"SELECT *, row_number() OVER (PARTITION BY run_date, device_id {_RECENCY}) AS rn FROM ("
+    + _usage_sql(
+        "(SELECT *, CAST(event_date + 1 AS DATE) AS run_date FROM app_activity)",
+        "run_date, device_id, client_ip_address",
+    )
+    + ")) WHERE rn <= 10"
+)
+
+ANCHOR_DEVICE_COUNTS_SQL = (
+    "SELECT ip_anchor, COUNT(DISTINCT device_id) AS devices, COUNT(*) AS rows, "
+    "COUNT(DISTINCT client_ip_address) AS addresses FROM ("
+    f"SELECT device_id, client_ip_address, {anchor_sql('client_ip_address')} AS ip_anchor FROM app_activity"
+    ") WHERE ip_anchor >= 0 GROUP BY ip_anchor"
+)
+
+ACTIVITY_QUALITY_REPORT_SQL = (
+    "WITH d AS (SELECT event_date, COUNT(*) AS distinct_rows FROM ("
+    "SELECT DISTINCT device_id, client_ip_address, event_time, event_date FROM app_activity) GROUP BY event_date), "
+    "a AS (SELECT *, client_ip_address IS NOT NULL AND regexp_full_match(client_ip_address, "
+    f"'{_SPACE}*') AS blank, {anchor_sql('client_ip_address')} AS anchor, "
+    f"{host_part_sql('client_ip_address')} AS host FROM app_activity) "
+    "SELECT a.event_date, COUNT(*) AS rows, COUNT(*) - MAX(d.distinct_rows) AS repeated_rows, "
+    "COUNT(DISTINCT device_id) AS devices, "
+    "COUNT(*) FILTER (WHERE client_ip_address IS NULL) AS null_address, "
+    "COUNT(*) FILTER (WHERE blank) AS blank_address, "
+    "COUNT(*) FILTER (WHERE client_ip_address IS NOT NULL AND NOT blank AND (anchor < 0 OR host < 0)) AS bad_address, "
+    "COUNT(*) FILTER (WHERE event_time IS NULL) AS null_time, "
+    "COUNT(*) FILTER (WHERE CAST(event_time AS DATE) < a.event_date) AS late_rows, "
+    "COUNT(*) FILTER (WHERE CAST(event_time AS DATE) > a.event_date) AS future_rows "
+    "FROM a JOIN d ON a.event_date = d.event_date GROUP BY a.event_date"
+)
+
+ACTIVITY_RETENTION_SQL = (
+    f"SELECT event_date, COUNT(*) AS rows, event_date + 7 < {_LATEST_DAY} + 1 AS expired "
+    "FROM app_activity GROUP BY event_date"
+)
+
+EXTRACT_DAILY_ACTIVITY_SQL = (
+    "SELECT device_id, client_ip_address, event_time AS client_time FROM app_activity "
+    f"WHERE event_date = {_LATEST_DAY}"
+)
+
+EXTRACT_BACKFILL_ACTIVITY_SQL = (
+    "SELECT device_id, client_ip_address, event_time AS client_time FROM app_activity "
+    f"WHERE event_date BETWEEN {_LATEST_DAY} - 30 AND {_LATEST_DAY}"
+)
+
+STREAMING_ACTIVITY_EXTRACT_SQL = (
+    "SELECT event_date AS out_date, device_id, client_ip_address, event_time AS client_time FROM app_activity"
+)
+
+_SCORES_SQL = (
+    f"SELECT device_id AS score_device_id, {lenient_double_sql('piracy_score')} AS piracy_score, "
+    "piracy_score_percentile, is_pirated FROM device_scores"
+)
+
+ATTACH_DEVICE_SCORES_SQL = (
+    "SELECT m.device_id, m.unique_instance_device_id, s.piracy_score, s.piracy_score_percentile, s.is_pirated "
+    f"FROM device_mapping m LEFT JOIN ({_SCORES_SQL}) s ON m.device_id IS NOT DISTINCT FROM s.score_device_id"
+)
+
+COERCE_SCORE_TEXT_SQL = (
+    f"SELECT piracy_score, COUNT(*) AS rows, {lenient_double_sql('piracy_score')} AS score "
+    "FROM device_scores GROUP BY piracy_score"
+)
+
+SCORE_JOIN_DIAGNOSTICS_SQL = (
+    "WITH m AS (SELECT device_id, COUNT(*) AS n FROM device_mapping GROUP BY device_id), "
+    "s AS (SELECT device_id, COUNT(*) AS n FROM device_scores GROUP BY device_id) "
+    "SELECT (SELECT COUNT(*) FROM device_mapping) AS mapping_rows, "
+    "CAST((SELECT COALESCE(SUM(m.n), 0) FROM m WHERE EXISTS (SELECT 1 FROM s WHERE s.device_id IS NOT DISTINCT FROM m.device_id)) AS BIGINT) AS scored_mapping_rows, "
+    "CAST((SELECT COALESCE(SUM(m.n), 0) FROM m WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.device_id IS NOT DISTINCT FROM m.device_id)) AS BIGINT) AS unscored_mapping_rows, "
+    "(SELECT COUNT(*) FROM s WHERE s.n > 1) AS duplicate_score_ids, "
+    "CAST((SELECT COALESCE(SUM(s.n), 0) FROM s WHERE NOT EXISTS (SELECT 1 FROM m WHERE s.device_id IS NOT DISTINCT FROM m.device_id)) AS BIGINT) AS orphan_score_rows, "
+    "(SELECT COUNT(*) FROM device_mapping m2 LEFT JOIN device_scores s2 ON m2.device_id IS NOT DISTINCT FROM s2.device_id) AS output_rows"
+)
+
+RECENT_IPS_WITH_SCORES_SQL = (
+    "SELECT r.*, s.piracy_score, s.piracy_score_percentile, s.is_pirated "
+    f"FROM ({RECENT_DEVICE_IPS_SQL}) r LEFT JOIN ({_SCORES_SQL}) s ON r.device_id = s.score_device_id"
+)

@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meridian.schemas import flat_schema
+
 from meridian.functions.dates import DateLike, as_date
 
 # The fixed column list of the monthly device snapshots, in output order.
-SNAPSHOT_SCHEMA = StructType.fromDDL(
+SNAPSHOT_SCHEMA = flat_schema(
     "device_id string, tp_id bigint, segment_group string, segment_name string, "
     "sub_segment_name string, industry string, a14_region string, is_mad boolean, "
     "has_valid_subscription boolean, used_office boolean, is_virtual_device boolean, "
