@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meridian.functions.address import ip4, ip_anchor, is_blank
+from meridian.functions.address import is_blank, with_address_fields
 
 # HyperLogLog sketch sizes (log2 of the register count): 14 gives about 0.8%
 # relative standard error, 12 about 1.6%. Small sets stay in an exact list mode.
@@ -25,9 +25,10 @@ def quality_report(activity: DataFrame) -> DataFrame:
     distinct = activity.groupBy("event_date", "device_id", "client_ip_address", "event_time").agg(
         F.count(F.lit(1)).alias("copies")
     )
+    distinct = with_address_fields(distinct)
     address = F.col("client_ip_address")
     blank = address.isNotNull() & is_blank(address)
-    bad = address.isNotNull() & ~blank & ((ip_anchor(address) < 0) | (ip4(address) < 0))
+    bad = address.isNotNull() & ~blank & ((F.col("ip_anchor") < 0) | (F.col("ip4") < 0))
     time_day = F.to_date(F.col("event_time"))
     copies = F.col("copies")
 
@@ -83,9 +84,12 @@ def approx_anchor_devices(activity: DataFrame, lg_k: int = ANCHOR_SKETCH_LG_K) -
     pairs = activity.groupBy("event_date", "client_ip_address").agg(
         F.hll_sketch_agg("device_id", lg_k).alias("sketch")
     )
-    anchored = pairs.withColumn("ip_anchor", ip_anchor("client_ip_address")).where(F.col("ip_anchor") >= 0)
-    merged = anchored.groupBy("ip_anchor").agg(F.hll_union_agg("sketch", True).alias("sketch"))
-    return merged.select("ip_anchor", F.hll_sketch_estimate("sketch").cast("long").alias("approx_devices"))
+    anchored = with_address_fields(pairs, host=None)
+    merged = anchored.groupBy("ip_anchor").agg(
+        F.hll_union_agg("sketch", True).alias("sketch"), F.max(F.col("ip_anchor") >= 0).alias("__valid")
+    )
+    valid = merged.where(F.col("__valid"))
+    return valid.select("ip_anchor", F.hll_sketch_estimate("sketch").cast("long").alias("approx_devices"))
 
 
 def device_activity_quantiles(activity: DataFrame, levels=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meridian.functions.address import ip4, ip_anchor
+from meridian.functions.address import with_address_fields
 from meridian.functions.dates import DateLike
 from meridian.operators.ranking import rank_within, top_k_within
 from meridian.sources.dated import in_date_range
@@ -36,14 +36,7 @@ def device_ip_usage(extract: DataFrame) -> DataFrame:
     grouped = extract.groupBy("device_id", "client_ip_address").agg(
         F.count(F.lit(1)).alias("cnt"), F.max("client_time").alias("client_time")
     )
-    return grouped.select(
-        "device_id",
-        "client_ip_address",
-        ip_anchor("client_ip_address").alias("ip_anchor"),
-        ip4("client_ip_address").alias("ip4"),
-        "cnt",
-        "client_time",
-    )
+    return with_address_fields(grouped).select(*USAGE_COLUMNS)
 
 
 def recency_order() -> list[Column]:
@@ -64,28 +57,36 @@ def rank_recent_ips(usage: DataFrame, keys: tuple[str, ...] = ("device_id",)) ->
 def address_enrichment(activity: DataFrame) -> DataFrame:
     """Per distinct address text (null included): anchor, host part and row count."""
     grouped = activity.groupBy("client_ip_address").agg(F.count(F.lit(1)).alias("rows"))
-    return grouped.select(
-        "client_ip_address",
-        ip_anchor("client_ip_address").alias("ip_anchor"),
-        ip4("client_ip_address").alias("ip4"),
-        "rows",
-    )
+    return with_address_fields(grouped).select("client_ip_address", "ip_anchor", "ip4", "rows")
+
+
+def keep_valid_anchors(per_anchor: DataFrame) -> DataFrame:
+    """Drops negative (error-coded) anchors from a per-anchor aggregate.
+
+    The test reads an aggregate of the anchor rather than the grouping key
+    itself. A filter on the key would be pushed below the aggregations onto
+    the raw rows, reading every row's address instead of each distinct one.
+    """
+    return per_anchor.where(F.col("__valid")).drop("__valid")
+
+
+def _valid_flag() -> Column:
+    return F.max(F.col("ip_anchor") >= 0).alias("__valid")
 
 
 def anchor_device_counts(activity: DataFrame) -> DataFrame:
     """Per non-negative anchor: distinct devices, rows and distinct address texts.
 
-    Two aggregation levels instead of COUNT(DISTINCT): rows first collapse to
-    (device, address) pairs, each address is parsed once, and the per-anchor
-    counts then come from the pairs.
+    Stacked aggregations instead of COUNT(DISTINCT): rows first collapse to
+    (device, address) pairs, each pair's address is read once, and the
+    per-anchor counts come from the pairs.
     """
     pairs = activity.groupBy("device_id", "client_ip_address").agg(F.count(F.lit(1)).alias("rows"))
-    pairs = pairs.withColumn("ip_anchor", ip_anchor("client_ip_address")).where(F.col("ip_anchor") >= 0)
+    pairs = with_address_fields(pairs, host=None)
     per_device = pairs.groupBy("ip_anchor", "device_id").agg(F.sum("rows").alias("rows"))
     devices = per_device.groupBy("ip_anchor").agg(
-        F.count(F.lit(1)).alias("devices"), F.sum("rows").alias("rows")
-    )
-    addresses = pairs.groupBy("ip_anchor").agg(F.countDistinct("client_ip_address").alias("addresses"))
-    return devices.join(addresses, "ip_anchor").select(
-        "ip_anchor", "devices", F.col("rows").cast("long").alias("rows"), "addresses"
+        F.count(F.lit(1)).alias("devices"), F.sum("rows").cast("long").alias("rows"), _valid_flag()
     )
+    per_address = pairs.groupBy("ip_anchor", "client_ip_address").agg(F.count(F.lit(1)).alias("n"))
+    addresses = per_address.groupBy("ip_anchor").agg(F.count(F.lit(1)).alias("addresses"))
+    return keep_valid_anchors(devices).join(addresses, "ip_anchor").select("ip_anchor", "devices", "rows", "addresses")

@@ -194,8 +194,9 @@ def private_anchor_device_counts(
     """Private count of distinct devices per /24 anchor; each device counts toward at most k anchors."""
     activity = activity_in_range(spark, folder, first, last)
     addresses = activity.groupBy("device_id", "client_ip_address").agg(F.count(F.lit(1)).alias("rows"))
-    anchored = addresses.select("device_id", ops.ip_anchor("client_ip_address").alias("ip_anchor"))
-    pairs = anchored.where(F.col("ip_anchor") >= 0).distinct()
+    anchored = ops.with_address_fields(addresses, host=None)
+    pairs = anchored.groupBy("device_id", "ip_anchor").agg(F.max(F.col("ip_anchor") >= 0).alias("__valid"))
+    pairs = pairs.where(F.col("__valid")).select("device_id", "ip_anchor")
     options = PrivacyOptions(epsilon=epsilon, delta=delta, max_rows_per_subject=k, clamp_counts=False)
     return private_count(pairs, ["ip_anchor"], "device_id", secret or fresh_secret(), options, "private_devices")
 
@@ -225,14 +226,8 @@ def recent_ips_for_run_dates(activity: DataFrame, run_dates: DataFrame, mode: st
     usage = matched.groupBy("run_date", "device_id", "client_ip_address").agg(
         F.sum("cnt").alias("cnt"), F.max("client_time").alias("client_time")
     )
-    usage = usage.select(
-        "run_date",
-        "device_id",
-        "client_ip_address",
-        ops.ip_anchor("client_ip_address").alias("ip_anchor"),
-        ops.ip4("client_ip_address").alias("ip4"),
-        F.col("cnt").cast("long").alias("cnt"),
-        "client_time",
+    usage = ops.with_address_fields(usage.withColumn("cnt", F.col("cnt").cast("long"))).select(
+        "run_date", "device_id", "client_ip_address", "ip_anchor", "ip4", "cnt", "client_time"
     )
     return ops.top_recent_ips(usage, k, keys=("run_date", "device_id"))
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meridian.functions.address import ip4, ip_anchor
+from meridian.functions.address import with_address_fields
 from meridian.operators.telemetry import top_recent_ips
 from meridian.schemas import flat_schema
 from meridian.sinks.writers import tag_privacy, write_partitions
@@ -109,13 +109,7 @@ def combine_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
     totals = partials.groupBy(*keys).agg(
         F.sum("cnt").cast("long").alias("cnt"), F.max("client_time").alias("client_time")
     )
-    return totals.select(
-        *keys,
-        ip_anchor("client_ip_address").alias("ip_anchor"),
-        ip4("client_ip_address").alias("ip4"),
-        "cnt",
-        "client_time",
-    )
+    return with_address_fields(totals).select(*keys, "ip_anchor", "ip4", "cnt", "client_time")
 
 
 def read_ip_usage(spark: SparkSession, partials_root: str) -> DataFrame:
