@@ -9,7 +9,7 @@ range without rereading the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meridian.functions.address import is_blank, with_address_fields
@@ -68,11 +68,19 @@ def daily_device_sketches(activity: DataFrame, lg_k: int = DAILY_SKETCH_LG_K) ->
     )
 
 
+def sketch_estimate(sketch: str) -> Column:
+    """The sketch's estimate, computed from its registers alone.
+
+    Passing the sketch through a union makes the estimate ignore the order in
+    which values arrived, so the same set of ids always gives the same number.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch, True)).cast("long")
+
+
 def approx_daily_devices(activity: DataFrame) -> DataFrame:
+    """Per filing day: exact rows and an estimate of distinct devices."""
     sketches = daily_device_sketches(activity)
-    return sketches.select(
-        "event_date", "rows", F.hll_sketch_estimate("devices_sketch").cast("long").alias("approx_devices")
-    )
+    return sketches.select("event_date", "rows", sketch_estimate("devices_sketch").alias("approx_devices"))
 
 
 def approx_anchor_devices(activity: DataFrame, lg_k: int = ANCHOR_SKETCH_LG_K) -> DataFrame:
@@ -89,7 +97,7 @@ def approx_anchor_devices(activity: DataFrame, lg_k: int = ANCHOR_SKETCH_LG_K) -
         F.hll_union_agg("sketch", True).alias("sketch"), F.max(F.col("ip_anchor") >= 0).alias("__valid")
     )
     valid = merged.where(F.col("__valid"))
-    return valid.select("ip_anchor", F.hll_sketch_estimate("sketch").cast("long").alias("approx_devices"))
+    return valid.select("ip_anchor", sketch_estimate("sketch").alias("approx_devices"))
 
 
 def device_activity_quantiles(activity: DataFrame, levels=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:

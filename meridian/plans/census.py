@@ -198,6 +198,11 @@ def private_comparison_by_sex_ethnicity(spark: SparkSession, folder: str, secret
     return _totals(private_count_report(spark, folder, secret=secret), ETHNICITY)
 
 
+def private_count_comparisons(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Exact and private totals overall, by married, and by sex and ethnicity, in one pass."""
+    return run_private_count_report(load_people(spark, folder), secret=secret).comparisons
+
+
 def unique_cell_private_counts(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
     """Cells of exactly one person with their private count next to the exact one."""
     return run_private_count_report(load_people(spark, folder), secret=secret).unique_cells

@@ -82,7 +82,8 @@ def scheduled_run(
     """The recurring job for one run date: extract, hand off through storage, consolidate.
 
     1. writes the activity extract dated D-1 (daily or backfill range);
-    2. writes the monthly device extract for end date D;
+    2. writes the monthly device extract for end date D, named by its window's
+       first and last month;
     3. reads the written extract back and writes each device's k most recent
        addresses dated D.
     Run mode and version are resolved once and used for every path. Each step
@@ -102,7 +103,12 @@ def scheduled_run(
 
         snapshots = devices.load_snapshots(spark, folder)
         monthly = tag_privacy(devices.monthly_extract(snapshots, run_day, months))
-        with_retries(lambda: write_dated(monthly, monthly_root, run_day, hash_clustered=True))
+        window = monthly_window_name(run_day, months)
+        with_retries(
+            lambda: write_partitions(
+                monthly.withColumn("window", F.lit(window)), monthly_root, ["window"], ["device_id"], hash_clustered=True
+            )
+        )
 
         written = read_stored(spark, extract_root).where(F.col("date") == F.lit(out_day)).drop("date")
         recent = tag_privacy(telemetry.recent_ips_from_extract(written, k))
@@ -111,6 +117,15 @@ def scheduled_run(
     return read_stored(spark, consolidated_root).where(F.col("date") == F.lit(run_day)).drop("date")
 
 
+def monthly_window_name(end_date: _dt.date, months: int) -> str:
+    """'yyyy-MM_yyyy-MM': the first and last month of the monthly extract's window."""
+    def shift(d: _dt.date, n: int) -> str:
+        total = d.year * 12 + d.month - 1 + n
+        return f"{total // 12:04d}-{total % 12 + 1:02d}"
+
+    return f"{shift(end_date, -months)}_{shift(end_date, -1)}"
+
+
 def scheduled_device_ip_run(spark: SparkSession, folder: str) -> DataFrame:
     """One scheduled daily run for the day after the latest filed day, into a new work folder."""
     return scheduled_run(spark, folder, work_folder(spark, "scheduled"))
