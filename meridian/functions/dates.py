@@ -63,6 +63,11 @@ def month_label(date: Column | str) -> Column:
     return F.date_format(F.col(date) if isinstance(date, str) else date, "yyyy-MM")
 
 
-def day_after_latest(df: DataFrame, date_col: str) -> Column:
-    """Scalar subquery: the day after the latest date present; the default run date."""
-    return df.select(F.date_add(F.max(date_col), 1)).scalar()
+def day_after_latest(df: DataFrame, date_col: str) -> _dt.date | None:
+    """The day after the latest date present: the default run date.
+
+    Resolved once, with a one-column aggregate, so the run's date range is a
+    literal that Spark pushes into the Parquet scan and uses to prune dated
+    partitions. None when the table is empty.
+    """
+    return df.select(F.date_add(F.max(date_col), 1)).first()[0]

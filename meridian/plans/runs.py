@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from meridian.functions.dates import DateLike, as_date
 from meridian.plans import devices, telemetry
@@ -27,6 +28,7 @@ from meridian.sinks.writers import (
     write_dated,
     write_partitions,
 )
+from meridian.sources.dated import in_date_range
 from meridian.sources.tables import read_stored
 
 ACTIVITY_OUTPUT = "AppInteractivity"
@@ -91,6 +93,8 @@ def scheduled_run(
     """
     activity = telemetry.load_activity(spark, folder)
     run_day = _to_date(run_date if run_date is not None else telemetry.default_run_date(activity), spark)
+    if run_day is None:
+        raise ValueError("no run date given and the activity table is empty")
     out_day = run_day - _dt.timedelta(days=1)
     mode_name = resolve_run_mode(run_mode)
     extract_root = dataset_root(output_root, ACTIVITY_OUTPUT, version, mode_name)
@@ -110,11 +114,17 @@ def scheduled_run(
             )
         )
 
-        written = read_stored(spark, extract_root).where(F.col("date") == F.lit(out_day)).drop("date")
+        written = _read_dated(spark, extract_root, extract.schema, out_day)
         recent = tag_privacy(telemetry.recent_ips_from_extract(written, k))
         with_retries(lambda: write_dated(recent, consolidated_root, run_day))
 
-    return read_stored(spark, consolidated_root).where(F.col("date") == F.lit(run_day)).drop("date")
+    return _read_dated(spark, consolidated_root, recent.schema, run_day)
+
+
+def _read_dated(spark: SparkSession, root: str, schema: StructType, day: _dt.date) -> DataFrame:
+    """One dated output; an empty range reads as an empty table of the given schema."""
+    full = StructType([*schema.fields, StructField("date", DateType())])
+    return spark.read.schema(full).parquet(root).where(F.col("date") == F.lit(day)).drop("date")
 
 
 def monthly_window_name(end_date: _dt.date, months: int) -> str:
@@ -167,9 +177,13 @@ def backfill(
         wanted = sorted({_to_date(d, spark) for d in run_dates})
     done = written_dates(spark, output_root, "run_date")
     todo = [d for d in wanted if d not in done]
+    span = 1 if mode.lower() == "daily" else 31
     for start in range(0, len(todo), chunk):
-        dates = telemetry.run_dates_frame(spark, todo[start : start + chunk])
-        rows = tag_privacy(telemetry.recent_ips_for_run_dates(activity, dates, mode, k))
+        part = todo[start : start + chunk]
+        dates = telemetry.run_dates_frame(spark, part)
+        # only the filing days these run dates read: the scan prunes the rest
+        days = in_date_range(activity, "event_date", part[0] - _dt.timedelta(days=span), part[-1] - _dt.timedelta(days=1))
+        rows = tag_privacy(telemetry.recent_ips_for_run_dates(days, dates, mode, k))
         with_retries(lambda rows=rows: write_partitions(rows, output_root, ["run_date"], ["device_id"]))
     if not wanted:
         return telemetry.recent_ips_for_run_dates(activity, telemetry.run_dates_frame(spark, []), mode, k)

@@ -3,8 +3,9 @@
 Each public function takes a session and the folder that holds the tables
 (``app_activity``, ``device_scores``, ...) and returns a DataFrame. Dates
 default to what the data hold: the run date defaults to the day after the
-latest filed day, and ranges default to every day present. Defaults are
-expressed as scalar subqueries, so building a plan runs no job.
+latest filed day (found with a one-column aggregate before the plan is
+built, so the range reaches the scan as literals), and ranges default to
+every day present.
 """
 
 from __future__ import annotations

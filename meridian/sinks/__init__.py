@@ -8,6 +8,7 @@ from meridian.sinks.writers import (
     cluster_by_range,
     dataset_root,
     live_rows,
+    read_live_outputs,
     resolve_run_mode,
     retention_report,
     tag_privacy,
@@ -27,6 +28,7 @@ __all__ = [
     "cluster_by_range",
     "dataset_root",
     "live_rows",
+    "read_live_outputs",
     "resolve_run_mode",
     "retention_report",
     "tag_privacy",

@@ -7,7 +7,6 @@ other dates untouched, which makes each step idempotent.
 
 from __future__ import annotations
 
-import datetime as _dt
 import time
 from collections.abc import Callable, Sequence
 from typing import TypeVar
@@ -128,6 +127,17 @@ def live_rows(df: DataFrame, date_col: str, as_of: DateLike, retention_days: int
     return df.where(F.date_add(F.col(date_col), retention_days) >= as_date(as_of))
 
 
+def read_live_outputs(
+    spark, root: str, as_of: DateLike, date_col: str = "date", retention_days: int = OUTPUT_RETENTION_DAYS
+) -> DataFrame:
+    """Reads a dated output, showing only the dates that have not expired as of ``as_of``.
+
+    The expiry test is a filter on the partition column, so expired dates are
+    pruned from the file listing and never read.
+    """
+    return live_rows(spark.read.parquet(root), date_col, as_of, retention_days)
+
+
 def retention_report(
     df: DataFrame, date_col: str, as_of: DateLike, retention_days: int = OUTPUT_RETENTION_DAYS
 ) -> DataFrame:
@@ -155,7 +165,3 @@ def with_retries(step: Callable[[], T], attempts: int = 3, wait_seconds: float =
                 time.sleep(wait_seconds * (attempt + 1))
     assert last_error is not None
     raise last_error
-
-
-def today_utc() -> _dt.date:
-    return _dt.datetime.now(_dt.UTC).date()

@@ -128,3 +128,16 @@ def test_usage_law(spark, sf001):
 
 def test_entry_matches_sql(spark, sf0001):
     assert_same_rows(telemetry.recent_device_ips(spark, sf0001), sf0001, telemetry.RECENT_DEVICE_IPS_SQL)
+
+
+def test_scheduled_run_over_an_empty_range(spark, sf001, scratch):
+    rows = runs.scheduled_run(spark, sf001, scratch, "2030-01-01", mode="daily")
+    assert rows.count() == 0
+    assert rows.columns == ["device_id", "client_ip_address", "ip_anchor", "ip4", "cnt", "client_time", "rn"]
+
+
+def test_readers_see_only_live_dates(spark, sf001, scratch):
+    for day in ("2026-11-01", "2026-11-05", "2026-11-09"):
+        writers.write_dated(telemetry.extract_daily_activity(spark, sf001, day), scratch, day)
+    live = writers.read_live_outputs(spark, scratch, "2026-11-13")
+    assert sorted({r[0].isoformat() for r in live.select("date").collect()}) == ["2026-11-09"]
