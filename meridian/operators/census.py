@@ -74,6 +74,16 @@ def unique_cells(complete: DataFrame, dims: Sequence[str] = DIMENSIONS, subject:
     )
 
 
+def flags_to_int(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Boolean flag columns as 0 or 1 integers; null stays null."""
+    return df.withColumns({c: F.col(c).cast("int") for c in columns})
+
+
+def join_exact_private(exact: DataFrame, private: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """Exact and private counts of the same cells side by side (inner equi-join on the dimensions)."""
+    return exact.join(private, list(dims), "inner")
+
+
 def _cell_order(dims: Sequence[str]):
     return [F.col(d).asc_nulls_first() for d in dims]
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meridian.operators import regression as ops
 from meridian.session import work_folder
 from meridian.sinks.writers import INTERMEDIATE_RETENTION_DAYS, write_table
-from meridian.sources.tables import read_stored, read_table
+from meridian.sources.tables import read_csv, read_stored, read_table
 
 LABEL = "target"
 KEY = "row_id"
@@ -30,6 +30,31 @@ def load_training(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "training_rows")
 
 
+def load_training_table(
+    spark: SparkSession,
+    source: str | DataFrame,
+    label: str = LABEL,
+    labels: DataFrame | None = None,
+    key: str = KEY,
+) -> DataFrame:
+    """A training table from a CSV file, a Parquet table or a DataFrame; no cleaning.
+
+    With ``labels``, the label column is appended from that table by ``key``
+    (a sample table whose label is kept apart). Validation happens later.
+    """
+    if isinstance(source, DataFrame):
+        table = source
+    elif source.lower().endswith(".csv"):
+        table = read_csv(spark, source)
+    else:
+        table = read_stored(spark, source)
+    if labels is not None:
+        table = table.join(labels.select(key, label), key, "left")
+    if label not in table.columns:
+        raise ValueError(f"the training table has no {label!r} column")
+    return table
+
+
 def _features(df: DataFrame) -> list[str]:
     features = ops.feature_columns(df, LABEL, KEY)
     ops.check_numeric(df, [*features, LABEL])

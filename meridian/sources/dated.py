@@ -79,6 +79,24 @@ def sparse_snapshots(
     return conform(selected, conformed_schema)
 
 
+def read_dated_files(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    date_pattern: str,
+    date_format: str = "yyyy-MM-dd",
+    date_col: str = "date",
+) -> DataFrame:
+    """Files whose date is written in their name, with that date as a column.
+
+    ``paths`` may hold glob patterns; ``date_pattern`` is a regular expression
+    whose first group captures the date text in the file path. Days without
+    a file simply contribute no rows.
+    """
+    df = spark.read.parquet(*([paths] if isinstance(paths, str) else paths))
+    date_text = F.regexp_extract(F.col("_metadata.file_path"), date_pattern, 1)
+    return df.withColumn(date_col, F.to_date(date_text, date_format))
+
+
 def read_schema_file(spark: SparkSession, paths: Sequence[str]) -> StructType:
     """A JSON schema (``StructType.json()`` form) from the first of ``paths`` that exists."""
     missing = []
