@@ -118,24 +118,19 @@ def exact_and_private(people: DataFrame, secret: str, epsilon: float = 1.0) -> D
 def comparisons(report: DataFrame) -> DataFrame:
     """Exact versus private totals overall, by married, and by sex and ethnicity, in one pass.
 
-    A grouping-sets aggregation; ``level`` names the grouping of each row.
+    A grouping-sets aggregation over the report; ``level`` names the
+    grouping of each row ('total', 'married' or 'sex_ethnicity').
     """
-    report.createOrReplaceTempView("__private_count_report")
-    return report.sparkSession.sql(
-        """
-        SELECT CASE
-                 WHEN grouping_id(married, sex, latino, black, asian) = 31 THEN 'total'
-                 WHEN grouping_id(married, sex, latino, black, asian) = 15 THEN 'married'
-                 ELSE 'sex_ethnicity'
-               END AS level,
-               married, sex, latino, black, asian,
-               CAST(SUM(exact_cnt) AS BIGINT) AS exact_total,
-               CAST(SUM(private_cnt) AS BIGINT) AS private_total,
-               COUNT(*) AS cells
-        FROM __private_count_report
-        GROUP BY GROUPING SETS ((), (married), (sex, latino, black, asian))
-        """
+    keys = ["married", *ETHNICITY]
+    grouped = report.groupingSets([[], ["married"], ETHNICITY], *keys).agg(
+        F.grouping_id(*keys).alias("__gid"),
+        F.sum("exact_cnt").cast("long").alias("exact_total"),
+        F.sum("private_cnt").cast("long").alias("private_total"),
+        F.count(F.lit(1)).alias("cells"),
     )
+    # grouping_id sets one bit per key left out, the first key being the highest bit
+    level = F.when(F.col("__gid") == 31, "total").when(F.col("__gid") == 15, "married").otherwise("sex_ethnicity")
+    return grouped.select(level.alias("level"), *keys, "exact_total", "private_total", "cells")
 
 
 @dataclass

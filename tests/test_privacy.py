@@ -139,3 +139,16 @@ def test_report_side_outputs_agree(spark, sf001):
     assert comp[("total", None)] == (total["exact_total"], total["private_total"])
     uniq = census.unique_demographic_cells(spark, sf001)
     assert release.unique_cells.count() == uniq.count()
+
+
+def test_grouping_sets_equal_separate_totals(spark, sf001):
+    people = spark.read.parquet(os.path.join(sf001, "people.parquet"))
+    release = census.run_private_count_report(people, secret=SECRET)
+    rows = release.comparisons.collect()
+    married = {r["married"]: (r["exact_total"], r["private_total"], r["cells"]) for r in rows if r["level"] == "married"}
+    want = {r["married"]: (r["exact_total"], r["private_total"], r["cells"]) for r in census._totals(release.report, ["married"]).collect()}
+    assert married == want
+    keys = census.ETHNICITY
+    eth = {tuple(r[k] for k in keys): r["cells"] for r in rows if r["level"] == "sex_ethnicity"}
+    want_eth = {tuple(r[k] for k in keys): r["cells"] for r in census._totals(release.report, keys).collect()}
+    assert eth == want_eth
