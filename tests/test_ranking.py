@@ -56,3 +56,17 @@ def test_top_k_plans_a_map_side_limit(spark):
     assert top.count() == 10
     plan = top._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_recent_ips_numbering(spark, sf001):
+    from meridian.plans import telemetry
+
+    recent = telemetry.recent_device_ips(spark, sf001)
+    usage_groups = {
+        r[0]: r[1]
+        for r in telemetry.ops.device_ip_usage(telemetry.extract_backfill_activity(spark, sf001)).groupBy("device_id").count().collect()
+    }
+    per_device = recent.groupBy("device_id").agg(F.collect_list("rn").alias("rns")).collect()
+    assert {r["device_id"] for r in per_device} == set(usage_groups)
+    for r in per_device:
+        assert sorted(r["rns"]) == list(range(1, min(10, usage_groups[r["device_id"]]) + 1))
