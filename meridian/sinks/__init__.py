@@ -13,6 +13,7 @@ from meridian.sinks.writers import (
     retention_report,
     tag_privacy,
     with_retries,
+    write_bucketed_table,
     write_clustered,
     write_dated,
     write_hash_clustered,
@@ -33,6 +34,7 @@ __all__ = [
     "retention_report",
     "tag_privacy",
     "with_retries",
+    "write_bucketed_table",
     "write_clustered",
     "write_dated",
     "write_hash_clustered",

@@ -79,6 +79,21 @@ def write_hash_clustered(df: DataFrame, path: str, keys: Sequence[str], mode: st
     cluster_by_hash(df, keys).write.mode(mode).parquet(path)
 
 
+def write_bucketed_table(
+    df: DataFrame, table: str, keys: Sequence[str], buckets: int, path: str | None = None
+) -> None:
+    """Saves ``df`` as a catalog table bucketed and sorted by the keys.
+
+    Readers that join or group two such tables on the same keys with the same
+    bucket count skip the shuffle entirely: each bucket file pairs with the
+    matching bucket of the other table. ``path`` makes it an external table.
+    """
+    writer = df.write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys)
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Hands a table to the next step."""
     df.write.mode("overwrite").parquet(path)

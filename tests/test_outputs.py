@@ -141,3 +141,18 @@ def test_readers_see_only_live_dates(spark, sf001, scratch):
         writers.write_dated(telemetry.extract_daily_activity(spark, sf001, day), scratch, day)
     live = writers.read_live_outputs(spark, scratch, "2026-11-13")
     assert sorted({r[0].isoformat() for r in live.select("date").collect()}) == ["2026-11-09"]
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, sf001, scratch):
+    recent = telemetry.recent_device_ips(spark, sf001)
+    scores = telemetry.score_values(spark.read.parquet(os.path.join(sf001, "device_scores.parquet")))
+    writers.write_bucketed_table(recent, "recent_bucketed", ["device_id"], 8, f"{scratch}/recent")
+    writers.write_bucketed_table(scores, "scores_bucketed", ["device_id"], 8, f"{scratch}/scores")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spark.table("recent_bucketed").join(spark.table("scores_bucketed"), "device_id", "left")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
+        assert joined.count() == recent.join(scores, "device_id", "left").count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
