@@ -119,6 +119,7 @@ def monthly_extracts_for(snapshots: DataFrame, end_dates: DataFrame, months: int
         rows = snapshots.withColumn("__month", F.lit(None).cast("int")).where(F.lit(False))
     ends = end_dates.select(F.col("end_date").cast("date").alias("end_date")).distinct()
     ends = ends.withColumn("__month", _month_number(F.col("end_date")))
+    # one row per requested end date: bounded by the calendar, not by the data
     paired = rows.join(F.broadcast(ends), "__month")
     first, last = month_window(F.col("end_date"), max(months, 0))
     in_window = paired.where((F.col("snapshot_date") >= first) & (F.col("snapshot_date") <= last))

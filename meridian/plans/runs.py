@@ -149,6 +149,7 @@ def written_dates(spark: SparkSession, root: str, date_col: str) -> set[_dt.date
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return set()
         raise
+    # partition values only: one per committed date
     return {r[0] for r in df.select(date_col).distinct().collect()}
 
 

@@ -223,6 +223,7 @@ def recent_ips_for_run_dates(activity: DataFrame, run_dates: DataFrame, mode: st
     )
     candidates = daily.withColumn("run_date", F.explode(F.sequence(F.date_add("event_date", 1), F.date_add("event_date", span))))
     dates = run_dates.select(F.col("run_date").cast("date").alias("run_date")).distinct()
+    # one row per requested run date: bounded by the calendar, not by the data
     matched = candidates.join(F.broadcast(dates), "run_date")
     usage = matched.groupBy("run_date", "device_id", "client_ip_address").agg(
         F.sum("cnt").alias("cnt"), F.max("client_time").alias("client_time")

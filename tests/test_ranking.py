@@ -70,3 +70,14 @@ def test_recent_ips_numbering(spark, sf001):
     assert {r["device_id"] for r in per_device} == set(usage_groups)
     for r in per_device:
         assert sorted(r["rns"]) == list(range(1, min(10, usage_groups[r["device_id"]]) + 1))
+
+
+def test_consolidation_ignores_partitioning(spark, sf001):
+    from meridian.plans import telemetry
+
+    extract = telemetry.extract_backfill_activity(spark, sf001)
+    a = telemetry.recent_ips_from_extract(extract)
+    b = telemetry.recent_ips_from_extract(extract.repartition(17, "client_ip_address"))
+    c = telemetry.recent_ips_from_extract(extract.coalesce(1))
+    rows = sorted(map(tuple, a.collect()), key=str)
+    assert rows == sorted(map(tuple, b.collect()), key=str) == sorted(map(tuple, c.collect()), key=str)
