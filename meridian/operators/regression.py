@@ -13,12 +13,11 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from meridian.functions.hashing import hash_order_key
-from meridian.operators.ranking import rank_within
 
 _FEATURES = "__features"
 
@@ -63,19 +62,51 @@ def valid_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
+def _boundary(hist: DataFrame, needed: Column) -> tuple[Column, Column]:
+    """The first bucket whose running count reaches ``needed``, and the count before it.
+
+    ``hist`` holds (bucket, n) for at most 65,536 buckets, so the running sum
+    is a window over a table of constant size.
+    """
+    running = hist.withColumn(
+        "cum", F.sum("n").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0))
+    )
+    bucket = running.where(F.col("cum") >= needed).select(F.min("bucket")).scalar()
+    before = running.where(F.col("bucket") < bucket).select(F.coalesce(F.max("cum"), F.lit(0))).scalar()
+    return bucket, before
+
+
 def split_train_test(df: DataFrame, ratio: float, seed: int, key: str = "row_id") -> DataFrame:
     """Adds ``is_train``: exactly floor(ratio * n) rows true, chosen at random by a keyed hash.
 
-    Rows are numbered in the order of a hash of (seed, key), with the key
-    breaking hash ties; the first floor(ratio * n) are the training part.
-    The numbering is a distributed global row number, so no task sees all rows.
+    Rows are ordered by a 52-bit hash of (seed, key), the key breaking hash
+    ties, and the first floor(ratio * n) form the training part. No step
+    sorts all rows: a histogram of the top 16 hash bits finds the bucket
+    where the cut falls, a histogram of the next 16 bits inside that bucket
+    narrows it to about n / 2^32 rows, and only those few rows are ranked.
     """
     if not 0.0 <= ratio <= 1.0:
         raise ValueError("ratio must lie in [0, 1]")
-    keyed = df.withColumn("__split_key", hash_order_key(str(seed), "split", F.col(key).cast("string")))
-    numbered = rank_within(keyed, [], [F.col("__split_key").asc(), F.col(key).asc()], "__split_rn")
-    n_train = F.floor(F.lit(ratio) * df.select(F.count(F.lit(1))).scalar())
-    return numbered.withColumn("is_train", F.col("__split_rn") <= n_train).drop("__split_key", "__split_rn")
+    h = hash_order_key(str(seed), "split", F.col(key).cast("string"))
+    keyed = df.withColumn("__h", h).withColumns(
+        {"__b1": F.shiftright("__h", 36), "__b2": F.shiftright("__h", 20).bitwiseAND(0xFFFF)}
+    )
+    m = F.floor(F.lit(ratio) * keyed.select(F.count(F.lit(1))).scalar())
+    hist1 = keyed.groupBy(F.col("__b1").alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    b1, before1 = _boundary(hist1, m)
+    in_b1 = keyed.where(F.col("__b1") == b1)
+    hist2 = in_b1.groupBy(F.col("__b2").alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    b2, before2 = _boundary(hist2, m - before1)
+    cell = (F.col("__b1") == b1) & (F.col("__b2") == b2)
+    outside = keyed.where(~cell).withColumn(
+        "is_train", (F.col("__b1") < b1) | ((F.col("__b1") == b1) & (F.col("__b2") < b2))
+    )
+    inside = keyed.where(cell)
+    ranked = inside.withColumn(
+        "__rn", F.row_number().over(Window.partitionBy("__b1", "__b2").orderBy("__h", key))
+    ).withColumn("is_train", F.col("__rn") <= m - before1 - before2)
+    columns = [*df.columns, "is_train"]
+    return outside.select(*columns).unionByName(ranked.select(*columns))
 
 
 def linear_pipeline(features: Sequence[str], label: str = "target") -> Pipeline:
