@@ -8,6 +8,7 @@ repeatable and independent of partitioning.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -62,18 +63,17 @@ def valid_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def _boundary(hist: DataFrame, needed: Column) -> tuple[Column, Column]:
+def _boundary(hist: DataFrame, needed: int) -> tuple[int, int]:
     """The first bucket whose running count reaches ``needed``, and the count before it.
 
     ``hist`` holds (bucket, n) for at most 65,536 buckets, so the running sum
-    is a window over a table of constant size.
+    is a window over a table of constant size; one row reaches the driver.
     """
     running = hist.withColumn(
         "cum", F.sum("n").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0))
     )
-    bucket = running.where(F.col("cum") >= needed).select(F.min("bucket")).scalar()
-    before = running.where(F.col("bucket") < bucket).select(F.coalesce(F.max("cum"), F.lit(0))).scalar()
-    return bucket, before
+    row = running.where(F.col("cum") >= needed).orderBy("bucket").select("bucket", F.col("cum") - F.col("n")).first()
+    return int(row[0]), int(row[1])
 
 
 def split_train_test(df: DataFrame, ratio: float, seed: int, key: str = "row_id") -> DataFrame:
@@ -84,6 +84,7 @@ def split_train_test(df: DataFrame, ratio: float, seed: int, key: str = "row_id"
     sorts all rows: a histogram of the top 16 hash bits finds the bucket
     where the cut falls, a histogram of the next 16 bits inside that bucket
     narrows it to about n / 2^32 rows, and only those few rows are ranked.
+    Only the row count and two bucket boundaries reach the driver.
     """
     if not 0.0 <= ratio <= 1.0:
         raise ValueError("ratio must lie in [0, 1]")
@@ -91,21 +92,21 @@ def split_train_test(df: DataFrame, ratio: float, seed: int, key: str = "row_id"
     keyed = df.withColumn("__h", h).withColumns(
         {"__b1": F.shiftright("__h", 36), "__b2": F.shiftright("__h", 20).bitwiseAND(0xFFFF)}
     )
-    m = F.floor(F.lit(ratio) * keyed.select(F.count(F.lit(1))).scalar())
+    columns = [*df.columns, "is_train"]
+    m = math.floor(ratio * keyed.count())
+    if m == 0:
+        return df.withColumn("is_train", F.lit(False))
     hist1 = keyed.groupBy(F.col("__b1").alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
     b1, before1 = _boundary(hist1, m)
-    in_b1 = keyed.where(F.col("__b1") == b1)
-    hist2 = in_b1.groupBy(F.col("__b2").alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    hist2 = keyed.where(F.col("__b1") == b1).groupBy(F.col("__b2").alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
     b2, before2 = _boundary(hist2, m - before1)
     cell = (F.col("__b1") == b1) & (F.col("__b2") == b2)
     outside = keyed.where(~cell).withColumn(
         "is_train", (F.col("__b1") < b1) | ((F.col("__b1") == b1) & (F.col("__b2") < b2))
     )
-    inside = keyed.where(cell)
-    ranked = inside.withColumn(
+    ranked = keyed.where(cell).withColumn(
         "__rn", F.row_number().over(Window.partitionBy("__b1", "__b2").orderBy("__h", key))
     ).withColumn("is_train", F.col("__rn") <= m - before1 - before2)
-    columns = [*df.columns, "is_train"]
     return outside.select(*columns).unionByName(ranked.select(*columns))
 
 
