@@ -86,17 +86,18 @@ def approx_daily_devices(activity: DataFrame) -> DataFrame:
 def approx_anchor_devices(activity: DataFrame, lg_k: int = ANCHOR_SKETCH_LG_K) -> DataFrame:
     """Per non-negative anchor: an estimate of its distinct devices.
 
-    Per-day, per-anchor sketches are built first and then merged, the same
-    shape a stored daily sketch table would be combined over a long range.
+    Rows collapse to (device, address) pairs first (partial aggregation), each
+    pair's address is read once, and each anchor then gets a HyperLogLog
+    sketch of its devices: at most a few kilobytes however many devices share
+    the network. The sketches are mergeable, so per-day sketch tables can be
+    stored and combined over long ranges.
     """
-    pairs = activity.groupBy("event_date", "client_ip_address").agg(
-        F.hll_sketch_agg("device_id", lg_k).alias("sketch")
-    )
+    pairs = activity.groupBy("device_id", "client_ip_address").agg(F.count(F.lit(1)).alias("rows"))
     anchored = with_address_fields(pairs, host=None)
-    merged = anchored.groupBy("ip_anchor").agg(
-        F.hll_union_agg("sketch", True).alias("sketch"), F.max(F.col("ip_anchor") >= 0).alias("__valid")
+    sketches = anchored.groupBy("ip_anchor").agg(
+        F.hll_sketch_agg("device_id", lg_k).alias("sketch"), F.max(F.col("ip_anchor") >= 0).alias("__valid")
     )
-    valid = merged.where(F.col("__valid"))
+    valid = sketches.where(F.col("__valid"))
     return valid.select("ip_anchor", sketch_estimate("sketch").alias("approx_devices"))
 
 
