@@ -90,3 +90,27 @@ def anchor_device_counts(activity: DataFrame) -> DataFrame:
     per_address = pairs.groupBy("ip_anchor", "client_ip_address").agg(F.count(F.lit(1)).alias("n"))
     addresses = per_address.groupBy("ip_anchor").agg(F.count(F.lit(1)).alias("addresses"))
     return keep_valid_anchors(devices).join(addresses, "ip_anchor").select("ip_anchor", "devices", "rows", "addresses")
+
+
+def weekly_address_churn(activity: DataFrame) -> DataFrame:
+    """Per device and filing week (starting Monday): rows, distinct addresses, distinct anchors.
+
+    A device that reports from many networks in one week is a cloned image
+    or sits behind shared infrastructure; this sizes both before the
+    consolidation runs. Stacked aggregations: (week, device, address), then
+    (week, device, anchor), then (week, device), each with partial
+    aggregation, so a hot device never lands whole in one task.
+    """
+    week = F.date_trunc("week", F.col("event_date")).cast("date")
+    pairs = activity.groupBy(week.alias("week_start"), "device_id", "client_ip_address").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    pairs = with_address_fields(pairs, host=None)
+    per_anchor = pairs.groupBy("week_start", "device_id", "ip_anchor").agg(
+        F.sum("rows").alias("rows"), F.count("client_ip_address").alias("addresses")
+    )
+    return per_anchor.groupBy("week_start", "device_id").agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.sum("addresses").cast("long").alias("addresses"),
+        F.count(F.when(F.col("ip_anchor") >= 0, F.lit(1))).alias("anchors"),
+    )

@@ -108,6 +108,11 @@ def anchor_device_counts(spark: SparkSession, folder: str, first: DateLike | Non
 # --- sketches and reports ---------------------------------------------------
 
 
+def device_address_churn(spark: SparkSession, folder: str, first: DateLike | None = None, last: DateLike | None = None) -> DataFrame:
+    """Per device and filing week: rows, distinct address texts and distinct valid anchors."""
+    return ops.weekly_address_churn(activity_in_range(spark, folder, first, last))
+
+
 def approx_anchor_device_counts(spark: SparkSession, folder: str, first: DateLike | None = None, last: DateLike | None = None) -> DataFrame:
     """Approximate distinct devices per /24 anchor from mergeable sketches."""
     return activity_ops.approx_anchor_devices(activity_in_range(spark, folder, first, last))
@@ -428,3 +433,11 @@ RECENT_IPS_WITH_SCORES_SQL = (
     "SELECT r.*, s.piracy_score, s.piracy_score_percentile, s.is_pirated "
     f"FROM ({RECENT_DEVICE_IPS_SQL}) r LEFT JOIN ({_SCORES_SQL}) s ON r.device_id = s.score_device_id"
 )
+
+DEVICE_ADDRESS_CHURN_SQL = (
+    "SELECT CAST(date_trunc('week', event_date) AS DATE) AS week_start, device_id, COUNT(*) AS rows, "
+    "COUNT(DISTINCT client_ip_address) AS addresses, "
+    "COUNT(DISTINCT CASE WHEN anchor >= 0 THEN anchor END) AS anchors FROM ("
+    f"SELECT *, {anchor_sql('client_ip_address')} AS anchor FROM app_activity"
+    ") GROUP BY 1, 2"
+)

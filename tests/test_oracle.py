@@ -15,6 +15,7 @@ CASES = [
     (telemetry.anchor_device_counts, telemetry.ANCHOR_DEVICE_COUNTS_SQL),
     (telemetry.activity_quality_report, telemetry.ACTIVITY_QUALITY_REPORT_SQL),
     (telemetry.activity_retention, telemetry.ACTIVITY_RETENTION_SQL),
+    (telemetry.device_address_churn, telemetry.DEVICE_ADDRESS_CHURN_SQL),
     (telemetry.extract_daily_activity, telemetry.EXTRACT_DAILY_ACTIVITY_SQL),
     (telemetry.extract_backfill_activity, telemetry.EXTRACT_BACKFILL_ACTIVITY_SQL),
     (telemetry.attach_device_scores, telemetry.ATTACH_DEVICE_SCORES_SQL),
