@@ -60,15 +60,19 @@ def tag_privacy(
 
 
 def cluster_by_range(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Range-partitioned and sorted by the keys: each file holds a contiguous key range."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    """Range-partitioned and sorted by the keys: each file holds a contiguous key range.
+
+    Without an explicit count, adaptive execution may merge small neighbouring
+    ranges, so a small output does not become thousands of tiny files.
+    """
+    laid = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    return laid.sortWithinPartitions(*keys)
 
 
 def cluster_by_hash(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Hash-partitioned and sorted by the keys: all rows of a key land in one file."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *keys).sortWithinPartitions(*keys)
+    laid = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
+    return laid.sortWithinPartitions(*keys)
 
 
 def write_clustered(df: DataFrame, path: str, keys: Sequence[str], mode: str = "overwrite") -> None:
