@@ -2,6 +2,7 @@
 
 from meridian.streaming.incremental import (
     activity_stream,
+    compact_ip_usage,
     read_activity_extract,
     read_incremental_device_ips,
     read_ip_usage,
@@ -13,6 +14,7 @@ from meridian.streaming.incremental import (
 
 __all__ = [
     "activity_stream",
+    "compact_ip_usage",
     "read_activity_extract",
     "read_incremental_device_ips",
     "read_ip_usage",

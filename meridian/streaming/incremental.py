@@ -112,9 +112,55 @@ def combine_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
     return with_address_fields(totals).select(*keys, "ip_anchor", "ip4", "cnt", "client_time")
 
 
-def read_ip_usage(spark: SparkSession, partials_root: str) -> DataFrame:
-    """Current usage per device and address."""
-    return combine_partials(spark.read.parquet(partials_root), ["device_id", "client_ip_address"])
+USAGE_KEYS = ["device_id", "client_ip_address"]
+
+
+def _latest_snapshot(spark: SparkSession, snapshots_root: str | None) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot and the last batch it covers; (None, -1) when there is none."""
+    if not snapshots_root:
+        return None, -1
+    try:
+        snapshots = spark.read.parquet(snapshots_root)
+    except Exception as exc:  # no compaction has run yet
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None, -1
+        raise
+    through = snapshots.agg(F.max("through")).first()[0]
+    if through is None:
+        return None, -1
+    return snapshots.where(F.col("through") == through).drop("through"), int(through)
+
+
+def read_ip_usage(spark: SparkSession, partials_root: str, snapshots_root: str | None = None) -> DataFrame:
+    """Current usage per device and address: the newest snapshot plus the batches after it."""
+    snapshot, through = _latest_snapshot(spark, snapshots_root)
+    newer = spark.read.parquet(partials_root).where(F.col(BATCH) > through).drop(BATCH)
+    rows = newer if snapshot is None else snapshot.unionByName(newer)
+    return combine_partials(rows, USAGE_KEYS)
+
+
+def compact_ip_usage(spark: SparkSession, partials_root: str, snapshots_root: str) -> int | None:
+    """Folds every committed batch into a new snapshot ``through=<last batch>``; returns that batch.
+
+    Readers then combine one snapshot with only the batches written after
+    it, so reading stays proportional to the data, not to the number of
+    micro-batches. Rerunning writes the same snapshot again. Older snapshots
+    and batch partitions are left for the retention policy to remove.
+    """
+    partials = spark.read.parquet(partials_root)
+    last = partials.agg(F.max(BATCH)).first()[0]
+    if last is None:
+        return None
+    snapshot, through = _latest_snapshot(spark, snapshots_root)
+    if through >= last:
+        return through
+    newer = partials.where((F.col(BATCH) > through) & (F.col(BATCH) <= last)).drop(BATCH)
+    rows = newer if snapshot is None else snapshot.unionByName(newer)
+    merged = rows.groupBy(*USAGE_KEYS).agg(
+        F.sum("cnt").cast("long").alias("cnt"), F.max("client_time").alias("client_time")
+    )
+    write_partitions(merged.withColumn("through", F.lit(int(last)).cast("long")), snapshots_root, ["through"])
+    return int(last)
 
 
 # --- each day's ten most recent addresses -----------------------------------

@@ -76,3 +76,19 @@ def test_usage_and_extract_streams(spark, scratch):
     assert extract.count() == len(rows)
     meta = extract.schema["device_id"].metadata
     assert meta.get("privacy_subject") == "device"
+
+
+def test_compacted_usage_reads_the_same(spark, scratch):
+    landing, partials, snaps, cp = (os.path.join(scratch, p) for p in ("landing", "partials", "snaps", "cp"))
+    rows = _rows(6, 3) + _rows(7, 2, copies=2)
+    _land(spark, landing, rows)
+    streaming.run_to_completion(streaming.start_ip_usage(streaming.activity_stream(spark, landing, 1), partials, cp))
+    before = _sorted(streaming.read_ip_usage(spark, partials))
+    through = streaming.compact_ip_usage(spark, partials, snaps)
+    assert through is not None and streaming.compact_ip_usage(spark, partials, snaps) == through
+    assert _sorted(streaming.read_ip_usage(spark, partials, snaps)) == before
+    more = _rows(8, 4)
+    _land(spark, landing, more)
+    streaming.run_to_completion(streaming.start_ip_usage(streaming.activity_stream(spark, landing, 1), partials, cp))
+    want = _sorted(device_ip_usage(extract_activity(spark.createDataFrame(rows + more, SCHEMA), None, None)))
+    assert _sorted(streaming.read_ip_usage(spark, partials, snaps)) == want
