@@ -2,6 +2,7 @@
 
 from meridian.streaming.incremental import (
     activity_stream,
+    compact_daily_usage,
     compact_ip_usage,
     read_activity_extract,
     read_incremental_device_ips,
@@ -14,6 +15,7 @@ from meridian.streaming.incremental import (
 
 __all__ = [
     "activity_stream",
+    "compact_daily_usage",
     "compact_ip_usage",
     "read_activity_extract",
     "read_incremental_device_ips",

@@ -113,6 +113,7 @@ def combine_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
 
 
 USAGE_KEYS = ["device_id", "client_ip_address"]
+DAY_KEYS = ["event_date", "device_id", "client_ip_address"]
 
 
 def _latest_snapshot(spark: SparkSession, snapshots_root: str | None) -> tuple[DataFrame | None, int]:
@@ -131,21 +132,29 @@ def _latest_snapshot(spark: SparkSession, snapshots_root: str | None) -> tuple[D
     return snapshots.where(F.col("through") == through).drop("through"), int(through)
 
 
-def read_ip_usage(spark: SparkSession, partials_root: str, snapshots_root: str | None = None) -> DataFrame:
-    """Current usage per device and address: the newest snapshot plus the batches after it."""
+def current_partials(
+    spark: SparkSession, partials_root: str, snapshots_root: str | None = None, days: list | None = None
+) -> DataFrame:
+    """The newest snapshot plus every batch written after it, optionally for some days only."""
     snapshot, through = _latest_snapshot(spark, snapshots_root)
-    newer = spark.read.parquet(partials_root).where(F.col(BATCH) > through).drop(BATCH)
-    rows = newer if snapshot is None else snapshot.unionByName(newer)
-    return combine_partials(rows, USAGE_KEYS)
+    newer = spark.read.parquet(partials_root).where(F.col(BATCH) > through)
+    if days is not None:
+        newer = newer.where(F.col("event_date").isin(days))
+        if snapshot is not None:
+            snapshot = snapshot.where(F.col("event_date").isin(days))
+    newer = newer.drop(BATCH)
+    return newer if snapshot is None else snapshot.unionByName(newer)
 
 
-def compact_ip_usage(spark: SparkSession, partials_root: str, snapshots_root: str) -> int | None:
+def compact_partials(spark: SparkSession, partials_root: str, snapshots_root: str, keys: list[str]) -> int | None:
     """Folds every committed batch into a new snapshot ``through=<last batch>``; returns that batch.
 
     Readers then combine one snapshot with only the batches written after
     it, so reading stays proportional to the data, not to the number of
-    micro-batches. Rerunning writes the same snapshot again. Older snapshots
-    and batch partitions are left for the retention policy to remove.
+    micro-batches. Batches are written in increasing order, so one still in
+    flight has a larger id and stays outside the snapshot. Rerunning writes
+    the same snapshot again. Older snapshots and batch partitions are left for
+    the retention policy to remove.
     """
     partials = spark.read.parquet(partials_root)
     last = partials.agg(F.max(BATCH)).first()[0]
@@ -156,21 +165,36 @@ def compact_ip_usage(spark: SparkSession, partials_root: str, snapshots_root: st
         return through
     newer = partials.where((F.col(BATCH) > through) & (F.col(BATCH) <= last)).drop(BATCH)
     rows = newer if snapshot is None else snapshot.unionByName(newer)
-    merged = rows.groupBy(*USAGE_KEYS).agg(
-        F.sum("cnt").cast("long").alias("cnt"), F.max("client_time").alias("client_time")
-    )
+    merged = rows.groupBy(*keys).agg(F.sum("cnt").cast("long").alias("cnt"), F.max("client_time").alias("client_time"))
     write_partitions(merged.withColumn("through", F.lit(int(last)).cast("long")), snapshots_root, ["through"])
     return int(last)
 
 
+def read_ip_usage(spark: SparkSession, partials_root: str, snapshots_root: str | None = None) -> DataFrame:
+    """Current usage per device and address."""
+    return combine_partials(current_partials(spark, partials_root, snapshots_root), USAGE_KEYS)
+
+
+def compact_ip_usage(spark: SparkSession, partials_root: str, snapshots_root: str) -> int | None:
+    return compact_partials(spark, partials_root, snapshots_root, USAGE_KEYS)
+
+
+def compact_daily_usage(spark: SparkSession, partials_root: str, snapshots_root: str) -> int | None:
+    """Compaction of the per-day partials behind each day's ten most recent addresses."""
+    return compact_partials(spark, partials_root, snapshots_root, DAY_KEYS)
+
+
 # --- each day's ten most recent addresses -----------------------------------
 
 
-def recent_ips_batch_writer(partials_root: str, output_root: str, k: int) -> Callable[[DataFrame, int], None]:
+def recent_ips_batch_writer(
+    partials_root: str, output_root: str, k: int, snapshots_root: str | None = None
+) -> Callable[[DataFrame, int], None]:
     """Stores the batch's partials, then rewrites the top-k output of every day it touched.
 
-    Only the days present in the batch are recomputed, from all partials of
-    those days; the output partition of each such run date is replaced.
+    Only the days present in the batch are recomputed, from the newest
+    snapshot and the later partials of those days; the output partition of
+    each such run date is replaced.
     """
     store = usage_batch_writer(partials_root, by_day=True)
 
@@ -183,8 +207,8 @@ def recent_ips_batch_writer(partials_root: str, output_root: str, k: int) -> Cal
             batch.unpersist()
         if not days:
             return
-        partials = batch.sparkSession.read.parquet(partials_root).where(F.col("event_date").isin(days))
-        usage = combine_partials(partials, ["event_date", "device_id", "client_ip_address"])
+        partials = current_partials(batch.sparkSession, partials_root, snapshots_root, days)
+        usage = combine_partials(partials, DAY_KEYS)
         usage = usage.withColumn("run_date", F.date_add("event_date", 1)).drop("event_date")
         recent = top_recent_ips(usage, k, keys=("run_date", "device_id"))
         write_partitions(tag_privacy(recent), output_root, ["run_date"], ["device_id"])
@@ -193,10 +217,16 @@ def recent_ips_batch_writer(partials_root: str, output_root: str, k: int) -> Cal
 
 
 def start_incremental_device_ips(
-    stream: DataFrame, partials_root: str, output_root: str, checkpoint: str, k: int = 10
+    stream: DataFrame,
+    partials_root: str,
+    output_root: str,
+    checkpoint: str,
+    k: int = 10,
+    snapshots_root: str | None = None,
 ) -> StreamingQuery:
     """Keeps each filing day's k most recent addresses per device up to date."""
-    return _run(stream, recent_ips_batch_writer(partials_root, output_root, k), checkpoint, "incremental_device_ips")
+    writer = recent_ips_batch_writer(partials_root, output_root, k, snapshots_root)
+    return _run(stream, writer, checkpoint, "incremental_device_ips")
 
 
 def read_incremental_device_ips(spark: SparkSession, output_root: str) -> DataFrame:
