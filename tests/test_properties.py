@@ -80,3 +80,22 @@ def test_number_reading_matches_rule(spark, texts):
             assert math.isnan(row["v"]), repr(row["t"])
         else:
             assert row["v"] == want, repr(row["t"])
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", None]), st.integers(0, 30)), min_size=1, max_size=400),
+    st.integers(1, 9),
+)
+def test_rank_within_matches_window(spark, rows, partitions):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from meridian.operators.ranking import rank_within
+
+    numbered = [(k, v, i) for i, (k, v) in enumerate(rows)]
+    df = spark.createDataFrame(numbered, "k string, v int, i int")
+    order = [F.col("v").desc(), F.col("i").asc()]
+    got = rank_within(df, ["k"], order, "rn", partitions=partitions)
+    want = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy(*order)).cast("long"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
