@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from meridian.schemas import flat_schema
 
@@ -131,8 +131,13 @@ def dated_view(
     ``schema_paths`` (a primary location and its fallbacks).
     """
     schema = read_schema_file(spark, schema_paths)
+    conformed_schema = StructType([StructField(date_col, DateType()), *schema.fields])
     base = f"{root.rstrip('/')}/{version}/{run_mode}"
-    df = spark.read.option("mergeSchema", True).parquet(base)
+    try:
+        df = spark.read.option("mergeSchema", True).parquet(base)
+    except Exception as exc:  # no day of this version and run mode has arrived yet
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return spark.createDataFrame([], conformed_schema)
+        raise
     selected = in_date_range(df, date_col, first, last)
-    conformed_schema = StructType([selected.schema[date_col], *schema.fields])
     return conform(selected, conformed_schema)

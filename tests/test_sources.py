@@ -79,3 +79,18 @@ def test_training_table_sources(spark, sf001, scratch):
     rows.write.option("header", True).csv(f"{scratch}/train.csv")
     from_csv = regression.load_training_table(spark, f"{scratch}/train.csv")
     assert from_csv.count() == rows.count()
+
+
+def test_dated_view_reads_sparse_days_and_falls_back(spark, sf001, scratch):
+    base = f"{scratch}/view/V2/PPE"
+    snaps = spark.read.parquet(os.path.join(sf001, "monthly_devices.parquet")).withColumnRenamed("snapshot_date", "date")
+    snaps.where("date = '2026-01-31'").drop("is_sccm").write.partitionBy("date").parquet(base)
+    snaps.where("date = '2026-03-31'").write.mode("append").partitionBy("date").parquet(base)
+    fallback = f"{scratch}/schemas/fallback"
+    spark.createDataFrame([(dated.SNAPSHOT_SCHEMA.json(),)], "value string").coalesce(1).write.text(fallback)
+    schemas = [f"{scratch}/schemas/primary", fallback]
+    view = dated.dated_view(spark, f"{scratch}/view", "V2", "PPE", "2026-01-01", "2026-02-28", schemas)
+    assert view.count() == snaps.where("date = '2026-01-31'").count()
+    assert view.where("is_sccm IS NOT NULL").count() == 0
+    empty = dated.dated_view(spark, f"{scratch}/view", "V9", "PPE", None, None, schemas)
+    assert empty.count() == 0 and empty.columns[0] == "date"
