@@ -12,11 +12,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
-# partition counts from runtime sizes and splits skewed join partitions.
+# partition counts from runtime sizes and splits skewed join partitions;
+# shuffle partitions aim at about 128 MB each after coalescing, and scans read
+# splits of 256 MB. Set spark.sql.shuffle.partitions high (for example the
+# largest shuffle's bytes / 128 MB) and let coalescing shrink small stages.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
