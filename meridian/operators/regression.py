@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from meridian.functions.hashing import hash_order_key
+from meridian.functions.hashing import encode_key, hash_order_key
 
 _FEATURES = "__features"
 
@@ -88,7 +88,7 @@ def split_train_test(df: DataFrame, ratio: float, seed: int, key: str = "row_id"
     """
     if not 0.0 <= ratio <= 1.0:
         raise ValueError("ratio must lie in [0, 1]")
-    h = hash_order_key(str(seed), "split", F.col(key).cast("string"))
+    h = hash_order_key(str(seed), "split", encode_key([key]))
     keyed = df.withColumn("__h", h).withColumns(
         {"__b1": F.shiftright("__h", 36), "__b2": F.shiftright("__h", 20).bitwiseAND(0xFFFF)}
     )

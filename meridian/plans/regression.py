@@ -223,7 +223,7 @@ TRAINING_TABLE_VALIDATION_SQL = (
 TRAINING_SPLIT_SQL = (
     "WITH v AS (SELECT row_id FROM training_rows WHERE "
     + " AND ".join(f"{c} IS NOT NULL AND isfinite({c})" for c in _CHECKED)
-    + "), k AS (SELECT row_id, CAST(('0x' || substr(sha256('0|split|' || CAST(row_id AS VARCHAR)), 1, 13)) AS BIGINT) AS h FROM v), "
+    + "), k AS (SELECT row_id, CAST(('0x' || substr(sha256('0|split|' || length(CAST(row_id AS VARCHAR)) || ':' || CAST(row_id AS VARCHAR)), 1, 13)) AS BIGINT) AS h FROM v), "
     "r AS (SELECT row_id, row_number() OVER (ORDER BY h, row_id) AS rn FROM k) "
     "SELECT row_id, rn <= floor(0.8 * (SELECT COUNT(*) FROM v)) AS is_train FROM r"
 )

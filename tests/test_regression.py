@@ -115,3 +115,9 @@ def test_batch_scores_follow_the_formula(spark, sf001, scratch):
         else:
             want = terms["intercept"] + sum(terms[f] * v for f, v in zip(FEATURES, values))
             assert scored[r["row_id"]] == pytest.approx(want, rel=1e-6, abs=1e-6)
+
+
+def test_split_keeps_rows_with_a_null_key(spark):
+    df = spark.createDataFrame([(None,)] + [(i,) for i in range(99)], "row_id long")
+    split = ops.split_train_test(df, 0.5, 1)
+    assert split.count() == 100 and split.where("is_train").count() == 50
