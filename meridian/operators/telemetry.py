@@ -77,19 +77,20 @@ def _valid_flag() -> Column:
 def anchor_device_counts(activity: DataFrame) -> DataFrame:
     """Per non-negative anchor: distinct devices, rows and distinct address texts.
 
-    Stacked aggregations instead of COUNT(DISTINCT): rows first collapse to
-    (device, address) pairs, each pair's address is read once, and the
-    per-anchor counts come from the pairs.
+    Rows first collapse to (device, address) pairs with partial aggregation,
+    and each pair's address is read once. The two distinct counts over the
+    pairs are then planned by Catalyst as one expanded aggregation, so the
+    activity is scanned and shuffled once.
     """
     pairs = activity.groupBy("device_id", "client_ip_address").agg(F.count(F.lit(1)).alias("rows"))
     pairs = with_address_fields(pairs, host=None)
-    per_device = pairs.groupBy("ip_anchor", "device_id").agg(F.sum("rows").alias("rows"))
-    devices = per_device.groupBy("ip_anchor").agg(
-        F.count(F.lit(1)).alias("devices"), F.sum("rows").cast("long").alias("rows"), _valid_flag()
+    per_anchor = pairs.groupBy("ip_anchor").agg(
+        F.countDistinct("device_id").alias("devices"),
+        F.sum("rows").cast("long").alias("rows"),
+        F.countDistinct("client_ip_address").alias("addresses"),
+        _valid_flag(),
     )
-    per_address = pairs.groupBy("ip_anchor", "client_ip_address").agg(F.count(F.lit(1)).alias("n"))
-    addresses = per_address.groupBy("ip_anchor").agg(F.count(F.lit(1)).alias("addresses"))
-    return keep_valid_anchors(devices).join(addresses, "ip_anchor").select("ip_anchor", "devices", "rows", "addresses")
+    return keep_valid_anchors(per_anchor).select("ip_anchor", "devices", "rows", "addresses")
 
 
 def weekly_address_churn(activity: DataFrame) -> DataFrame:
