@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from meridian.schemas import flat_schema
 
-from meridian.functions.numbers import lenient_double
+from meridian.functions.numbers import NUMBER_TEXT, lenient_double
 
 MAPPING_SCHEMA = flat_schema("device_id string, unique_instance_device_id string")
 SCORE_FEED_SCHEMA = flat_schema(
@@ -111,3 +111,27 @@ def distinct_score_texts(scores: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .select("piracy_score", "rows", lenient_double("piracy_score").alias("score"))
     )
+
+
+def score_verdict_consistency(scores: DataFrame) -> DataFrame:
+    """Per tenth of the score range: rows and how the upstream verdict splits.
+
+    The verdict is not guaranteed to agree with the score, so this shows,
+    per score decile (0.0 for [0, 0.1), ..., 0.9 for [0.9, 1.0]), how many
+    rows say pirated, not pirated or nothing. Text that is not a number in
+    [0, 1] lands in the null bucket.
+    """
+    text = F.col("piracy_score")
+    value = lenient_double(text)
+    readable = text.rlike(NUMBER_TEXT) & ~F.isnan(value) & value.between(0.0, 1.0)
+    bucket = F.when(readable, F.least(F.floor(value * 10), F.lit(9)) / 10.0)
+    return (
+        scores.select(bucket.alias("score_bucket"), "is_pirated")
+        .groupBy("score_bucket")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(F.col("is_pirated"), F.lit(1))).alias("pirated"),
+            F.count(F.when(~F.col("is_pirated"), F.lit(1))).alias("not_pirated"),
+            F.count(F.when(F.col("is_pirated").isNull(), F.lit(1))).alias("unknown"),
+        )
+    )

@@ -22,6 +22,7 @@ from meridian.operators import telemetry as ops
 from meridian.operators.privacy import PrivacyOptions, private_count
 from meridian.operators.privacy import bound_contributions as bound_rows
 from meridian.operators.scores import attach_scores, distinct_score_texts, score_values
+from meridian.operators.scores import score_verdict_consistency as verdict_consistency
 from meridian.operators.scores import score_join_diagnostics as join_diagnostics
 from meridian.sinks.writers import OUTPUT_RETENTION_DAYS, retention_report
 from meridian.sources.dated import in_date_range
@@ -163,6 +164,11 @@ def score_join_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     return join_diagnostics(read_table(spark, folder, "device_mapping"), read_table(spark, folder, "device_scores"))
 
 
+def score_verdict_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per score decile of the feed: rows and the split of the upstream verdict."""
+    return verdict_consistency(read_table(spark, folder, "device_scores"))
+
+
 def recent_ips_with_scores(
     spark: SparkSession,
     folder: str,
@@ -441,3 +447,14 @@ DEVICE_ADDRESS_CHURN_SQL = (
     f"SELECT *, {anchor_sql('client_ip_address')} AS anchor FROM app_activity"
     ") GROUP BY 1, 2"
 )
+
+_READABLE_SCORE = (
+    f"regexp_full_match(coalesce(piracy_score, ''), '{_NUMBER_TEXT}') AND NOT isnan(v) AND v BETWEEN 0 AND 1"
+)
+
+SCORE_VERDICT_CONSISTENCY_SQL = (
+    f"SELECT CASE WHEN {_READABLE_SCORE} THEN least(floor(v * 10), 9) / 10.0 END AS score_bucket, "
+    "COUNT(*) AS rows, COUNT(*) FILTER (WHERE is_pirated) AS pirated, "
+    "COUNT(*) FILTER (WHERE NOT is_pirated) AS not_pirated, COUNT(*) FILTER (WHERE is_pirated IS NULL) AS unknown "
+    f"FROM (SELECT *, {lenient_double_sql('piracy_score')} AS v FROM device_scores) GROUP BY 1"
+)

@@ -21,6 +21,7 @@ CASES = [
     (telemetry.attach_device_scores, telemetry.ATTACH_DEVICE_SCORES_SQL),
     (telemetry.coerce_score_text, telemetry.COERCE_SCORE_TEXT_SQL),
     (telemetry.score_join_diagnostics, telemetry.SCORE_JOIN_DIAGNOSTICS_SQL),
+    (telemetry.score_verdict_consistency, telemetry.SCORE_VERDICT_CONSISTENCY_SQL),
     (telemetry.recent_ips_with_scores, telemetry.RECENT_IPS_WITH_SCORES_SQL),
     (telemetry.backfill_runs_frame, telemetry.DAILY_RUNS_SQL),
     (runs.scheduled_device_ip_run, telemetry.DAILY_RECENT_DEVICE_IPS_SQL),
