@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -152,3 +153,19 @@ def test_grouping_sets_equal_separate_totals(spark, sf001):
     eth = {tuple(r[k] for k in keys): r["cells"] for r in rows if r["level"] == "sex_ethnicity"}
     want_eth = {tuple(r[k] for k in keys): r["cells"] for r in census._totals(release.report, keys).collect()}
     assert eth == want_eth
+
+
+def test_private_anchor_counts_on_made_up_activity(spark, scratch):
+    from meridian.plans import telemetry
+
+    # made-up activity: 400 devices share 10.1.1.x, 3 devices use 10.2.2.x, one device roams 30 networks
+    rows = [(f"g:{d}", f"10.1.1.{d % 250}", dt.datetime(2026, 6, 1, 1), dt.date(2026, 6, 1)) for d in range(400)]
+    rows += [(f"h:{d}", "10.2.2.1", dt.datetime(2026, 6, 1, 2), dt.date(2026, 6, 1)) for d in range(3)]
+    rows += [("roamer", f"10.{n}.0.1", dt.datetime(2026, 6, 1, 3), dt.date(2026, 6, 1)) for n in range(3, 33)]
+    spark.createDataFrame(rows, "device_id string, client_ip_address string, event_time timestamp_ntz, event_date date").write.parquet(
+        f"{scratch}/app_activity.parquet"
+    )
+    got = {r["ip_anchor"]: r["private_devices"] for r in telemetry.private_anchor_device_counts(spark, scratch, secret=SECRET).collect()}
+    shared = 10 * 65536 + 1 * 256 + 1
+    assert set(got) == {shared}
+    assert 142 <= got[shared] <= 400 + 200
