@@ -101,6 +101,26 @@ def approx_anchor_devices(activity: DataFrame, lg_k: int = ANCHOR_SKETCH_LG_K) -
     return valid.select("ip_anchor", sketch_estimate("sketch").alias("approx_devices"))
 
 
+def daily_anchor_sketches(activity: DataFrame, lg_k: int = ANCHOR_SKETCH_LG_K) -> DataFrame:
+    """Per filing day and non-negative anchor: a HyperLogLog sketch of its device ids.
+
+    Stored once per day, these answer distinct-device questions over any
+    range by merging sketches, without reading the activity again.
+    """
+    pairs = activity.groupBy("event_date", "device_id", "client_ip_address").agg(F.count(F.lit(1)).alias("rows"))
+    anchored = with_address_fields(pairs, host=None)
+    sketches = anchored.groupBy("event_date", "ip_anchor").agg(
+        F.hll_sketch_agg("device_id", lg_k).alias("sketch"), F.max(F.col("ip_anchor") >= 0).alias("__valid")
+    )
+    return sketches.where(F.col("__valid")).select("event_date", "ip_anchor", "sketch")
+
+
+def merge_anchor_sketches(sketches: DataFrame) -> DataFrame:
+    """Per anchor: the distinct-device estimate of the union of its stored daily sketches."""
+    merged = sketches.groupBy("ip_anchor").agg(F.hll_union_agg("sketch", True).alias("sketch"))
+    return merged.select("ip_anchor", sketch_estimate("sketch").alias("approx_devices"))
+
+
 def device_activity_quantiles(activity: DataFrame, levels=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles of rows per device, plus the exact maximum as q = 1.0."""
     per_device = activity.groupBy("device_id").agg(F.count(F.lit(1)).alias("n"))

@@ -24,7 +24,7 @@ from meridian.operators.privacy import bound_contributions as bound_rows
 from meridian.operators.scores import attach_scores, distinct_score_texts, score_values
 from meridian.operators.scores import score_verdict_consistency as verdict_consistency
 from meridian.operators.scores import score_join_diagnostics as join_diagnostics
-from meridian.sinks.writers import OUTPUT_RETENTION_DAYS, retention_report
+from meridian.sinks.writers import OUTPUT_RETENTION_DAYS, retention_report, write_partitions
 from meridian.sources.dated import in_date_range
 from meridian.sources.tables import read_table
 
@@ -119,6 +119,22 @@ def approx_anchor_device_counts(spark: SparkSession, folder: str, first: DateLik
     return activity_ops.approx_anchor_devices(activity_in_range(spark, folder, first, last))
 
 
+def store_daily_anchor_sketches(
+    spark: SparkSession, folder: str, sketch_root: str, first: DateLike | None = None, last: DateLike | None = None
+) -> None:
+    """Writes per-day, per-anchor device sketches for the days in range; rewriting a day replaces it."""
+    sketches = activity_ops.daily_anchor_sketches(activity_in_range(spark, folder, first, last))
+    write_partitions(sketches, sketch_root, ["event_date"])
+
+
+def approx_anchor_devices_from_sketches(
+    spark: SparkSession, sketch_root: str, first: DateLike | None = None, last: DateLike | None = None
+) -> DataFrame:
+    """Approximate distinct devices per anchor over a range, merged from stored daily sketches."""
+    stored = in_date_range(spark.read.parquet(sketch_root), "event_date", first, last)
+    return activity_ops.merge_anchor_sketches(stored)
+
+
 def approx_daily_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Per filing day: exact rows and approximate distinct devices."""
     return activity_ops.approx_daily_devices(load_activity(spark, folder))

@@ -37,3 +37,14 @@ def test_quantiles(spark, sf001):
         share = sum(v <= got[q] for v in per_device) / n
         below = sum(v < got[q] for v in per_device) / n
         assert below - 0.01 <= q <= share + 0.01
+
+
+def test_stored_daily_sketches_answer_ranges(spark, sf001, scratch):
+    telemetry.store_daily_anchor_sketches(spark, sf001, f"{scratch}/sketches")
+    first, last = "2026-11-01", "2026-12-15"
+    merged = {r[0]: r[1] for r in telemetry.approx_anchor_devices_from_sketches(spark, f"{scratch}/sketches", first, last).collect()}
+    exact = {r["ip_anchor"]: r["devices"] for r in telemetry.anchor_device_counts(spark, sf001, first, last).collect()}
+    assert set(merged) == set(exact)
+    assert all(abs(merged[a] - n) <= max(5, 0.15 * n) for a, n in exact.items())
+    direct = {r[0]: r[1] for r in telemetry.approx_anchor_device_counts(spark, sf001, first, last).collect()}
+    assert merged == direct
