@@ -5,6 +5,8 @@ from meridian.sources.dated import (
     conform,
     dated_view,
     in_date_range,
+    read_dated_files,
+    read_schema_file,
     sparse_snapshots,
     union_conformed,
 )
@@ -16,6 +18,8 @@ __all__ = [
     "dated_view",
     "in_date_range",
     "read_csv",
+    "read_dated_files",
+    "read_schema_file",
     "read_stored",
     "read_table",
     "sparse_snapshots",
