@@ -121,3 +121,16 @@ def test_split_keeps_rows_with_a_null_key(spark):
     df = spark.createDataFrame([(None,)] + [(i,) for i in range(99)], "row_id long")
     split = ops.split_train_test(df, 0.5, 1)
     assert split.count() == 100 and split.where("is_train").count() == 50
+
+
+def test_holdout_r2_close_to_all_rows_fit(spark, sf001):
+    training = spark.read.parquet(os.path.join(sf001, "training_rows.parquet"))
+    run = regression.train_on_split(training, 0.8, 0)
+    metrics = run.metrics.first()
+    full = ops.fit_linear(regression.valid_training_rows(training), FEATURES)
+    held = run.split.where("NOT is_train").join(regression.valid_training_rows(training), "row_id")
+    r2_full = ops.regression_metrics(ops.predict(full, held, FEATURES)).first()["r2"]
+    assert abs(metrics["r2"] - r2_full) <= 0.02
+    hold = run.holdout.toPandas()
+    residual_mean = float((hold["target"] - hold["prediction"]).mean())
+    assert abs(residual_mean) <= 4 * np.sqrt(metrics["mse"] / metrics["n_test"])
