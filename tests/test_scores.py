@@ -75,3 +75,21 @@ def test_diagnostics_law_on_tables(spark, sf001):
     diag = telemetry.score_join_diagnostics(spark, sf001).first()
     assert diag["output_rows"] == telemetry.attach_device_scores(spark, sf001).count()
     assert diag["output_rows"] >= diag["mapping_rows"]
+
+
+def test_verdict_consistency_buckets(spark):
+    from meridian.operators.scores import score_verdict_consistency
+
+    # made-up score feed rows
+    rows = [
+        ("d1", "0.05", 1, False),
+        ("d2", " 0.95 ", 95, True),
+        ("d3", "1", 99, None),
+        ("d4", "NaN", 5, True),
+        ("d5", "1.5", 5, False),
+        ("d6", None, 5, None),
+        ("d7", "9.5e-01", 95, False),
+    ]
+    df = spark.createDataFrame(rows, SCORES)
+    got = {r["score_bucket"]: (r["rows"], r["pirated"], r["not_pirated"], r["unknown"]) for r in score_verdict_consistency(df).collect()}
+    assert got == {0.0: (1, 0, 1, 0), 0.9: (3, 1, 1, 1), None: (3, 1, 1, 1)}
