@@ -39,17 +39,21 @@ def build_session(master: str | None = None, app_name: str = "meridian", **conf:
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; raises when none is configured."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session has no local context; the setting is all there is
+        sc = None
+    if sc is not None:
+        current = sc.getCheckpointDir()
+        if current:
+            return current
+        if configured:
+            sc.setCheckpointDir(configured)
+            return sc.getCheckpointDir() or configured
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder that every executor can reach"
-        )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder that every executor can reach")
+    return configured
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
