@@ -12,6 +12,7 @@ from __future__ import annotations
 import contextlib
 import datetime as _dt
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from meridian.functions.dates import DateLike, as_date
 from meridian.plans import devices, telemetry
+from meridian.schemas import flat_schema
 from meridian.session import work_folder
 from meridian.sinks.writers import (
     dataset_root,
@@ -31,6 +33,7 @@ from meridian.sinks.writers import (
 from meridian.sources.dated import in_date_range
 from meridian.sources.tables import read_stored
 
+EXTRACT_SCHEMA = flat_schema("device_id string, client_ip_address string, client_time timestamp_ntz")
 ACTIVITY_OUTPUT = "AppInteractivity"
 CONSOLIDATED_OUTPUT = "verboseAnchor"
 MONTHLY_OUTPUT = "MonthlyDevices"
@@ -70,6 +73,48 @@ def _to_date(value: DateLike, spark: SparkSession) -> _dt.date:
     return spark.range(1).select(as_date(value).alias("d")).first()["d"]
 
 
+@dataclass(frozen=True)
+class RunPaths:
+    """Where one version and run mode of the recurring job keeps its outputs."""
+
+    extract: str
+    consolidated: str
+    monthly: str
+    lock: str
+
+    @classmethod
+    def resolve(cls, output_root: str, version: str = "V1", run_mode: str | None = "ppe") -> RunPaths:
+        """Resolves the run mode once, so every output of a run shares one namespace."""
+        mode_name = resolve_run_mode(run_mode)
+        return cls(
+            extract=dataset_root(output_root, ACTIVITY_OUTPUT, version, mode_name),
+            consolidated=dataset_root(output_root, CONSOLIDATED_OUTPUT, version, mode_name),
+            monthly=dataset_root(output_root, MONTHLY_OUTPUT, version, mode_name),
+            lock=f"{output_root.rstrip('/')}/{version}/{mode_name}/_run.lock",
+        )
+
+
+def run_activity_extract(spark: SparkSession, folder: str, paths: RunPaths, run_day: _dt.date, mode: str = "daily") -> None:
+    """Writes the activity extract of a run (daily or backfill range) as the output dated D-1."""
+    extract = tag_privacy(telemetry.extract_for_run(telemetry.load_activity(spark, folder), run_day, mode))
+    with_retries(lambda: write_dated(extract, paths.extract, run_day - _dt.timedelta(days=1)))
+
+
+def run_monthly_extract(spark: SparkSession, folder: str, paths: RunPaths, end_day: _dt.date, months: int = 6) -> None:
+    """Writes the monthly device extract for an end date, named by its window's first and last month."""
+    monthly = tag_privacy(devices.monthly_extract(devices.load_snapshots(spark, folder), end_day, months))
+    named = monthly.withColumn("window", F.lit(monthly_window_name(end_day, months)))
+    with_retries(lambda: write_partitions(named, paths.monthly, ["window"], ["device_id"], hash_clustered=True))
+
+
+def run_consolidation(spark: SparkSession, paths: RunPaths, run_day: _dt.date, k: int = 10) -> DataFrame:
+    """Reads the written extract dated D-1 and writes each device's k most recent addresses dated D."""
+    written = _read_dated(spark, paths.extract, EXTRACT_SCHEMA, run_day - _dt.timedelta(days=1))
+    recent = tag_privacy(telemetry.recent_ips_from_extract(written, k))
+    with_retries(lambda: write_dated(recent, paths.consolidated, run_day))
+    return _read_dated(spark, paths.consolidated, recent.schema, run_day)
+
+
 def scheduled_run(
     spark: SparkSession,
     folder: str,
@@ -95,30 +140,11 @@ def scheduled_run(
     run_day = _to_date(run_date if run_date is not None else telemetry.default_run_date(activity), spark)
     if run_day is None:
         raise ValueError("no run date given and the activity table is empty")
-    out_day = run_day - _dt.timedelta(days=1)
-    mode_name = resolve_run_mode(run_mode)
-    extract_root = dataset_root(output_root, ACTIVITY_OUTPUT, version, mode_name)
-    consolidated_root = dataset_root(output_root, CONSOLIDATED_OUTPUT, version, mode_name)
-    monthly_root = dataset_root(output_root, MONTHLY_OUTPUT, version, mode_name)
-
-    with exclusive_run(spark, f"{output_root.rstrip('/')}/{version}/{mode_name}/_run.lock"):
-        extract = tag_privacy(telemetry.extract_for_run(activity, run_day, mode))
-        with_retries(lambda: write_dated(extract, extract_root, out_day))
-
-        snapshots = devices.load_snapshots(spark, folder)
-        monthly = tag_privacy(devices.monthly_extract(snapshots, run_day, months))
-        window = monthly_window_name(run_day, months)
-        with_retries(
-            lambda: write_partitions(
-                monthly.withColumn("window", F.lit(window)), monthly_root, ["window"], ["device_id"], hash_clustered=True
-            )
-        )
-
-        written = _read_dated(spark, extract_root, extract.schema, out_day)
-        recent = tag_privacy(telemetry.recent_ips_from_extract(written, k))
-        with_retries(lambda: write_dated(recent, consolidated_root, run_day))
-
-    return _read_dated(spark, consolidated_root, recent.schema, run_day)
+    paths = RunPaths.resolve(output_root, version, run_mode)
+    with exclusive_run(spark, paths.lock):
+        run_activity_extract(spark, folder, paths, run_day, mode)
+        run_monthly_extract(spark, folder, paths, run_day, months)
+        return run_consolidation(spark, paths, run_day, k)
 
 
 def _read_dated(spark: SparkSession, root: str, schema: StructType, day: _dt.date) -> DataFrame:
