@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meridian.functions.dates import DateLike, day_after_latest, month_label, month_window
+from meridian.operators.sizing import broadcast_if_small
 from meridian.sources.dated import SNAPSHOT_SCHEMA, conform, in_date_range, sparse_snapshots
 from meridian.sources.tables import read_table
 
@@ -119,8 +120,8 @@ def monthly_extracts_for(snapshots: DataFrame, end_dates: DataFrame, months: int
         rows = snapshots.withColumn("__month", F.lit(None).cast("int")).where(F.lit(False))
     ends = end_dates.select(F.col("end_date").cast("date").alias("end_date")).distinct()
     ends = ends.withColumn("__month", _month_number(F.col("end_date")))
-    # one row per requested end date: bounded by the calendar, not by the data
-    paired = rows.join(F.broadcast(ends), "__month")
+    # one row per requested end date: bounded by the calendar, and checked
+    paired = rows.join(broadcast_if_small(ends), "__month")
     first, last = month_window(F.col("end_date"), max(months, 0))
     in_window = paired.where((F.col("snapshot_date") >= first) & (F.col("snapshot_date") <= last))
     return monthly_rows(in_window.drop("__month"), carry=("end_date",))

@@ -22,8 +22,9 @@ from meridian.operators import telemetry as ops
 from meridian.operators.privacy import PrivacyOptions, private_count
 from meridian.operators.privacy import bound_contributions as bound_rows
 from meridian.operators.scores import attach_scores, distinct_score_texts, score_values
-from meridian.operators.scores import score_verdict_consistency as verdict_consistency
 from meridian.operators.scores import score_join_diagnostics as join_diagnostics
+from meridian.operators.scores import score_verdict_consistency as verdict_consistency
+from meridian.operators.sizing import broadcast_if_small
 from meridian.sinks.writers import OUTPUT_RETENTION_DAYS, retention_report, write_partitions
 from meridian.sources.dated import in_date_range
 from meridian.sources.tables import read_table
@@ -250,8 +251,8 @@ def recent_ips_for_run_dates(activity: DataFrame, run_dates: DataFrame, mode: st
     )
     candidates = daily.withColumn("run_date", F.explode(F.sequence(F.date_add("event_date", 1), F.date_add("event_date", span))))
     dates = run_dates.select(F.col("run_date").cast("date").alias("run_date")).distinct()
-    # one row per requested run date: bounded by the calendar, not by the data
-    matched = candidates.join(F.broadcast(dates), "run_date")
+    # one row per requested run date: bounded by the calendar, and checked
+    matched = candidates.join(broadcast_if_small(dates), "run_date")
     usage = matched.groupBy("run_date", "device_id", "client_ip_address").agg(
         F.sum("cnt").alias("cnt"), F.max("client_time").alias("client_time")
     )

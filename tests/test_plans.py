@@ -53,3 +53,13 @@ def test_address_reading_after_aggregation(spark, sf001):
     plan = _plan(telemetry.anchor_device_counts(spark, sf001))
     scan_side = plan.split("HashAggregate(keys=[device_id")[-1]
     assert "split(" not in scan_side
+
+
+def test_broadcast_only_after_a_size_check(spark):
+    from meridian.operators.sizing import broadcast_if_small
+
+    small = spark.range(10)
+    large = spark.range(50)
+    assert "broadcast" in small.join(broadcast_if_small(small, 10), "id")._jdf.queryExecution().optimizedPlan().toString().lower()
+    plan = large.join(broadcast_if_small(large, 10), "id")._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "broadcast" not in plan
