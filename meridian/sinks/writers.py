@@ -62,10 +62,15 @@ def tag_privacy(
 def cluster_by_range(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Range-partitioned and sorted by the keys: each file holds a contiguous key range.
 
-    Without an explicit count, adaptive execution may merge small neighbouring
-    ranges, so a small output does not become thousands of tiny files.
+    The range also covers a hash of the whole row, so a key holding a large
+    share of the rows (one busy device) is cut across several neighbouring
+    files instead of being written by a single task; files stay sorted and
+    contiguous by the keys. Without an explicit count, adaptive execution may
+    merge small neighbouring ranges, so a small output does not become
+    thousands of tiny files.
     """
-    laid = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    spread = [*keys, F.xxhash64(*[F.col(c) for c in df.columns])]
+    laid = df.repartitionByRange(partitions, *spread) if partitions else df.repartitionByRange(*spread)
     return laid.sortWithinPartitions(*keys)
 
 

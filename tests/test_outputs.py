@@ -156,3 +156,17 @@ def test_bucketed_tables_join_without_a_shuffle(spark, sf001, scratch):
         assert joined.count() == recent.join(scores, "device_id", "left").count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_busy_device_is_written_by_several_tasks(spark, scratch):
+    # made-up rows: one device holds nearly all of them
+    rows = [("busy", f"10.0.{i % 250}.{i % 7}") for i in range(4000)] + [(f"d{i}", "10.9.9.9") for i in range(40)]
+    df = spark.createDataFrame(rows, "device_id string, client_ip_address string")
+    writers.cluster_by_range(df, ["device_id"], 8).write.parquet(f"{scratch}/busy")
+    files = [f for f in os.listdir(f"{scratch}/busy") if f.endswith(".parquet")]
+    holding_busy = 0
+    for name in files:
+        ids = pq.read_table(os.path.join(scratch, "busy", name), columns=["device_id"]).column(0).to_pylist()
+        assert ids == sorted(ids)
+        holding_busy += "busy" in ids
+    assert holding_busy >= 4
