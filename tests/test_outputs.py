@@ -170,3 +170,13 @@ def test_a_busy_device_is_written_by_several_tasks(spark, scratch):
         assert ids == sorted(ids)
         holding_busy += "busy" in ids
     assert holding_busy >= 4
+
+
+def test_monthly_backfill_outputs_per_end_date(spark, sf001, scratch):
+    from meridian.plans import devices
+
+    runs.monthly_backfill(spark, sf001, scratch, ["2026-04-15"])
+    both = _rows(runs.monthly_backfill(spark, sf001, scratch, ["2026-04-15", "2026-07-01", "2026-04-15"]))
+    for end in ("2026-04-15", "2026-07-01"):
+        got = sorted((r[1:] for r in both if r[0].isoformat() == end), key=str)
+        assert got == _rows(devices.extract_monthly_devices(spark, sf001, end))
