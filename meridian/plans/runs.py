@@ -31,9 +31,12 @@ from meridian.sinks.writers import (
     write_partitions,
 )
 from meridian.sources.dated import in_date_range
-from meridian.sources.tables import read_stored
 
 EXTRACT_SCHEMA = flat_schema("device_id string, client_ip_address string, client_time timestamp_ntz")
+RUN_OUTPUT_SCHEMA = flat_schema(
+    "run_date date, device_id string, client_ip_address string, ip_anchor bigint, ip4 smallint, "
+    "cnt bigint, client_time timestamp_ntz, rn bigint"
+)
 ACTIVITY_OUTPUT = "AppInteractivity"
 CONSOLIDATED_OUTPUT = "verboseAnchor"
 MONTHLY_OUTPUT = "MonthlyDevices"
@@ -213,9 +216,10 @@ def backfill(
         rows = tag_privacy(telemetry.recent_ips_for_run_dates(days, dates, mode, k))
         with_retries(lambda rows=rows: write_partitions(rows, output_root, ["run_date"], ["device_id"]))
     if not wanted:
-        return telemetry.recent_ips_for_run_dates(activity, telemetry.run_dates_frame(spark, []), mode, k)
-    result = read_stored(spark, output_root).where(F.col("run_date").isin(wanted))
-    return result.select("run_date", *[c for c in result.columns if c != "run_date"])
+        return spark.createDataFrame([], RUN_OUTPUT_SCHEMA)
+    # a partition column is read last, so the columns are put back in order
+    result = spark.read.schema(RUN_OUTPUT_SCHEMA).parquet(output_root)
+    return result.where(F.col("run_date").isin(wanted)).select(*RUN_OUTPUT_SCHEMA.fieldNames())
 
 
 def backfill_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,11 +234,18 @@ def monthly_backfill(
     end_dates: Sequence[DateLike] | None = None,
     months: int = 6,
 ) -> DataFrame:
-    """The monthly extract for many end dates in one job, one output per end date."""
+    """The monthly extract for many end dates in one job, one output per end date.
+
+    Rerunning an end date replaces only its output; outputs of other end
+    dates already under ``output_root`` stay as they are and are not returned.
+    """
     rows = tag_privacy(devices.monthly_devices_backfill_frame(spark, folder, end_dates, months))
     with_retries(lambda: write_partitions(rows, output_root, ["end_date"], ["device_id"], hash_clustered=True))
-    result = read_stored(spark, output_root)
-    return result.select("end_date", *[c for c in result.columns if c != "end_date"])
+    schema = StructType([StructField("end_date", DateType()), *[f for f in rows.schema.fields if f.name != "end_date"]])
+    result = spark.read.schema(schema).parquet(output_root)
+    if end_dates is not None:
+        result = result.where(F.col("end_date").isin(sorted({_to_date(d, spark) for d in end_dates})))
+    return result.select(*schema.fieldNames())
 
 
 def monthly_devices_backfill(spark: SparkSession, folder: str) -> DataFrame:

@@ -180,3 +180,15 @@ def test_monthly_backfill_outputs_per_end_date(spark, sf001, scratch):
     for end in ("2026-04-15", "2026-07-01"):
         got = sorted((r[1:] for r in both if r[0].isoformat() == end), key=str)
         assert got == _rows(devices.extract_monthly_devices(spark, sf001, end))
+
+
+def test_monthly_backfill_returns_only_requested_dates(spark, sf001, scratch):
+    runs.monthly_backfill(spark, sf001, scratch, ["2026-04-15"])
+    later = runs.monthly_backfill(spark, sf001, scratch, ["2026-07-01"])
+    assert {r[0].isoformat() for r in later.select("end_date").distinct().collect()} == {"2026-07-01"}
+    assert spark.read.parquet(scratch).select("end_date").distinct().count() == 2
+
+
+def test_backfill_of_days_without_activity(spark, sf001, scratch):
+    rows = runs.backfill(spark, sf001, scratch, ["2031-01-01", "2031-01-02"])
+    assert rows.count() == 0 and rows.columns[0] == "run_date"
