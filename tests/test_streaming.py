@@ -92,3 +92,19 @@ def test_compacted_usage_reads_the_same(spark, scratch):
     streaming.run_to_completion(streaming.start_ip_usage(streaming.activity_stream(spark, landing, 1), partials, cp))
     want = _sorted(device_ip_usage(extract_activity(spark.createDataFrame(rows + more, SCHEMA), None, None)))
     assert _sorted(streaming.read_ip_usage(spark, partials, snaps)) == want
+
+
+def test_streamed_extract_files_are_sorted_by_device(spark, scratch):
+    import pyarrow.parquet as pq
+
+    landing, out, cp = (os.path.join(scratch, p) for p in ("landing", "out", "cp"))
+    _land(spark, landing, _rows(9, 6, copies=2))
+    streaming.run_to_completion(streaming.start_activity_extract(streaming.activity_stream(spark, landing), out, cp))
+    checked = 0
+    for folder, _, names in os.walk(out):
+        for name in names:
+            if name.endswith(".parquet"):
+                ids = pq.read_table(os.path.join(folder, name), columns=["device_id"]).column(0).to_pylist()
+                assert ids == sorted(ids, key=lambda v: (v is None, v))
+                checked += 1
+    assert checked > 0
