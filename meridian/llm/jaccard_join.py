@@ -31,13 +31,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meridian.llm.components import connected_components
+from meridian.llm.counters import count_table
 from meridian.llm.text import NOT_SPACE, read_words, slices, window_hashes
 from meridian.session import work_folder
 
 # Elements are counted in a table of fixed size, which only decides the order of
 # rarity: sharing a counter makes a list longer but never loses a link.
 COUNT_BITS = 22
-COUNT_BLOCK = 1 << 16
 SMALL_MOST = 24  # larger sets have too many subsets to be considered
 PARITY_WORDS = 8
 
@@ -68,30 +68,11 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 def _rarity(texts: DataFrame, width: int) -> np.ndarray:
     """For each counter, the logarithm of how many set elements fall on it: 4 MB at any corpus size."""
 
-    def count(batches):
-        table = np.zeros(1 << COUNT_BITS, np.uint32)
-        for batch in batches:
-            for elements in shingle_sets(batch.column("text"), width):
-                table[(elements >> np.uint64(64 - COUNT_BITS)).astype(np.int64)] += np.uint32(1)
-        for block, part in enumerate(table.reshape(-1, COUNT_BLOCK)):
-            planes = np.ascontiguousarray(part.view(np.uint8).reshape(-1, 4).T)  # the high bytes are zeros and compress away
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": pa.array([planes.tobytes()], pa.binary())})
+    def add(table: np.ndarray, batch: pa.RecordBatch) -> None:
+        for elements in shingle_sets(batch.column("text"), width):
+            np.add.at(table, (elements >> np.uint64(64 - COUNT_BITS)).astype(np.int64), np.uint32(1))
 
-    def total(batches):
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, planes in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
-                part = np.ascontiguousarray(np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-                sums[block] = sums.get(block, np.zeros(COUNT_BLOCK, np.uint64)) + part
-        for block, counts in sums.items():
-            levels = np.minimum(np.log2(counts + 1.0) * 2, 63).astype(np.uint8)
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "levels": pa.array([levels.tobytes()], pa.binary())})
-
-    counts = texts.select("text").mapInArrow(count, "block int, counts binary").repartition("block")
-    levels = np.zeros(1 << COUNT_BITS, np.uint8)
-    for row in counts.mapInArrow(total, "block int, levels binary").collect():  # always 64 rows of 64 KB
-        levels[row.block * COUNT_BLOCK : (row.block + 1) * COUNT_BLOCK] = np.frombuffer(row.levels, np.uint8)
-    return levels
+    return count_table(texts.select("text"), 1 << COUNT_BITS, add, lambda counts: np.minimum(np.log2(counts + 1.0) * 2, 63).astype(np.uint8))
 
 
 SET_COLUMNS = (

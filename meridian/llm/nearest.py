@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meridian.session import work_folder
+from meridian.llm.text import mix
 
-BLOCK = 20_000
+BLOCK = 1 << 15
 
 
 class Hashing:
@@ -63,71 +63,101 @@ class Hashing:
         return self.codes(cells[:, None, :] + steps[best])
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding", tables: int = 4, cuts: int = 4, width: float = 2.0, probes: int = 40, seed: int = 3) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding", tables: int = 8, cuts: int = 6, width: float = 1.5, probes: int = 150, seed: int = 3) -> DataFrame:
     """Each query's ``k`` nearest other vectors: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Ties go to the smaller id. Null and zero vectors, vectors with null or
-    non-finite components and vectors of another length than the first one's
-    take no part, nor do rows without an id. An id given twice is one vector.
+    non-finite components and vectors shorter than the longest ones take no
+    part, nor do rows without an id. An id given twice is one vector. More
+    tables or probes raise recall and cost.
     """
-    spark, folder = vectors.sparkSession, work_folder(vectors.sparkSession, "nearest")
 
     def usable(table: DataFrame) -> DataFrame:
-        table = table.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("v"))
+        table = table.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("v"))
         finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return table.where(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0)).dropDuplicates(["id"])
 
     vectors, queries = usable(vectors), usable(queries)
-    shape = vectors.agg(F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))), F.max(F.size("v"))).first()
-    dimensions = shape[1] or 1
-    hashing = Hashing(dimensions, (shape[0] or 1.0) * (1 + 1e-9), tables, cuts, width, seed)
+    longest = F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x)))
+    scale, dimensions, count = vectors.agg(longest, F.max(F.size("v")), F.count("*")).first()
+    dimensions, blocks = dimensions or 1, -(-count // BLOCK) or 1
+    hashing = Hashing(dimensions, (scale or 1.0) * (1 + 1e-9), tables, cuts, width, seed)
 
     def place(query: bool):
         def run(batches):
             for batch in batches:
-                values = batch.column("v").flatten().to_numpy().reshape(-1, dimensions)
+                values = batch.column("v").flatten().to_numpy().astype(float).reshape(-1, dimensions)
                 places = hashing.places(values, query)
                 for table in range(tables):
                     codes = hashing.probes(places[table], probes) if query else hashing.codes(np.floor(places[table]))[:, None]
-                    rows = np.repeat(np.arange(len(values)), codes.shape[1])
-                    out = {"table": pa.array(np.full(len(rows), table), pa.int32()), "bucket": pa.array(codes.ravel())}
-                    yield pa.RecordBatch.from_pydict({"id": batch.column("id").take(pa.array(rows)), **out, "v": batch.column("v").take(pa.array(rows))})
+                    owner, codes = np.repeat(np.arange(len(values)), codes.shape[1]), codes.ravel()
+                    block = (mix(codes.view(np.uint64)) % np.uint64(blocks)).astype(np.int64)
+                    order = np.lexsort((block, owner))
+                    owner, codes, block = owner[order], codes[order], block[order]
+                    # One row for all buckets of a block that a vector is in, or a query visits.
+                    heads = np.flatnonzero(np.r_[True, np.diff(owner * blocks + block) != 0]) if len(owner) else owner
+                    rows = pa.array(owner[heads])
+                    yield pa.RecordBatch.from_pydict(
+                        {
+                            "id": batch.column("id").take(rows),
+                            "table": pa.array(np.full(len(rows), table), pa.int32()),
+                            "block": pa.array(block[heads]),
+                            "buckets": pa.ListArray.from_arrays(pa.array(np.append(heads, len(codes)), pa.int32()), pa.array(codes)),
+                            "v": batch.column("v").take(rows),
+                        }
+                    )
 
         return run
 
-    columns = "id long, table int, bucket long, v array<double>"
     vectors, queries = (t.where(F.size("v") == dimensions) for t in (vectors, queries))
-    vectors.mapInArrow(place(False), columns).write.parquet(f"{folder}/index")
-    index = spark.read.parquet(f"{folder}/index")
-    # A bucket is cut into parts of about BLOCK vectors; queries go to all parts.
-    parts = index.groupBy("table", "bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    key = ["table", "bucket"]
-    stored = index.join(parts, key).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    asked = queries.mapInArrow(place(True), columns).join(parts, key).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-
-    def rerank(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        if asked.empty or stored.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        stored = stored.sort_values("id")
-        ids, values = stored["id"].to_numpy(), np.stack(stored["v"].to_numpy())
-        out = []
-        for start in range(0, len(asked), 256):
-            some = asked.iloc[start : start + 256]
-            scores = np.stack(some["v"].to_numpy()) @ values.T
-            scores[some["id"].to_numpy()[:, None] == ids] = -np.inf
-            for query, own in zip(some["id"], scores, strict=True):
-                floor = np.partition(own, -k)[-k] if len(own) > k else -np.inf
-                close = np.flatnonzero((own >= floor - 1e-12) & (own > -np.inf))
-                close = close[np.argsort(-own[close], kind="stable")[: k + 5]]
-                out.append(pd.DataFrame({"query_id": query, "vec_id": ids[close], "score": own[close]}))
-        return pd.concat(out)
-
+    stored, asked = (t.mapInArrow(place(q), f"id long, table int, block long, buckets array<long>, v {dict(t.dtypes)['v']}") for t, q in ((vectors, False), (queries, True)))
+    # A block that holds a very common bucket is cut into parts; queries go to all parts.
+    key = ["table", "block"]
+    parts = stored.groupBy(*key).agg(F.ceil(F.count("*") / (2 * BLOCK)).cast("int").alias("parts"))
+    stored = stored.join(parts, key).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    pieces = parts.select(*key, F.col("parts").alias("pieces"))
+    asked = asked.join(pieces, key).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
     key = [*key, "part"]
-    found = asked.groupBy(*key).cogroup(stored.groupBy(*key)).applyInPandas(rerank, "query_id long, vec_id long, score double")
+    found = asked.groupBy(*key).cogroup(stored.groupBy(*key)).applyInPandas(lambda q, s: _rerank(q, s, k), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-    )
+    return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _rerank(asked: pd.DataFrame, stored: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The best ``k`` of a block for each query, among the buckets that it visits."""
+    if asked.empty or stored.empty:
+        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    bucket = np.concatenate(stored["buckets"].to_numpy())
+    order = np.argsort(bucket, kind="stable")
+    known, heads = np.unique(bucket[order], return_index=True)
+    ends = np.append(heads[1:], len(order))
+    ids = stored["id"].to_numpy()[order]
+    values = np.stack(stored["v"].to_numpy()).astype(float)[order]
+    out = []
+    for start in range(0, len(asked), 256):
+        some = asked.iloc[start : start + 256]
+        wanted = np.stack(some["v"].to_numpy()).astype(float)
+        visits = np.concatenate(some["buckets"].to_numpy())
+        visitor = np.repeat(np.arange(len(some)), some["buckets"].map(len))
+        at = np.minimum(np.searchsorted(known, visits), len(known) - 1)
+        real = known[at] == visits
+        at, visitor = at[real], visitor[real]
+        by_bucket = np.argsort(at, kind="stable")
+        scores = np.full((len(some), len(ids)), -np.inf)
+        for rows in np.split(by_bucket, np.flatnonzero(np.diff(at[by_bucket])) + 1):
+            if len(rows):
+                span = slice(heads[at[rows[0]]], ends[at[rows[0]]])
+                scores[visitor[rows], span] = wanted[visitor[rows]] @ values[span].T
+        least = np.partition(scores, -min(k + 1, len(ids)), axis=1)[:, -min(k + 1, len(ids))]  # one more: the query itself
+        row, column = np.nonzero((scores >= least[:, None] - 1e-9) & (scores > -np.inf))
+        query = some["id"].to_numpy()[row]
+        row, column, query = (x[query != ids[column]] for x in (row, column, query))
+        exact = np.einsum("ij,ij->i", wanted[row], values[column])  # equal vectors get equal scores
+        order = np.lexsort((ids[column], -exact, row))
+        row, column, query, exact = row[order], column[order], query[order], exact[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        out.append(pd.DataFrame({"query_id": query, "vec_id": ids[column], "score": exact})[place < k])
+    return pd.concat(out)
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
