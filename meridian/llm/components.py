@@ -22,7 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     folder = work_folder(spark, "components")
     ends = links.where("a != b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u"))
-    # A first pass at the source: most links already lead to the smallest node of their group.
+    ends.write.parquet(f"{folder}/links")  # links may be costly to find, and each pass reads them several times
+    ends = spark.read.parquet(f"{folder}/links")
     previous = None
     for step in range(200):
         path = f"{folder}/{step}"

@@ -1,6 +1,6 @@
 """Finds benchmark passages in a corpus with a distributed positional inverted index.
 
-``build_index`` stores, for every slice of about 2 MB of text, the postings of
+``build_index`` stores, for every slice of about 1 MB of text, the postings of
 all its words: each distinct word with its positions in order. Slices are
 independent, so the index is written and searched without any shuffle.
 
@@ -26,6 +26,7 @@ INDEX_COLUMNS = "ids array<long>, bounds array<int>, terms binary, heads binary,
 MATCH_COLUMNS = "doc_id long, item_id string, first int, last int, distance int"
 # Benchmark items are looked up in blocks of so many words, which bounds what each task holds of them.
 BLOCK_WORDS = 500_000
+SLICE = 1_000_000
 
 
 def build_index(documents: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -34,7 +35,7 @@ def build_index(documents: DataFrame, path: str, id_column: str = "doc_id", text
     def index(batches):
         for batch in batches:
             texts, ids = batch.column("text"), batch.column("id")
-            for start, stop in slices(texts):
+            for start, stop in slices(texts, SLICE):
                 words = read_words(texts[start:stop], ALPHANUMERIC, lower=True)
                 order = np.argsort(words.hashes, kind="stable")
                 terms, heads = np.unique(words.hashes[order], return_index=True)

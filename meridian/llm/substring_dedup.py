@@ -28,6 +28,7 @@ from meridian.llm.counters import count_table
 from meridian.llm.text import NOT_SPACE, mix, read_words, slices, window_hashes
 
 GROUP = 3_000_000  # suffixes per group
+SLICE = 1_000_000  # bytes of text in which repeats are settled at once
 PREFIX_WORDS = 4
 PREFIX_BITS = 16
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -67,7 +68,7 @@ def _suffixes(width: int, groups: int, counts: np.ndarray):
     def run(batches):
         for batch in batches:
             texts, ids = batch.column("text"), batch.column("id").to_numpy()
-            for start, stop in slices(texts):
+            for start, stop in slices(texts, SLICE):
                 words = read_words(texts[start:stop], NOT_SPACE, lower=False)
                 whole = np.flatnonzero(words.rows[: len(words.rows) - width + 1] == words.rows[width - 1 :]) if len(words.rows) >= width else np.zeros(0, np.int64)
                 if not len(whole):

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 # Odd multipliers for polynomial hashes modulo 2**64; any odd number works.
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xC2B2AE3D27D4EB4F
@@ -67,7 +67,7 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(base: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(base, max(SLICE_BYTES * 2, 1 << (length + 1).bit_length()))
+    return _powers(base, max(SLICE_BYTES, 1 << int(length).bit_length()))
 
 
 @lru_cache(maxsize=2)
