@@ -69,6 +69,7 @@ def document_lengths(spark: SparkSession, folder: str, separator: int, width: in
     by_file = Window.partitionBy("path").orderBy("start")
     before = F.coalesce(F.sum(F.size("documents")).over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     after = F.coalesce(F.min("first").over(by_file.rowsBetween(1, Window.unboundedFollowing)), F.floor(F.col("length") / width))
-    stitched = found.select("path", before.alias("before"), after.alias("next"), F.posexplode("documents").alias("i", "d"))
+    scanned = found.select("path", "documents", before.alias("before"), after.alias("next"))  # a row per block
+    stitched = scanned.select("path", "before", "next", F.posexplode("documents").alias("i", "d"))
     tokens = F.when(F.col("d.known") >= 0, F.col("d.known")).otherwise(F.col("next") + F.col("d.known") + 1)
     return stitched.select(F.element_at(F.split("path", "/"), -1).alias("file"), (F.col("before") + F.col("i")).alias("position"), tokens.alias("n_tokens"), F.col("d.head").alias("head"))
