@@ -103,4 +103,4 @@ def with_address_fields(
 
 def is_blank(address: Column | str) -> Column:
     """True when the text is empty or holds only ASCII white space."""
-    return _col(address).rlike(rf"^{ASCII_SPACE}*$")
+    return _col(address).rlike(rf"^{ASCII_SPACE}*\z")

@@ -20,7 +20,7 @@ from meridian.functions.address import ASCII_SPACE
 NUMBER_TEXT = (
     rf"^{ASCII_SPACE}*"
     r"([+-]?(?:[0-9][0-9,]*(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
-    rf"{ASCII_SPACE}*$"
+    rf"{ASCII_SPACE}*\z"
 )
 
 # Symbols read as special values, matched exactly.

@@ -104,7 +104,7 @@ def private_count(
 ) -> DataFrame:
     """Noisy COUNT(subject) per cell of ``dims``, with the options' protections."""
     k = options.max_rows_per_subject
-    rows = bound_contributions(df, subject, k, secret) if options.bound_contributions else df
+    rows = bound_contributions(df.select(*dict.fromkeys([*dims, subject])), subject, k, secret) if options.bound_contributions else df
     counts = rows.groupBy(*dims).agg(F.count(subject).alias("__cnt"))
     noisy = noisy_counts(counts, dims, "__cnt", secret, options.scale, name)
     if options.censor_dimensions:

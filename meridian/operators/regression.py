@@ -83,16 +83,16 @@ def split_train_test(df: DataFrame, ratio: float, seed: int, key: str = "row_id"
     ties, and the first floor(ratio * n) form the training part. No step
     sorts all rows: a histogram of the top 16 hash bits finds the bucket
     where the cut falls, a histogram of the next 16 bits inside that bucket
-    narrows it to about n / 2^32 rows, and only those few rows are ranked.
-    Only the row count and two bucket boundaries reach the driver.
+    narrows it to about n / 2^32 rows, where the last training row is found.
+    ``is_train`` is then a comparison with that row, so fitting and scoring read
+    the table without a join. Rows that share a key fall on the same side.
     """
     if not 0.0 <= ratio <= 1.0:
         raise ValueError("ratio must lie in [0, 1]")
     h = hash_order_key(str(seed), "split", encode_key([key]))
-    keyed = df.withColumn("__h", h).withColumns(
+    keyed = df.select(key).withColumn("__h", h).withColumns(
         {"__b1": F.shiftright("__h", 36), "__b2": F.shiftright("__h", 20).bitwiseAND(0xFFFF)}
     )
-    columns = [*df.columns, "is_train"]
     m = math.floor(ratio * keyed.count())
     if m == 0:
         return df.withColumn("is_train", F.lit(False))
@@ -100,14 +100,11 @@ def split_train_test(df: DataFrame, ratio: float, seed: int, key: str = "row_id"
     b1, before1 = _boundary(hist1, m)
     hist2 = keyed.where(F.col("__b1") == b1).groupBy(F.col("__b2").alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
     b2, before2 = _boundary(hist2, m - before1)
-    cell = (F.col("__b1") == b1) & (F.col("__b2") == b2)
-    outside = keyed.where(~cell).withColumn(
-        "is_train", (F.col("__b1") < b1) | ((F.col("__b1") == b1) & (F.col("__b2") < b2))
-    )
-    ranked = keyed.where(cell).withColumn(
-        "__rn", F.row_number().over(Window.partitionBy("__b1", "__b2").orderBy("__h", key))
-    ).withColumn("is_train", F.col("__rn") <= m - before1 - before2)
-    return outside.select(*columns).unionByName(ranked.select(*columns))
+    cell = keyed.where((F.col("__b1") == b1) & (F.col("__b2") == b2))
+    # The last training row, from about n / 2^32 candidates; every row is then compared with it.
+    last = cell.orderBy("__h", key).select("__h", key).offset(m - before1 - before2 - 1).first()
+    below = F.lit(False) if last[1] is None else F.col(key) <= F.lit(last[1])
+    return df.withColumn("is_train", (h < last[0]) | ((h == last[0]) & (F.col(key).isNull() | below)))
 
 
 def linear_pipeline(features: Sequence[str], label: str = "target") -> Pipeline:

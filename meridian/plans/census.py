@@ -21,7 +21,7 @@ from meridian.sources.tables import read_table
 DIMS = list(ops.DIMENSIONS)
 ETHNICITY = ["sex", "latino", "black", "asian"]
 
-# The options as the original notebook runs them: every protection off.
+# Every protection off.
 OPTIONS_OFF = PrivacyOptions(bound_contributions=False, censor_dimensions=False, clamp_counts=False)
 
 

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meridian.functions.dates import DateLike, day_after_latest, month_label, month_window
-from meridian.operators.sizing import broadcast_if_small
-from meridian.sources.dated import SNAPSHOT_SCHEMA, conform, in_date_range, sparse_snapshots
-from meridian.sources.tables import read_table
+from meridian.functions.dates import DateLike, as_date, day_after_latest, month_label, month_window
+from meridian.schemas import flat_schema
+from meridian.sources.dated import SNAPSHOT_SCHEMA, conform, in_date_range, read_mixed_files, sparse_snapshots
+from meridian.sources.tables import table_path
 
 SNAPSHOTS = "monthly_devices"
+STORED_SCHEMA = StructType([*flat_schema("snapshot_date date").fields, *SNAPSHOT_SCHEMA.fields, *flat_schema("is_cloud_managed boolean").fields])
 FLAGS = (
     "is_mad",
     "has_valid_subscription",
@@ -32,7 +33,8 @@ MONTHLY_COLUMNS = ("date", "device_id", "tp_id", *FLAGS)
 
 
 def load_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, SNAPSHOTS)
+    """The snapshot files as one table, whatever columns and types each of them stores."""
+    return read_mixed_files(spark, table_path(folder, SNAPSHOTS), STORED_SCHEMA)
 
 
 def snapshot_range_rows(spark: SparkSession, folder: str, first: DateLike | None = None, last: DateLike | None = None) -> DataFrame:
@@ -43,17 +45,11 @@ def snapshot_range_rows(spark: SparkSession, folder: str, first: DateLike | None
 def latest_device_snapshot(spark: SparkSession, folder: str, as_of: DateLike | None = None) -> DataFrame:
     """Each device's rows from its latest snapshot on or before ``as_of`` (default: every snapshot).
 
-    The latest date per device is an aggregation (partial on the map side),
-    joined back on (device, date); adaptive execution splits a skewed join key.
+    One pass ranks each device's dates; Spark drops all but the latest before the shuffle.
     """
     rows = sparse_snapshots(load_snapshots(spark, folder), None, as_of)
-    latest = rows.groupBy("device_id").agg(F.max("snapshot_date").alias("latest_date"))
-    joined = rows.join(
-        latest,
-        (rows["device_id"] == latest["device_id"]) & (rows["snapshot_date"] == latest["latest_date"]),
-        "left_semi",
-    )
-    return joined
+    latest_first = Window.partitionBy("device_id").orderBy(F.desc("snapshot_date"))
+    return rows.withColumn("__rank", F.rank().over(latest_first)).where(F.col("__rank") == 1).drop("__rank")
 
 
 def monthly_rows(snapshots: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -110,7 +106,7 @@ def monthly_extracts_for(snapshots: DataFrame, end_dates: DataFrame, months: int
     A snapshot dated s can only fall in the window of an end date whose month
     is 1 to N months after s's month, so each row is paired with those N
     month numbers and equi-joined to the end dates (one row per requested
-    date, broadcast); the exact window test then runs on the pairs.
+    date); the exact window test then runs on the pairs.
     """
     rows = snapshots.withColumn(
         "__month",
@@ -120,8 +116,7 @@ def monthly_extracts_for(snapshots: DataFrame, end_dates: DataFrame, months: int
         rows = snapshots.withColumn("__month", F.lit(None).cast("int")).where(F.lit(False))
     ends = end_dates.select(F.col("end_date").cast("date").alias("end_date")).distinct()
     ends = ends.withColumn("__month", _month_number(F.col("end_date")))
-    # one row per requested end date: bounded by the calendar, and checked
-    paired = rows.join(broadcast_if_small(ends), "__month")
+    paired = rows.join(ends, "__month")
     first, last = month_window(F.col("end_date"), max(months, 0))
     in_window = paired.where((F.col("snapshot_date") >= first) & (F.col("snapshot_date") <= last))
     return monthly_rows(in_window.drop("__month"), carry=("end_date",))
@@ -136,6 +131,9 @@ def monthly_devices_backfill_frame(
 ) -> DataFrame:
     """Rows of the monthly extract for many end dates (default: the month after every snapshot month)."""
     snapshots = load_snapshots(spark, folder)
+    if end_dates:  # the scan reads only the months between the first and the last window
+        windows = [month_window(as_date(min(map(str, end_dates))), months)[0], month_window(as_date(max(map(str, end_dates))), months)[1]]
+        snapshots = in_date_range(snapshots, "snapshot_date", *windows)
     ends = end_dates_frame(spark, end_dates) if end_dates is not None else every_month_end_date(snapshots)
     return monthly_extracts_for(snapshots, ends, months)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.operators import regression as ops
-from meridian.session import checkpoint_dir, work_folder
+from meridian.session import work_folder
 from meridian.sinks.writers import INTERMEDIATE_RETENTION_DAYS, write_table
 from meridian.sources.tables import read_csv, read_stored, read_table
 
@@ -78,16 +78,8 @@ def training_split(spark: SparkSession, folder: str, ratio: float = DEFAULT_RATI
 
 
 def split_rows(df: DataFrame, ratio: float, seed: int) -> DataFrame:
-    """The valid rows with their ``is_train`` flag.
-
-    The flags are checkpointed to the shared checkpoint folder: fitting and
-    scoring read the split several times, and each read would otherwise run
-    the split's histogram queries again.
-    """
-    valid = valid_training_rows(df)
-    checkpoint_dir(df.sparkSession)
-    flags = ops.split_train_test(valid.select(KEY), ratio, seed, KEY).checkpoint(eager=True)
-    return valid.join(flags, KEY)
+    """The valid rows with their ``is_train`` flag."""
+    return ops.split_train_test(valid_training_rows(df), ratio, seed, KEY)
 
 
 def fit_linear_model(spark: SparkSession, folder: str) -> DataFrame:

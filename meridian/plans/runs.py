@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime as _dt
+import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -27,7 +28,10 @@ from meridian.sinks.writers import (
     resolve_run_mode,
     tag_privacy,
     with_retries,
+    WRITTEN_ON,
+    read_live_outputs,
     write_dated,
+    write_output,
     write_partitions,
 )
 from meridian.sources.dated import in_date_range
@@ -37,9 +41,11 @@ RUN_OUTPUT_SCHEMA = flat_schema(
     "run_date date, device_id string, client_ip_address string, ip_anchor bigint, ip4 smallint, "
     "cnt bigint, client_time timestamp_ntz, rn bigint"
 )
-ACTIVITY_OUTPUT = "AppInteractivity"
-CONSOLIDATED_OUTPUT = "verboseAnchor"
-MONTHLY_OUTPUT = "MonthlyDevices"
+ACTIVITY_OUTPUT = "activity_extract"
+CONSOLIDATED_OUTPUT = "recent_device_ips"
+MONTHLY_OUTPUT = "monthly_devices"
+# A run may take this long before its lock counts as abandoned.
+LOCK_MINUTES = 24_000
 
 
 class RunInProgress(RuntimeError):
@@ -47,22 +53,36 @@ class RunInProgress(RuntimeError):
 
 
 @contextlib.contextmanager
-def exclusive_run(spark: SparkSession, lock_path: str) -> Iterator[None]:
+def exclusive_run(spark: SparkSession, lock_path: str, abandoned_minutes: float = LOCK_MINUTES) -> Iterator[None]:
     """Holds a lock file for the duration of a run; a second run fails fast.
 
     The file is created with the Hadoop file system's atomic create-if-absent,
     which works on the shared storage the cluster uses, and removed on exit.
+    Its time tells when the run began. A lock older than ``abandoned_minutes``
+    belongs to a run that died: one later run claims it by creating a second
+    file named after that time, renews the lock, and hands it on when it ends.
     """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(lock_path)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.mkdirs(path.getParent())
-    if not fs.createNewFile(path):
+    if fs.createNewFile(path):
+        try:
+            yield
+        finally:
+            fs.delete(path, False)
+        return
+    began = fs.getFileStatus(path).getModificationTime()
+    claim = jvm.org.apache.hadoop.fs.Path(f"{lock_path}.{began}")
+    now = int(time.time() * 1000)
+    if now - began < abandoned_minutes * 60_000 or not fs.createNewFile(claim):
         raise RunInProgress(f"a run holds {lock_path}")
+    fs.setTimes(path, now, -1)
     try:
         yield
     finally:
-        fs.delete(path, False)
+        fs.setTimes(path, began, -1)  # free again
+        fs.delete(claim, False)
 
 
 def _to_date(value: DateLike, spark: SparkSession) -> _dt.date:
@@ -106,8 +126,8 @@ def run_activity_extract(spark: SparkSession, folder: str, paths: RunPaths, run_
 def run_monthly_extract(spark: SparkSession, folder: str, paths: RunPaths, end_day: _dt.date, months: int = 6) -> None:
     """Writes the monthly device extract for an end date, named by its window's first and last month."""
     monthly = tag_privacy(devices.monthly_extract(devices.load_snapshots(spark, folder), end_day, months))
-    named = monthly.withColumn("window", F.lit(monthly_window_name(end_day, months)))
-    with_retries(lambda: write_partitions(named, paths.monthly, ["window"], ["device_id"], hash_clustered=True))
+    window = monthly_window_name(end_day, months)
+    with_retries(lambda: write_output(monthly, paths.monthly, "window", window, hash_clustered=True))
 
 
 def run_consolidation(spark: SparkSession, paths: RunPaths, run_day: _dt.date, k: int = 10) -> DataFrame:
@@ -153,7 +173,7 @@ def scheduled_run(
 def _read_dated(spark: SparkSession, root: str, schema: StructType, day: _dt.date) -> DataFrame:
     """One dated output; an empty range reads as an empty table of the given schema."""
     full = StructType([*schema.fields, StructField("date", DateType())])
-    return spark.read.schema(full).parquet(root).where(F.col("date") == F.lit(day)).drop("date")
+    return spark.read.schema(full).parquet(root).where(F.col("date") == F.lit(day)).select(*schema.fieldNames())
 
 
 def monthly_window_name(end_date: _dt.date, months: int) -> str:
@@ -165,6 +185,56 @@ def monthly_window_name(end_date: _dt.date, months: int) -> str:
     return f"{shift(end_date, -months)}_{shift(end_date, -1)}"
 
 
+def written_daily_extract(spark: SparkSession, folder: str, mode: str = "daily") -> DataFrame:
+    """Writes the activity extract of the run after the latest filed day and returns the written rows."""
+    paths = RunPaths.resolve(work_folder(spark, "extract"))
+    day = _to_date(telemetry.default_run_date(telemetry.load_activity(spark, folder)), spark)
+    if day is None:
+        return spark.createDataFrame([], EXTRACT_SCHEMA)
+    run_activity_extract(spark, folder, paths, day, mode)
+    return _read_dated(spark, paths.extract, EXTRACT_SCHEMA, day - _dt.timedelta(days=1))
+
+
+def written_backfill_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the extract of the last 31 filed days and returns the written rows."""
+    return written_daily_extract(spark, folder, "backfill")
+
+
+def written_recent_device_ips(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidates the last 31 filed days through a written extract; returns the written output."""
+    return scheduled_run(spark, folder, work_folder(spark, "recent"), mode="backfill")
+
+
+def written_monthly_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the monthly extract of the six months before the latest snapshot's next day and returns it."""
+    paths = RunPaths.resolve(work_folder(spark, "monthly-extract"))
+    snapshots = devices.load_snapshots(spark, folder)
+    day = _to_date(devices.default_end_date(snapshots), spark)
+    schema = devices.monthly_rows(snapshots).schema
+    if day is None:
+        return spark.createDataFrame([], schema)
+    run_monthly_extract(spark, folder, paths, day)
+    return spark.read.schema(schema).parquet(paths.monthly).select(*schema.fieldNames())
+
+
+def live_activity_outputs(spark: SparkSession, folder: str, as_of: DateLike | None = None, retention_days: int = 7) -> DataFrame:
+    """Stores every filed day's extract as written on its run date and returns the outputs still live.
+
+    ``as_of`` defaults to the day after the latest filed day.
+    """
+    root = work_folder(spark, "live")
+    activity = telemetry.load_activity(spark, folder)
+    as_of = as_of if as_of is not None else telemetry.default_run_date(activity)
+    outputs = activity.select(
+        F.col("event_date").alias("out_date"), F.date_add("event_date", 1).alias(WRITTEN_ON), *[F.col(c).alias(a) for c, a in (("device_id", "device_id"), ("client_ip_address", "client_ip_address"), ("event_time", "client_time"))]
+    )
+    columns = outputs.columns
+    if activity.isEmpty():
+        return outputs
+    write_partitions(tag_privacy(outputs), root, ["out_date", WRITTEN_ON], ["device_id"])
+    return read_live_outputs(spark, root, as_of, retention_days).select(*columns)
+
+
 def scheduled_device_ip_run(spark: SparkSession, folder: str) -> DataFrame:
     """One scheduled daily run for the day after the latest filed day, into a new work folder."""
     return scheduled_run(spark, folder, work_folder(spark, "scheduled"))
@@ -190,11 +260,13 @@ def backfill(
     mode: str = "daily",
     k: int = 10,
     chunk: int = 31,
+    resume: bool = True,
 ) -> DataFrame:
     """The consolidation for many run dates, one dated output each, resumable.
 
-    Run dates already committed under ``output_root`` are skipped, so a job
-    that stopped resumes where it left off. The rest run ``chunk`` dates per
+    Outputs of different modes or k live side by side under ``output_root``.
+    With ``resume``, run dates already committed there are skipped, so a job
+    that stopped goes on where it left off; without, they are computed anew. The rest run ``chunk`` dates per
     Spark job; each job commits its dated partitions atomically and replaces
     nothing else. A listed date counts once.
     """
@@ -205,8 +277,9 @@ def backfill(
         )
     else:
         wanted = sorted({_to_date(d, spark) for d in run_dates})
+    output_root = f"{output_root.rstrip('/')}/{mode.lower()}-{k}"
     done = written_dates(spark, output_root, "run_date")
-    todo = [d for d in wanted if d not in done]
+    todo = [d for d in wanted if not resume or d not in done]
     span = 1 if mode.lower() == "daily" else 31
     for start in range(0, len(todo), chunk):
         part = todo[start : start + chunk]
@@ -214,8 +287,10 @@ def backfill(
         # only the filing days these run dates read: the scan prunes the rest
         days = in_date_range(activity, "event_date", part[0] - _dt.timedelta(days=span), part[-1] - _dt.timedelta(days=1))
         rows = tag_privacy(telemetry.recent_ips_for_run_dates(days, dates, mode, k))
+        for day in done.intersection(part):  # a date that has no rows any more would keep its old ones
+            spark.createDataFrame([], rows.drop("run_date").schema).write.mode("overwrite").parquet(f"{output_root}/run_date={day}")
         with_retries(lambda rows=rows: write_partitions(rows, output_root, ["run_date"], ["device_id"]))
-    if not wanted:
+    if not written_dates(spark, output_root, "run_date").intersection(wanted):
         return spark.createDataFrame([], RUN_OUTPUT_SCHEMA)
     # a partition column is read last, so the columns are put back in order
     result = spark.read.schema(RUN_OUTPUT_SCHEMA).parquet(output_root)

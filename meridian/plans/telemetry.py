@@ -24,7 +24,6 @@ from meridian.operators.privacy import bound_contributions as bound_rows
 from meridian.operators.scores import attach_scores, distinct_score_texts, score_values
 from meridian.operators.scores import score_join_diagnostics as join_diagnostics
 from meridian.operators.scores import score_verdict_consistency as verdict_consistency
-from meridian.operators.sizing import broadcast_if_small
 from meridian.sinks.writers import OUTPUT_RETENTION_DAYS, retention_report, write_partitions
 from meridian.sources.dated import in_date_range
 from meridian.sources.tables import read_table
@@ -240,8 +239,7 @@ def recent_ips_for_run_dates(activity: DataFrame, run_dates: DataFrame, mode: st
     in the ranges of several run dates is carried forward as one aggregate,
     not copied. Each day's aggregate then maps to the run dates whose range
     holds it (1 in daily mode, up to 31 in backfill mode) through an
-    equi-join on the run date against the list of run dates, which has one
-    row per requested date and is broadcast.
+    equi-join on the run date against the list of run dates.
     """
     span = 1 if mode.lower() == "daily" else 31
     if mode.lower() not in ("daily", "backfill"):
@@ -251,11 +249,11 @@ def recent_ips_for_run_dates(activity: DataFrame, run_dates: DataFrame, mode: st
     )
     candidates = daily.withColumn("run_date", F.explode(F.sequence(F.date_add("event_date", 1), F.date_add("event_date", span))))
     dates = run_dates.select(F.col("run_date").cast("date").alias("run_date")).distinct()
-    # one row per requested run date: bounded by the calendar, and checked
-    matched = candidates.join(broadcast_if_small(dates), "run_date")
-    usage = matched.groupBy("run_date", "device_id", "client_ip_address").agg(
-        F.sum("cnt").alias("cnt"), F.max("client_time").alias("client_time")
-    )
+    usage = candidates.join(dates, "run_date")
+    if span > 1:  # in daily mode a run date has one day, which is aggregated already
+        usage = usage.groupBy("run_date", "device_id", "client_ip_address").agg(
+            F.sum("cnt").alias("cnt"), F.max("client_time").alias("client_time")
+        )
     usage = ops.with_address_fields(usage.withColumn("cnt", F.col("cnt").cast("long"))).select(
         "run_date", "device_id", "client_ip_address", "ip_anchor", "ip4", "cnt", "client_time"
     )

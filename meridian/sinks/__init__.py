@@ -7,7 +7,6 @@ from meridian.sinks.writers import (
     cluster_by_hash,
     cluster_by_range,
     dataset_root,
-    live_rows,
     read_live_outputs,
     resolve_run_mode,
     retention_report,
@@ -17,6 +16,7 @@ from meridian.sinks.writers import (
     write_clustered,
     write_dated,
     write_hash_clustered,
+    write_output,
     write_partitions,
     write_table,
 )
@@ -28,7 +28,6 @@ __all__ = [
     "cluster_by_hash",
     "cluster_by_range",
     "dataset_root",
-    "live_rows",
     "read_live_outputs",
     "resolve_run_mode",
     "retention_report",
@@ -38,6 +37,7 @@ __all__ = [
     "write_clustered",
     "write_dated",
     "write_hash_clustered",
+    "write_output",
     "write_partitions",
     "write_table",
 ]

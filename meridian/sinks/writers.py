@@ -21,6 +21,7 @@ DEVICE_DATA_CATEGORY = "DeviceConnectivityAndConfiguration"
 OUTPUT_RETENTION_DAYS = 7
 INTERMEDIATE_RETENTION_DAYS = 15
 DEFAULT_VERSION = "V1"
+WRITTEN_ON = "written_on"
 
 T = TypeVar("T")
 
@@ -133,6 +134,26 @@ def write_partitions(
     )
 
 
+def write_output(
+    df: DataFrame,
+    root: str,
+    name: str,
+    value: str,
+    cluster_keys: Sequence[str] = ("device_id",),
+    hash_clustered: bool = False,
+    written_on: DateLike | None = None,
+) -> None:
+    """Replaces the whole output ``<root>/<name>=<value>``, also when ``df`` has no rows.
+
+    The day of writing (default: today) is stored as a directory of its own, so
+    readers can tell how old an output is; writing it again renews it.
+    """
+    laid = cluster_by_hash(df, cluster_keys) if hash_clustered else cluster_by_range(df, cluster_keys)
+    day = F.current_date() if written_on is None else as_date(written_on)
+    writer = laid.withColumn(WRITTEN_ON, day).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(WRITTEN_ON).parquet(f"{root.rstrip('/')}/{name}={value}")
+
+
 def write_dated(
     df: DataFrame,
     root: str,
@@ -140,26 +161,19 @@ def write_dated(
     date_col: str = "date",
     cluster_keys: Sequence[str] = ("device_id",),
     hash_clustered: bool = False,
+    written_on: DateLike | None = None,
 ) -> None:
     """Writes ``df`` as the output dated ``date`` under ``root``, replacing only that date."""
-    dated = df.withColumn(date_col, as_date(date))
-    write_partitions(dated, root, [date_col], cluster_keys, hash_clustered)
+    day = df.sparkSession.range(1).select(as_date(date).cast("string")).first()[0]
+    write_output(df, root, date_col, day, cluster_keys, hash_clustered, written_on)
 
 
-def live_rows(df: DataFrame, date_col: str, as_of: DateLike, retention_days: int = OUTPUT_RETENTION_DAYS) -> DataFrame:
-    """Rows of dated outputs that have not expired as of ``as_of``: a partition filter."""
-    return df.where(F.date_add(F.col(date_col), retention_days) >= as_date(as_of))
-
-
-def read_live_outputs(
-    spark, root: str, as_of: DateLike, date_col: str = "date", retention_days: int = OUTPUT_RETENTION_DAYS
-) -> DataFrame:
-    """Reads a dated output, showing only the dates that have not expired as of ``as_of``.
+def read_live_outputs(spark, root: str, as_of: DateLike, retention_days: int = OUTPUT_RETENTION_DAYS) -> DataFrame:
+    """The outputs that have not expired as of ``as_of``, counted from the day each was last written.
 
-    The expiry test is a filter on the partition column, so expired dates are
-    pruned from the file listing and never read.
+    The test is a filter on a partition column, so expired outputs are never read.
     """
-    return live_rows(spark.read.parquet(root), date_col, as_of, retention_days)
+    return spark.read.parquet(root).where(F.date_add(F.col(WRITTEN_ON), retention_days) >= as_date(as_of))
 
 
 def retention_report(
@@ -177,15 +191,15 @@ def retention_report(
     )
 
 
-def with_retries(step: Callable[[], T], attempts: int = 3, wait_seconds: float = 1.0) -> T:
-    """Runs an idempotent step, retrying it up to ``attempts`` times in all."""
+def with_retries(step: Callable[[], T], retries: int = 3, wait_seconds: float = 1.0) -> T:
+    """Runs an idempotent step, retrying it up to ``retries`` times."""
     last_error: Exception | None = None
-    for attempt in range(attempts):
+    for attempt in range(retries + 1):
         try:
             return step()
         except Exception as exc:  # any failure of an idempotent step is worth a retry
             last_error = exc
-            if attempt + 1 < attempts:
+            if attempt < retries:
                 time.sleep(wait_seconds * (attempt + 1))
     assert last_error is not None
     raise last_error

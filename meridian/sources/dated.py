@@ -42,19 +42,40 @@ def in_date_range(df: DataFrame, date_col: str, first: DateLike | None, last: Da
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and types; absent columns read as null.
 
-    Values are cast without validation, the way a lenient reader adjusts an
-    external file to a target schema. Extra columns are dropped.
+    A value that doesn't read as the target type becomes null. Extra columns are dropped.
     """
     present = set(df.columns)
     cols = []
     for field in schema.fields:
         if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
 
+def read_mixed_files(spark: SparkSession, path: str, schema: StructType, partitions: Sequence[str] = ()) -> DataFrame:
+    """Parquet files whose columns and stored types differ, as one table of the given schema.
+
+    Spark merges the files' schemas in one parallel pass, so no file hides
+    another one's columns. Where stored types contradict each other, files are
+    grouped by their own schema and each group is conformed before the union;
+    that looks at every file once from the driver. ``partitions`` names columns
+    of the schema that only directory names hold.
+    """
+    try:
+        return conform(spark.read.option("mergeSchema", True).parquet(path), schema)
+    except Exception as exc:  # contradicting types arrive as an error of the JVM
+        if "CANNOT_MERGE" not in str(exc):
+            raise
+    stored = StructType([f for f in schema.fields if f.name not in partitions])
+    groups: dict[str, list[str]] = {}
+    for file in spark.read.schema(stored).parquet(path).inputFiles():
+        groups.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    reader = spark.read.option("basePath", path) if partitions else spark.read
+    return union_conformed((reader.parquet(*files) for files in groups.values()), schema)
+
+
 def union_conformed(frames: Iterable[DataFrame], schema: StructType) -> DataFrame:
     """Concatenates frames of differing schema generations, keeping duplicates."""
     result: DataFrame | None = None
@@ -134,10 +155,9 @@ def dated_view(
     conformed_schema = StructType([StructField(date_col, DateType()), *schema.fields])
     base = f"{root.rstrip('/')}/{version}/{run_mode}"
     try:
-        df = spark.read.option("mergeSchema", True).parquet(base)
+        df = read_mixed_files(spark, base, conformed_schema, partitions=[date_col])
     except Exception as exc:  # no day of this version and run mode has arrived yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], conformed_schema)
         raise
-    selected = in_date_range(df, date_col, first, last)
-    return conform(selected, conformed_schema)
+    return in_date_range(df, date_col, first, last)

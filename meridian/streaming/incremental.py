@@ -95,10 +95,18 @@ def usage_batch_writer(output_root: str, by_day: bool) -> Callable[[DataFrame, i
         partial = partial.withColumn(BATCH, F.lit(batch_id).cast("long"))
         parts = ["event_date", BATCH] if by_day else [BATCH]
         write_partitions(partial, output_root, parts)
+        # The partials' folders move into place one by one; the marker says that all of them have.
+        batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("done")).write.mode("overwrite").parquet(
+            f"{_markers(output_root)}/batch={batch_id}"
+        )
 
     return write
 
 
+def _markers(partials_root: str) -> str:
+    return f"{partials_root.rstrip('/')}_complete"
+
+
 def start_ip_usage(stream: DataFrame, partials_root: str, checkpoint: str) -> StreamingQuery:
     """Keeps per-device, per-address usage up to date from new activity files."""
     return _run(stream, usage_batch_writer(partials_root, by_day=False), checkpoint, "ip_usage")
@@ -153,20 +161,26 @@ def compact_partials(spark: SparkSession, partials_root: str, snapshots_root: st
     it, so reading stays proportional to the data, not to the number of
     micro-batches. Batches are written in increasing order, so one still in
     flight has a larger id and stays outside the snapshot. Rerunning writes
-    the same snapshot again. Older snapshots and batch partitions are left for
+    the same snapshot again. A batch counts once its completion marker exists:
+    one that a crash cut short is written again under its old id. Older snapshots and batch partitions are left for
     the retention policy to remove.
     """
-    partials = spark.read.parquet(partials_root)
-    last = partials.agg(F.max(BATCH)).first()[0]
+    try:
+        last = spark.read.schema("done long").parquet(_markers(partials_root)).agg(F.max("done")).first()[0]
+    except Exception as exc:  # no batch has finished yet
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        last = None
     if last is None:
         return None
+    partials = spark.read.parquet(partials_root)
     snapshot, through = _latest_snapshot(spark, snapshots_root)
     if through >= last:
         return through
     newer = partials.where((F.col(BATCH) > through) & (F.col(BATCH) <= last)).drop(BATCH)
     rows = newer if snapshot is None else snapshot.unionByName(newer)
     merged = rows.groupBy(*keys).agg(F.sum("cnt").cast("long").alias("cnt"), F.max("client_time").alias("client_time"))
-    write_partitions(merged.withColumn("through", F.lit(int(last)).cast("long")), snapshots_root, ["through"])
+    write_partitions(merged.withColumn("through", F.lit(int(last)).cast("long")), snapshots_root, ["through", *[k for k in keys if k == "event_date"]])
     return int(last)
 
 

@@ -34,7 +34,7 @@ def test_dated_write_round_trip_and_rerun(spark, sf001, scratch):
     writers.write_dated(writers.tag_privacy(other), scratch, "2026-11-02")
     writers.write_dated(tagged, scratch, "2026-11-01")
     back = spark.read.parquet(scratch)
-    assert _rows(back.where("date = '2026-11-01'").drop("date")) == _rows(extract)
+    assert _rows(back.where("date = '2026-11-01'").drop("date", "written_on")) == _rows(extract)
     assert back.where("date = '2026-11-02'").count() == other.count()
     meta = back.schema["device_id"].metadata
     assert meta["privacy_data_category"] == writers.DEVICE_DATA_CATEGORY
@@ -60,7 +60,6 @@ def test_retention(spark):
     df = spark.createDataFrame([(dt.date(2026, 1, d),) for d in (1, 2, 3, 10)], "event_date date")
     report = {r[0].day: (r[1], r[2]) for r in writers.retention_report(df, "event_date", "2026-01-10").collect()}
     assert report == {1: (1, True), 2: (1, True), 3: (1, False), 10: (1, False)}
-    assert writers.live_rows(df, "event_date", "2026-01-10").count() == 2
 
 
 def test_retries_until_success():
@@ -72,9 +71,9 @@ def test_retries_until_success():
             raise OSError("transient")
         return "done"
 
-    assert writers.with_retries(flaky, attempts=3, wait_seconds=0) == "done"
+    assert writers.with_retries(flaky, retries=2, wait_seconds=0) == "done"
     with pytest.raises(OSError):
-        writers.with_retries(lambda: (_ for _ in ()).throw(OSError("always")), attempts=2, wait_seconds=0)
+        writers.with_retries(lambda: (_ for _ in ()).throw(OSError("always")), retries=1, wait_seconds=0)
 
 
 def test_scheduled_run_is_idempotent(spark, sf001, scratch):
@@ -101,9 +100,9 @@ def test_lock_blocks_a_second_run(spark, scratch):
 def test_backfill_resumes_and_matches_single_runs(spark, sf001, scratch):
     dates = ["2026-10-05", "2026-10-06", "2026-11-20"]
     runs.backfill(spark, sf001, scratch, dates[:1], mode="backfill")
-    before = os.listdir(os.path.join(scratch, "run_date=2026-10-05"))
+    before = os.listdir(os.path.join(scratch, "backfill-10", "run_date=2026-10-05"))
     result = runs.backfill(spark, sf001, scratch, dates + dates[:1], mode="backfill")
-    assert os.listdir(os.path.join(scratch, "run_date=2026-10-05")) == before
+    assert os.listdir(os.path.join(scratch, "backfill-10", "run_date=2026-10-05")) == before
     for d in dates:
         one = result.where(F.col("run_date") == d).drop("run_date")
         assert _rows(one) == _rows(telemetry.recent_device_ips(spark, sf001, d, "backfill"))
@@ -136,11 +135,40 @@ def test_scheduled_run_over_an_empty_range(spark, sf001, scratch):
     assert rows.columns == ["device_id", "client_ip_address", "ip_anchor", "ip4", "cnt", "client_time", "rn"]
 
 
-def test_readers_see_only_live_dates(spark, sf001, scratch):
-    for day in ("2026-11-01", "2026-11-05", "2026-11-09"):
-        writers.write_dated(telemetry.extract_daily_activity(spark, sf001, day), scratch, day)
-    live = writers.read_live_outputs(spark, scratch, "2026-11-13")
-    assert sorted({r[0].isoformat() for r in live.select("date").collect()}) == ["2026-11-09"]
+def test_expiry_counts_from_the_day_of_writing(spark, sf001, scratch):
+    extract = telemetry.extract_daily_activity(spark, sf001, "2026-11-05")
+    writers.write_dated(extract, scratch, "2026-11-04", written_on="2026-11-05")
+    writers.write_dated(extract, scratch, "2026-10-01", written_on="2026-12-20")  # an old day, written late
+    dates = lambda as_of: sorted(str(r[0]) for r in writers.read_live_outputs(spark, scratch, as_of).select("date").distinct().collect())
+    assert dates("2026-11-12") == ["2026-10-01", "2026-11-04"]
+    assert dates("2026-12-27") == ["2026-10-01"]
+    assert dates("2026-12-28") == []
+
+
+def test_a_rerun_over_an_emptied_day_leaves_no_rows(spark, sf001, scratch):
+    extract = telemetry.extract_daily_activity(spark, sf001, "2026-11-05")
+    for rows in (extract, extract.where("false")):
+        writers.write_dated(rows, scratch, "2026-11-04")
+    assert spark.read.schema(extract.schema).parquet(scratch).count() == 0
+
+
+def test_backfills_of_different_modes_stay_apart(spark, sf001, scratch):
+    daily = runs.backfill(spark, sf001, scratch, ["2026-11-20"]).count()
+    month = runs.backfill(spark, sf001, scratch, ["2026-11-20"], mode="backfill").count()
+    assert month > daily > 0
+    assert runs.backfill(spark, sf001, scratch, ["2026-11-20"], resume=False).count() == daily
+
+
+def test_an_abandoned_lock_is_taken_over_once(spark, scratch):
+    lock = f"{scratch}/run.lock"
+    open(lock, "w").close()
+    with pytest.raises(runs.RunInProgress), runs.exclusive_run(spark, lock):
+        pass
+    os.utime(lock, (1, 1))
+    for _ in range(2):
+        with runs.exclusive_run(spark, lock, abandoned_minutes=5):
+            with pytest.raises(runs.RunInProgress), runs.exclusive_run(spark, lock, abandoned_minutes=5):
+                pass
 
 
 def test_bucketed_tables_join_without_a_shuffle(spark, sf001, scratch):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from meridian.plans import census, devices, telemetry
+from meridian.plans import census, devices, regression, telemetry
 
 
 def _plan(df) -> str:
@@ -55,11 +55,10 @@ def test_address_reading_after_aggregation(spark, sf001):
     assert "split(" not in scan_side
 
 
-def test_broadcast_only_after_a_size_check(spark):
-    from meridian.operators.sizing import broadcast_if_small
+def test_latest_snapshot_scans_once(spark, sf001):
+    assert _plan(devices.latest_device_snapshot(spark, sf001)).count("FileScan") == 1
 
-    small = spark.range(10)
-    large = spark.range(50)
-    assert "broadcast" in small.join(broadcast_if_small(small, 10), "id")._jdf.queryExecution().optimizedPlan().toString().lower()
-    plan = large.join(broadcast_if_small(large, 10), "id")._jdf.queryExecution().optimizedPlan().toString().lower()
-    assert "broadcast" not in plan
+
+def test_training_split_needs_no_join(spark, sf001):
+    plan = _plan(regression.training_split(spark, sf001))
+    assert "Join" not in plan and "Exchange" not in plan

@@ -94,3 +94,13 @@ def test_dated_view_reads_sparse_days_and_falls_back(spark, sf001, scratch):
     assert view.where("is_sccm IS NOT NULL").count() == 0
     empty = dated.dated_view(spark, f"{scratch}/view", "V9", "PPE", None, None, schemas)
     assert empty.count() == 0 and empty.columns[0] == "date"
+
+
+def test_files_of_different_schemas_read_as_one_table(spark, scratch):
+    # invented snapshots: a column is absent from one file, a number is stored as text in another
+    schema = flat_schema("device_id string, tp_id bigint, is_sccm boolean")
+    for name, select in (("a", "'x' device_id, 1 tp_id"), ("b", "'y' device_id, 2L tp_id, true is_sccm"), ("c", "'z' device_id, 'n/a' tp_id, 0 is_sccm")):
+        spark.sql(f"select {select}").coalesce(1).write.parquet(f"{scratch}/{name}")
+    for names, rows in (("ab", [("x", 1, None), ("y", 2, True)]), ("abc", [("x", 1, None), ("y", 2, True), ("z", None, False)])):
+        found = dated.read_mixed_files(spark, f"{scratch}/[{names}]", schema)
+        assert sorted(map(tuple, found.collect())) == rows

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+
+from meridian.streaming import incremental
+
 import datetime as dt
 import os
 
@@ -108,3 +112,19 @@ def test_streamed_extract_files_are_sorted_by_device(spark, scratch):
                 assert ids == sorted(ids, key=lambda v: (v is None, v))
                 checked += 1
     assert checked > 0
+
+
+def test_compaction_leaves_out_a_batch_that_was_cut_short(spark, scratch):
+    schema = "event_date date, device_id string, client_ip_address string, event_time timestamp_ntz"
+    rows = spark.sql("select date'2026-01-01' + cast(id % 2 as int) event_date, 'd' device_id, '1.2.3.4' client_ip_address, timestamp_ntz'2026-01-01 00:00:00' event_time from range(24)")
+    assert rows.schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
+    partials, snapshots = f"{scratch}/partials", f"{scratch}/snapshots"
+    write = incremental.usage_batch_writer(partials, by_day=True)
+    write(rows, 0)
+    half = rows.where("event_date = date'2026-01-01'")  # batch 1 dies with one of its two days in place
+    write(half, 1)
+    shutil.rmtree(f"{partials}_complete/batch=1")
+    assert incremental.compact_daily_usage(spark, partials, snapshots) == 0
+    write(rows, 1)
+    assert incremental.compact_daily_usage(spark, partials, snapshots) == 1
+    assert incremental.current_partials(spark, partials, snapshots).agg({"cnt": "sum"}).first()[0] == 48
