@@ -120,6 +120,15 @@ def test_repeated_lines(spark):
     assert {r.doc_id: r.body for r in kept.collect()} == {0: texts[0], 1: "second\n", 2: "First", 3: None, 4: ""}
 
 
+def test_repeated_lines_without_spaces(spark):
+    draw = random.Random(3)
+    lines = ["".join(chr(draw.randrange(0x4E00, 0x9F00)) for _ in range(120)) for _ in range(5)]
+    lines += ["https://example.org/" + "/".join(f"{draw.randrange(10**6)}" for _ in range(25)) for _ in range(5)]
+    near = [line[:1] + line[2:] if line[0] != "h" else line.replace("https", "http") for line in lines]
+    found = line_dedup.repeated_lines(spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(near))], "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {1: 0, 2: len(near)}
+
+
 def test_languages(spark):
     draw = random.Random(1)
     syllables = {"aa": ["ka", "mo", "ti"], "bb": ["sch", "ung", "er"], "cc": ["eau", "oi", "que"]}  # invented languages
