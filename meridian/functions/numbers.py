@@ -27,8 +27,8 @@ NUMBER_TEXT = (
 SPECIAL_VALUES = {"NaN": float("nan"), "Infinity": float("inf"), "-Infinity": float("-inf")}
 
 
-def lenient_double(text: Column | str) -> Column:
-    """The double a text denotes, or 0.0 when it cannot be read."""
+def readable_double(text: Column | str) -> Column:
+    """The double a text denotes, or null when it cannot be read."""
     text = F.col(text) if isinstance(text, str) else text
     body = F.regexp_replace(F.regexp_extract(text, NUMBER_TEXT, 1), ",", "")
     value = body.try_cast("double")
@@ -37,4 +37,9 @@ def lenient_double(text: Column | str) -> Column:
     for symbol, number in SPECIAL_VALUES.items():
         test = text == symbol
         special = F.when(test, F.lit(number)) if special is None else special.when(test, F.lit(number))
-    return F.coalesce(special, finite, F.lit(0.0)).cast("double")
+    return F.coalesce(special, finite).cast("double")
+
+
+def lenient_double(text: Column | str) -> Column:
+    """The double a text denotes, or 0.0 when it cannot be read."""
+    return F.coalesce(readable_double(text), F.lit(0.0))

@@ -74,6 +74,13 @@ def _valid_flag() -> Column:
     return F.max(F.col("ip_anchor") >= 0).alias("__valid")
 
 
+def devices_by_anchor(activity: DataFrame) -> DataFrame:
+    """Each distinct (device, non-negative anchor) pair, reading every distinct address of a device once."""
+    addresses = activity.groupBy("device_id", "client_ip_address").agg(F.count(F.lit(1)).alias("rows"))
+    pairs = with_address_fields(addresses, host=None).groupBy("device_id", "ip_anchor").agg(_valid_flag())
+    return keep_valid_anchors(pairs)
+
+
 def anchor_device_counts(activity: DataFrame) -> DataFrame:
     """Per non-negative anchor: distinct devices, rows and distinct address texts.
 

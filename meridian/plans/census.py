@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.functions.hashing import fresh_secret
+from meridian.functions.hashing import discrete_laplace, encode_key, fresh_secret
 from meridian.operators import census as ops
 from meridian.operators.privacy import PrivacyOptions, noisy_counts, private_count
 from meridian.sources.tables import read_table
@@ -61,6 +61,28 @@ def unique_demographic_cells(spark: SparkSession, folder: str) -> DataFrame:
     return ops.unique_cells(ops.complete_rows(load_people(spark, folder)), DIMS)
 
 
+def reidentification_risk_by_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per non-empty subset of the seven attributes: cells, the smallest cell and the people alone in theirs.
+
+    People first collapse to full cells, so the 128 groupings of the cube copy
+    cells, not people.
+    """
+    cells = exact_demographic_counts(spark, folder)
+    grouped = cells.cube(*DIMS).agg(F.grouping_id().alias("left_out"), F.sum("exact_cnt").alias("n"))
+    per_subset = grouped.groupBy("left_out").agg(
+        F.count(F.lit(1)).alias("cells"), F.min("n").alias("smallest_cell"), F.count_if(F.col("n") == 1).alias("unique_people")
+    )
+    # grouping_id sets one bit per attribute left out, the first attribute being the highest bit
+    kept = [F.when(F.col("left_out").bitwiseAND(1 << (len(DIMS) - 1 - i)) == 0, F.lit(d)) for i, d in enumerate(DIMS)]
+    return per_subset.where(F.col("left_out") < (1 << len(DIMS)) - 1).select(
+        F.concat_ws(",", *kept).alias("attributes"),
+        (len(DIMS) - F.bit_count("left_out")).cast("int").alias("n_attributes"),
+        "cells",
+        "smallest_cell",
+        "unique_people",
+    )
+
+
 # --- private counts ---------------------------------------------------------
 
 
@@ -104,6 +126,31 @@ def profile_private_lookup(
     return ops.filter_profile(private_demographic_counts(spark, folder, epsilon, secret), profile)
 
 
+def private_income_report(
+    spark: SparkSession, folder: str, epsilon: float = 1.0, ceiling: int = 150_000, secret: str | None = None
+) -> DataFrame:
+    """Private number of people, total income and mean income by sex and education level.
+
+    Half of epsilon goes to the number of people and half to the total, in which one
+    person counts for 0 to ``ceiling``. All 32 pairs of levels appear, people or not, so
+    the rows themselves tell nothing. People with a null or NaN value or an
+    unknown level are left out.
+    """
+    secret = secret or fresh_secret()
+    people = load_people(spark, folder).where(F.col("income").isNotNull() & ~F.isnan("income"))
+    bounded = F.round(F.least(F.greatest("income", F.lit(0.0)), F.lit(float(ceiling)))).cast("long")
+    sums = people.groupBy("sex", "educ").agg(F.count(F.lit(1)).alias("n"), F.sum(bounded).alias("total"))
+    levels = spark.range(32).select((F.col("id") % 2).cast("int").alias("sex"), (F.floor(F.col("id") / 2) + 1).cast("int").alias("educ"))
+    cells = levels.join(sums, ["sex", "educ"], "left")
+
+    def noisy(value: str, scale: float):
+        noise = discrete_laplace(secret, encode_key([F.lit(value), "sex", "educ"]), scale)
+        return (F.coalesce(F.col(value), F.lit(0)) + noise).cast("long")
+
+    released = cells.select("sex", "educ", noisy("n", 2 / epsilon).alias("private_people"), noisy("total", 2 * ceiling / epsilon).alias("private_income"))
+    return released.withColumn("private_mean", F.col("private_income") / F.greatest("private_people", F.lit(1)))
+
+
 # --- the whole private-count job --------------------------------------------
 
 
@@ -235,3 +282,11 @@ UNIQUE_DEMOGRAPHIC_CELLS_SQL = (
     f"SELECT {_DIM_LIST}, MIN(person_id) AS person_id FROM people WHERE {_COMPLETE} "
     f"GROUP BY {_DIM_LIST} HAVING COUNT(*) = 1"
 )
+
+REIDENTIFICATION_RISK_SQL = (
+    f"WITH g AS (SELECT GROUPING_ID({_DIM_LIST}) AS gid, COUNT(*) AS n FROM people WHERE {_COMPLETE} GROUP BY CUBE ({_DIM_LIST})) "
+    "SELECT concat_ws(',', "
+    + ", ".join(f"CASE WHEN gid & {1 << (6 - i)} = 0 THEN '{d}' END" for i, d in enumerate(DIMS))
+    + ") AS attributes, 7 - bit_count(gid) AS n_attributes, COUNT(*) AS cells, MIN(n) AS smallest_cell, "
+    "COUNT(*) FILTER (WHERE n = 1) AS unique_people FROM g WHERE gid < 127 GROUP BY gid"
+)

@@ -89,6 +89,59 @@ def tenant_monthly_device_counts(spark: SparkSession, folder: str, end_date: Dat
     )
 
 
+def snapshot_feed_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month-end snapshot: repeats, conflicts, joined and left devices, and empty columns.
+
+    Months between the first and the last snapshot that never arrived appear
+    with ``arrived`` false, dated their last day. Rows collapse to distinct rows, then
+    to one row per device and date; a window over a device's few dates tells
+    whether it was there at the snapshot before and after.
+    """
+    snapshots = load_snapshots(spark, folder)
+    columns = snapshots.columns
+    distinct = snapshots.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+    filled = [f"__filled_{i}" for i in range(len(columns))]
+    per_device = distinct.groupBy("snapshot_date", "device_id").agg(
+        F.sum("__copies").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        *[F.max(F.col(c).isNotNull()).alias(f) for c, f in zip(columns, filled)],
+    )
+    # one row per snapshot date, so the windows and the broadcast stay small
+    by_date = Window.orderBy("snapshot_date")
+    dates = snapshots.select("snapshot_date").distinct().select(
+        "snapshot_date", F.lag("snapshot_date").over(by_date).alias("before"), F.lead("snapshot_date").over(by_date).alias("after")
+    )
+    of_device = Window.partitionBy("device_id").orderBy("snapshot_date")
+    seen = per_device.withColumns(
+        {"seen_before": F.lag("snapshot_date").over(of_device), "seen_after": F.lead("snapshot_date").over(of_device)}
+    ).join(F.broadcast(dates), "snapshot_date")
+    per_date = seen.groupBy("snapshot_date").agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
+        F.count(F.lit(1)).alias("devices"),
+        F.count_if(F.col("distinct_rows") > 1).alias("conflicting_devices"),
+        F.count_if(F.col("before").isNull() | ~F.col("seen_before").eqNullSafe(F.col("before"))).alias("joined_devices"),
+        F.count_if(~F.col("seen_after").eqNullSafe(F.col("after"))).alias("__leaving"),
+        F.concat_ws(",", *[F.when(~F.max(f), F.lit(c)) for c, f in zip(columns, filled)]).alias("empty_columns"),
+    )
+    arrived = per_date.select(
+        "snapshot_date",
+        F.lit(True).alias("arrived"),
+        "rows",
+        "repeated_rows",
+        "devices",
+        "conflicting_devices",
+        "joined_devices",
+        F.coalesce(F.lag("__leaving").over(by_date), F.lit(0)).cast("long").alias("left_devices"),
+        "empty_columns",
+    )
+    span = dates.agg(F.min("snapshot_date").alias("first"), F.max("snapshot_date").alias("last")).where("first IS NOT NULL")
+    months = span.select(F.explode(F.expr("sequence(trunc(first, 'MM'), last, interval 1 month)")).alias("month"))
+    missing = months.join(dates.select(F.trunc("snapshot_date", "MM").alias("month")), "month", "left_anti")
+    missing = missing.select(F.last_day("month").alias("snapshot_date"), F.lit(False).alias("arrived"))
+    return arrived.unionByName(missing, allowMissingColumns=True)
+
+
 def end_dates_frame(spark: SparkSession, end_dates: Sequence[DateLike]) -> DataFrame:
     return spark.createDataFrame([(str(d),) for d in end_dates], "end_date string").select(
         F.to_date("end_date").alias("end_date")
@@ -168,3 +221,44 @@ MONTHLY_DEVICES_BACKFILL_SQL = (
     "ON m.snapshot_date BETWEEN last_day(e.end_date - INTERVAL 6 MONTH) AND last_day(e.end_date - INTERVAL 1 MONTH) "
     "WHERE m.tp_id IS NOT NULL"
 )
+
+_STORED_COLUMNS = [f.name for f in STORED_SCHEMA.fields]
+
+SNAPSHOT_FEED_REPORT_SQL = f"""
+WITH dates AS (
+    SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS before
+    FROM (SELECT DISTINCT snapshot_date FROM monthly_devices)
+),
+present AS (SELECT DISTINCT snapshot_date, device_id FROM monthly_devices),
+changed AS (SELECT DISTINCT * FROM monthly_devices),
+conflicts AS (
+    SELECT snapshot_date, COUNT(*) AS n
+    FROM (SELECT snapshot_date, device_id FROM changed GROUP BY ALL HAVING COUNT(*) > 1) GROUP BY snapshot_date
+),
+joined AS (
+    SELECT d.snapshot_date, COUNT(*) AS n FROM dates d JOIN present p ON p.snapshot_date = d.snapshot_date
+    WHERE NOT EXISTS (SELECT 1 FROM present q WHERE q.snapshot_date = d.before AND q.device_id = p.device_id)
+    GROUP BY d.snapshot_date
+),
+gone AS (
+    SELECT d.snapshot_date, COUNT(*) AS n FROM dates d JOIN present p ON p.snapshot_date = d.before
+    WHERE NOT EXISTS (SELECT 1 FROM present q WHERE q.snapshot_date = d.snapshot_date AND q.device_id = p.device_id)
+    GROUP BY d.snapshot_date
+),
+arrived AS (
+    SELECT snapshot_date, COUNT(*) AS rows, COUNT(DISTINCT device_id) AS devices,
+           concat_ws(',', {", ".join(f"CASE WHEN COUNT({c}) = 0 THEN '{c}' END" for c in _STORED_COLUMNS)}) AS empty_columns
+    FROM monthly_devices GROUP BY snapshot_date
+),
+months AS (
+    SELECT unnest(generate_series(date_trunc('month', MIN(snapshot_date)), MAX(snapshot_date)::TIMESTAMP, INTERVAL 1 MONTH)) AS month
+    FROM monthly_devices
+)
+SELECT a.snapshot_date, true AS arrived, a.rows,
+       a.rows - (SELECT COUNT(*) FROM changed c WHERE c.snapshot_date = a.snapshot_date) AS repeated_rows, a.devices,
+       coalesce(c.n, 0) AS conflicting_devices, coalesce(j.n, 0) AS joined_devices, coalesce(g.n, 0) AS left_devices, a.empty_columns
+FROM arrived a LEFT JOIN conflicts c USING (snapshot_date) LEFT JOIN joined j USING (snapshot_date) LEFT JOIN gone g USING (snapshot_date)
+UNION ALL
+SELECT last_day(month), false, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM months
+WHERE month NOT IN (SELECT date_trunc('month', snapshot_date) FROM monthly_devices)
+"""

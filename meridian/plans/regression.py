@@ -15,7 +15,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.functions.hashing import encode_key, hash_order_key
 from meridian.operators import regression as ops
+from meridian.operators.ranking import rank_within
 from meridian.session import work_folder
 from meridian.sinks.writers import INTERMEDIATE_RETENTION_DAYS, write_table
 from meridian.sources.tables import read_csv, read_stored, read_table
@@ -138,6 +140,37 @@ def run_model_coefficients(spark: SparkSession, folder: str, ratio: float = DEFA
     return ops.coefficients_frame(run.model, run.features, spark)
 
 
+def cross_validate_regression(spark: SparkSession, folder: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per fold: its size, and the errors on it of the model fitted on the other folds.
+
+    Rows are numbered by a keyed hash of their id and dealt to the folds in
+    turn, so sizes differ by at most one and the folds never depend on
+    partitioning. A fold without rows, or without others to learn from, has null errors.
+    """
+    valid = valid_training_rows(load_training(spark, folder))
+    features = _features(valid)
+    order = hash_order_key(str(seed), "folds", encode_key([KEY]))
+    numbered = rank_within(valid, [], [order.asc(), F.col(KEY).asc()], "__number")
+    path = f"{work_folder(spark, 'folds')}/rows"
+    write_table(numbered.withColumn("fold", (F.col("__number") % k + 1).cast("int")).drop("__number"), path)
+    rows = read_stored(spark, path)
+    sizes = dict(rows.groupBy("fold").count().collect())  # one number per fold
+    total = sum(sizes.values())
+    result = None
+    for fold in range(1, k + 1):
+        n_test = sizes.get(fold, 0)
+        if 0 < n_test < total:
+            model = ops.fit_linear(rows.where(F.col("fold") != fold), features, LABEL)
+            errors = ops.regression_metrics(ops.predict(model, rows.where(F.col("fold") == fold), features), LABEL)
+        else:
+            errors = spark.createDataFrame([(None, None)], "mse double, r2 double")
+        row = errors.select(
+            F.lit(fold).alias("fold"), F.lit(total - n_test).cast("long").alias("n_train"), F.lit(n_test).cast("long").alias("n_test"), "mse", "r2"
+        )
+        result = row if result is None else result.unionByName(row)
+    return result
+
+
 def save_model(run: TrainingRun, path: str) -> str:
     """Saves the fitted model and records its terms and metrics beside it."""
     run.model.write().overwrite().save(f"{path}/model")

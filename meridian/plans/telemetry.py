@@ -24,6 +24,7 @@ from meridian.operators.privacy import bound_contributions as bound_rows
 from meridian.operators.scores import attach_scores, distinct_score_texts, score_values
 from meridian.operators.scores import score_join_diagnostics as join_diagnostics
 from meridian.operators.scores import score_verdict_consistency as verdict_consistency
+from meridian.session import work_folder
 from meridian.sinks.writers import OUTPUT_RETENTION_DAYS, retention_report, write_partitions
 from meridian.sources.dated import in_date_range
 from meridian.sources.tables import read_table
@@ -124,7 +125,7 @@ def store_daily_anchor_sketches(
 ) -> None:
     """Writes per-day, per-anchor device sketches for the days in range; rewriting a day replaces it."""
     sketches = activity_ops.daily_anchor_sketches(activity_in_range(spark, folder, first, last))
-    write_partitions(sketches, sketch_root, ["event_date"])
+    write_partitions(sketches, sketch_root, ["event_date"], ["ip_anchor"])
 
 
 def approx_anchor_devices_from_sketches(
@@ -135,6 +136,14 @@ def approx_anchor_devices_from_sketches(
     return activity_ops.merge_anchor_sketches(stored)
 
 
+def daily_anchor_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores a device sketch per filing day and /24 anchor in a new work folder; returns them with their estimates."""
+    root = work_folder(spark, "anchor-sketches")
+    store_daily_anchor_sketches(spark, folder, root)
+    stored = spark.read.schema("ip_anchor bigint, sketch binary, event_date date").parquet(root)
+    return stored.select("event_date", "ip_anchor", "sketch", activity_ops.sketch_estimate("sketch").alias("approx_devices"))
+
+
 def approx_daily_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Per filing day: exact rows and approximate distinct devices."""
     return activity_ops.approx_daily_devices(load_activity(spark, folder))
@@ -220,11 +229,7 @@ def private_anchor_device_counts(
     secret: str | None = None,
 ) -> DataFrame:
     """Private count of distinct devices per /24 anchor; each device counts toward at most k anchors."""
-    activity = activity_in_range(spark, folder, first, last)
-    addresses = activity.groupBy("device_id", "client_ip_address").agg(F.count(F.lit(1)).alias("rows"))
-    anchored = ops.with_address_fields(addresses, host=None)
-    pairs = anchored.groupBy("device_id", "ip_anchor").agg(F.max(F.col("ip_anchor") >= 0).alias("__valid"))
-    pairs = pairs.where(F.col("__valid")).select("device_id", "ip_anchor")
+    pairs = ops.devices_by_anchor(activity_in_range(spark, folder, first, last))
     options = PrivacyOptions(epsilon=epsilon, delta=delta, max_rows_per_subject=k, clamp_counts=False)
     return private_count(pairs, ["ip_anchor"], "device_id", secret or fresh_secret(), options, "private_devices")
 

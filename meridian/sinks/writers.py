@@ -115,15 +115,21 @@ def write_partitions(
     partition_cols: Sequence[str],
     cluster_keys: Sequence[str] = (),
     hash_clustered: bool = False,
+    files: int = 16,
 ) -> None:
     """Replaces only the partitions present in ``df``; files clustered and sorted by the keys.
 
     The sort puts the partition columns first, so the writer never has to
-    reopen a partition and each file stays sorted by the keys.
+    reopen a partition and each file stays sorted by the keys. With
+    ``hash_clustered``, all rows of a key lie in one of at most ``files`` files
+    of their partition, however many tasks write.
     """
     keys = [*partition_cols, *cluster_keys]
-    if cluster_keys:
-        laid = cluster_by_hash(df, keys) if hash_clustered else cluster_by_range(df, keys)
+    if cluster_keys and hash_clustered:
+        share = F.pmod(F.xxhash64(*cluster_keys), F.lit(files))
+        laid = df.repartition(*partition_cols, share).sortWithinPartitions(*keys)
+    elif cluster_keys:
+        laid = cluster_by_range(df, keys)
     else:
         laid = df
     (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from meridian.plans import census, devices, regression, runs, telemetry
+from meridian.plans import census, devices, regression, runs, telemetry, tenants
 from tests.frames import assert_same_rows
 
 CASES = [
@@ -39,6 +39,10 @@ CASES = [
     (census.profile_reidentification, census.PROFILE_REIDENTIFICATION_SQL),
     (census.unique_demographic_cells, census.UNIQUE_DEMOGRAPHIC_CELLS_SQL),
     (regression.training_table_validation, regression.TRAINING_TABLE_VALIDATION_SQL),
+    (census.reidentification_risk_by_attributes, census.REIDENTIFICATION_RISK_SQL),
+    (devices.snapshot_feed_report, devices.SNAPSHOT_FEED_REPORT_SQL),
+    (tenants.tenant_piracy_report, tenants.TENANT_PIRACY_REPORT_SQL),
+    (tenants.network_attribution_report, tenants.NETWORK_ATTRIBUTION_REPORT_SQL),
     (regression.training_split, regression.TRAINING_SPLIT_SQL),
 ]
 
