@@ -129,6 +129,15 @@ def test_repeated_lines_without_spaces(spark):
     assert {r.doc_id: r.n_removed for r in found.collect()} == {1: 0, 2: len(near)}
 
 
+def test_repeated_lines_of_separated_values(spark):
+    draw = random.Random(8)
+    rows = [[str(draw.randrange(10**6)) for _ in range(30)] for _ in range(60)]  # invented values
+    near = [[str(draw.randrange(10**6)), *row[1:]] for row in rows]
+    texts = ["\n".join(",".join(row) for row in table) for table in (rows, near)]
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {0: 0, 1: len(near)}
+
+
 def test_languages(spark):
     draw = random.Random(1)
     syllables = {"aa": ["ka", "mo", "ti"], "bb": ["sch", "ung", "er"], "cc": ["eau", "oi", "que"]}  # invented languages
