@@ -138,6 +138,17 @@ def test_repeated_lines_of_separated_values(spark):
     assert {r.doc_id: r.n_removed for r in found.collect()} == {0: 0, 1: len(near)}
 
 
+def test_repeated_lines_of_one_template(spark):
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+    common = " ".join(word() for _ in range(24))
+    lines = [f"{common} {word()} {word()} {word()} {word()}" for _ in range(400)]
+    near = [line[:-1] + "0" for line in lines]
+    found = line_dedup.repeated_lines(spark.createDataFrame([(0, "\n".join(lines)), (1, "\n".join(near))], "doc_id long, text string"))
+    removed = {r.doc_id: r.n_removed for r in found.collect()}
+    assert removed[0] == 0 and removed[1] >= 0.99 * len(near)
+
+
 def test_languages(spark):
     draw = random.Random(1)
     syllables = {"aa": ["ka", "mo", "ti"], "bb": ["sch", "ung", "er"], "cc": ["eau", "oi", "que"]}  # invented languages
