@@ -67,7 +67,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_colu
     """Each query's ``k`` nearest other vectors: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Ties go to the smaller id. Null and zero vectors, vectors with null or
-    non-finite components and vectors shorter than the longest ones take no
+    non-finite components and vectors of another length than most take no
     part, nor do rows without an id. An id given twice is one vector. More
     tables or probes raise recall and cost.
     """
@@ -75,12 +75,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_colu
     def usable(table: DataFrame) -> DataFrame:
         table = table.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("v"))
         finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        return table.where(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0)).dropDuplicates(["id"])
+        return table.where(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0))
 
     vectors, queries = usable(vectors), usable(queries)
     longest = F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x)))
-    scale, dimensions, count = vectors.agg(longest, F.max(F.size("v")), F.count("*")).first()
-    dimensions, blocks = dimensions or 1, -(-count // BLOCK) or 1
+    usual = vectors.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    dimensions = usual["size"] if usual else 1
+    vectors, queries = (t.where(F.size("v") == dimensions).dropDuplicates(["id"]) for t in (vectors, queries))
+    scale, count = vectors.agg(longest, F.count("*")).first()
+    blocks = -(-count // BLOCK) or 1
     hashing = Hashing(dimensions, (scale or 1.0) * (1 + 1e-9), tables, cuts, width, seed)
 
     def place(query: bool):
@@ -109,7 +112,6 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_colu
 
         return run
 
-    vectors, queries = (t.where(F.size("v") == dimensions) for t in (vectors, queries))
     stored, asked = (t.mapInArrow(place(q), f"id long, table int, block long, buckets array<long>, v {dict(t.dtypes)['v']}") for t, q in ((vectors, False), (queries, True)))
     # A block that holds a very common bucket is cut into parts; queries go to all parts.
     key = ["table", "block"]

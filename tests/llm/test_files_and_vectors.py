@@ -79,3 +79,11 @@ def test_nearest_vectors(spark):
         assert own == sorted(own, key=lambda r: (-r.score, r.vec_id))
     assert hits >= 0.9 * 300
     assert nearest.nearest_vectors(table.where("false"), table).count() == 0
+
+
+def test_a_longer_vector_does_not_displace_the_others(spark):
+    draw = np.random.default_rng(7)
+    rows = [(i, draw.standard_normal(8).tolist()) for i in range(50)] + [(3, [1.0] * 9), (99, [1.0] * 9)]  # two deliberately malformed rows
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.nearest_vectors(table, table.where("vec_id in (3, 4, 99)"), k=3).collect()
+    assert sorted((r.query_id, r["rank"]) for r in found) == [(q, i) for q in (3, 4) for i in (1, 2, 3)]
