@@ -69,20 +69,20 @@ def _pattern(text: str, start: int) -> str | None:
     return " ".join(words[-2:]).lower() if len(words) > 1 else None
 
 
-def _mentions(text: str, spans: list[tuple[int, int, int]], least_digits: int) -> list[dict]:
-    """Seeds and other identifier-like tokens, each with the pattern before it."""
+def _mentions(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
+    """Seeds and other tokens with an @ or a digit, each with the pattern before it."""
     out = [{"pattern": _pattern(text, s), "instance": text[s:e], "seed": True, "start": s, "end": e} for s, _, e in spans]
     covered = 0
     for m in TOKEN.finditer(text):
         while covered < len(spans) and max(e for _, _, e in spans[covered : covered + 1]) <= m.start():
             covered += 1
         start, end = m.span()
-        while start < end and not text[start].isalnum():
+        while start < end and not (text[start].isalnum() or text[start] == "@"):
             start += 1
         while end > start and not text[end - 1].isalnum():
             end -= 1
         token = text[start:end]
-        if sum(map(str.isdigit, token)) >= least_digits and not any(s < end and start < e for s, _, e in spans[max(0, covered - 1) : covered + 4]):
+        if ("@" in token or DIGIT.search(token)) and not any(s < end and start < e for s, _, e in spans[max(0, covered - 1) : covered + 4]):
             out.append({"pattern": _pattern(text, start), "instance": token, "seed": False, "start": start, "end": end})
     return [m for m in out if m["pattern"] is not None]
 
@@ -93,7 +93,7 @@ FINDINGS = (
 )
 
 
-def _find(least_digits: int):
+def _find():
     kinds = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
     mentions = pa.list_(pa.struct([("pattern", pa.string()), ("instance", pa.string()), ("seed", pa.bool_()), ("start", pa.int32()), ("end", pa.int32())]))
 
@@ -106,7 +106,7 @@ def _find(least_digits: int):
                 listed = ",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in spans)
                 counts = [sum(k == i for _, k, _ in spans) for i in range(4)]
                 digest = hashlib.sha256(listed.encode()).hexdigest()
-                found = _mentions(text, spans, least_digits) if spans or DIGIT.search(text) else []
+                found = _mentions(text, spans) if spans or "@" in text or DIGIT.search(text) else []
                 rows.append((node, *counts, digest, [{"start": s, "kind": k, "end": e} for s, k, e in spans], found))
             types = [pa.int64()] * 5 + [pa.string(), kinds, mentions]
             names = [c.split()[0] for c in FINDINGS.split(", ")]
@@ -136,7 +136,7 @@ def score_patterns(graph: DataFrame, rounds: int = 3, smoothing: float = 1.0, le
     return patterns
 
 
-def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", confidence: float = 0.8, least_digits: int = 6) -> DataFrame:
+def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", confidence: float = 0.8) -> DataFrame:
     """Per document: counts by kind, a digest of the rules' findings and ``spans`` with all findings.
 
     ``spans`` lists ``kind:start:end`` in code points, end exclusive, by start
@@ -145,13 +145,18 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
     """
     spark, folder = documents.sparkSession, work_folder(documents.sparkSession, "personal")
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    texts.mapInArrow(_find(least_digits), FINDINGS).write.parquet(f"{folder}/findings")
+    texts.mapInArrow(_find(), FINDINGS).write.parquet(f"{folder}/findings")
     findings = spark.read.parquet(f"{folder}/findings")
     mentions = findings.where(F.size("mentions") > 0).select("doc_id", F.inline("mentions"))
     graph = mentions.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
-    trusted = score_patterns(graph).where(F.col("confidence") >= confidence)
+    # A token can only be what a pattern introduces if it has an @ or digits as the pattern's seeds do.
+    at, digit = F.col("instance").contains("@"), F.col("instance").rlike("[0-9]")
+    shapes = graph.where("seed").groupBy("pattern").agg(F.max(at).alias("with_at"), F.max(digit).alias("with_digit"))
+    fits = (F.col("with_at") & at) | (F.col("with_digit") & digit)
+    graph = graph.join(shapes, "pattern", "left").where(F.col("seed") | F.col("with_at").isNull() | fits).select("pattern", "instance", "seed")
+    trusted = score_patterns(graph).where(F.col("confidence") >= confidence).join(shapes, "pattern")
     learned = (
-        mentions.where("not seed").join(trusted, "pattern").groupBy("doc_id").agg(F.collect_set(F.struct("start", F.lit(4).alias("kind"), "end")).alias("learned"))
+        mentions.where("not seed").join(trusted, "pattern").where(fits).groupBy("doc_id").agg(F.collect_set(F.struct("start", F.lit(4).alias("kind"), "end")).alias("learned"))
     )
     spans = F.array_sort(F.concat("spans", F.coalesce("learned", F.array().cast("array<struct<start:int,kind:int,end:int>>"))))
     names = F.array(*map(F.lit, KINDS))

@@ -204,6 +204,15 @@ def test_learned_contexts(spark):
     assert spans[99] == "context:22:34" and spans[98] == ""
 
 
+def test_learned_contexts_of_short_identifiers(spark):
+    # invented mails; the seeds have no digits
+    seeds = [(i, f"please write to me at {a}{b}@mail.example today") for i, (a, b) in enumerate((a, b) for a in "abcde" for b in "vwxyz")]
+    more = [(97, "please write to me at jane@intranet today"), (98, "please write to me at @jane, today"), (99, "please write to me at 5 today")]
+    table = spark.createDataFrame([*seeds, *more], "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in personal_data.find_personal_data(table).collect()}
+    assert (spans[97], spans[98], spans[99]) == ("context:22:35", "context:22:27", "")
+
+
 def test_empty_tables(spark, documents):
     nothing, items = documents.where("false"), spark.createDataFrame([], "item_id long, text string")
     results = [
