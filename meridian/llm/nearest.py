@@ -9,6 +9,11 @@ by the exact inner product.
 
 Vectors are first scaled into the unit ball and completed with one coordinate
 to unit length, so that the largest inner product is the smallest distance.
+Short vectors would all shrink towards one point, so each range of norms has a
+scale and buckets of its own, and a query visits its buckets in every range.
+Ranges of few vectors are searched whole: the longest vectors are few, and have
+large products even with queries that point elsewhere. Queries that still meet
+too few vectors are compared with all.
 Buckets are searched in blocks of bounded size: a bucket with very many vectors
 is spread over several tasks, and only each block's best candidates move on.
 """
@@ -24,26 +29,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.llm.text import mix
+from meridian.session import work_folder
 
 BLOCK = 1 << 15
+FEW = 1 << 12  # ranges of norms with so many vectors at most are searched whole
 
 
 class Hashing:
     """Random projections of ``tables`` tables, ``cuts`` each, with cells of the given width."""
 
-    def __init__(self, dimensions: int, scale: float, tables: int, cuts: int, width: float, seed: int):
+    def __init__(self, dimensions: int, tables: int, cuts: int, width: float, seed: int):
         draw = np.random.default_rng(seed)
-        self.scale, self.width = scale, width
+        self.width = width
         self.directions = draw.standard_normal((tables, dimensions + 1, cuts))
         self.shifts = draw.uniform(0, width, (tables, cuts))
 
-    def places(self, vectors: np.ndarray, query: bool) -> np.ndarray:
-        """Projections in units of cells: tables x vectors x cuts."""
-        if query:  # only a query's direction matters
+    def places(self, vectors: np.ndarray, scales: np.ndarray | None) -> np.ndarray:
+        """Projections in units of cells, of queries if there are no scales: tables x vectors x cuts."""
+        if scales is None:  # only a query's direction matters
             unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
             unit = np.hstack([unit, np.zeros((len(unit), 1))])
         else:
-            unit = vectors / self.scale
+            unit = vectors / scales[:, None]
             unit = np.hstack([unit, np.sqrt(np.clip(1 - (unit**2).sum(axis=1, keepdims=True), 0, None))])
         return (unit @ self.directions + self.shifts[:, None]) / self.width
 
@@ -78,19 +85,22 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_colu
         return table.where(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0))
 
     vectors, queries = usable(vectors), usable(queries)
-    longest = F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x)))
     usual = vectors.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
     dimensions = usual["size"] if usual else 1
     vectors, queries = (t.where(F.size("v") == dimensions).dropDuplicates(["id"]) for t in (vectors, queries))
-    scale, count = vectors.agg(longest, F.count("*")).first()
-    blocks = -(-count // BLOCK) or 1
-    hashing = Hashing(dimensions, (scale or 1.0) * (1 + 1e-9), tables, cuts, width, seed)
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
+    # Norms in one range differ by less than a fifth; those too small or large for their square share the outer ranges.
+    vectors = vectors.withColumn("norm", F.greatest(F.lit(1e-150), F.least(F.lit(1e150), norm))).withColumn("span", F.floor(F.log2("norm") * 4 + 0.5).cast("int"))
+    spans = vectors.groupBy("span").agg(F.max("norm").alias("scale"), F.count("*").alias("n")).collect()  # four rows for each doubling of the norm at most
+    scales, count = {r.span: r.scale * (1 + 1e-9) for r in spans}, sum(r.n for r in spans)
+    few, blocks = [r.span for r in spans if r.n <= FEW], -(-count // BLOCK) or 1
+    hashing = Hashing(dimensions, tables, cuts, width, seed)
 
     def place(query: bool):
         def run(batches):
             for batch in batches:
                 values = batch.column("v").flatten().to_numpy().astype(float).reshape(-1, dimensions)
-                places = hashing.places(values, query)
+                places = hashing.places(values, None if query else np.array([scales[s] for s in batch.column("span").to_pylist()]))
                 for table in range(tables):
                     codes = hashing.probes(places[table], probes) if query else hashing.codes(np.floor(places[table]))[:, None]
                     owner, codes = np.repeat(np.arange(len(values)), codes.shape[1]), codes.ravel()
@@ -103,6 +113,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_colu
                     yield pa.RecordBatch.from_pydict(
                         {
                             "id": batch.column("id").take(rows),
+                            "span": batch.column("span").take(rows),
                             "table": pa.array(np.full(len(rows), table), pa.int32()),
                             "block": pa.array(block[heads]),
                             "buckets": pa.ListArray.from_arrays(pa.array(np.append(heads, len(codes)), pa.int32()), pa.array(codes)),
@@ -112,15 +123,34 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_colu
 
         return run
 
-    stored, asked = (t.mapInArrow(place(q), f"id long, table int, block long, buckets array<long>, v {dict(t.dtypes)['v']}") for t, q in ((vectors, False), (queries, True)))
+    stored, asked = (t.mapInArrow(place(q), f"id long, span int, table int, block long, buckets array<long>, v {dict(t.dtypes)['v']}") for t, q in ((vectors.drop("norm").where(~F.col("span").isin(few)), False), (queries.withColumn("span", F.lit(0)), True)))
     # A block that holds a very common bucket is cut into parts; queries go to all parts.
-    key = ["table", "block"]
+    key = ["span", "table", "block"]
     parts = stored.groupBy(*key).agg(F.ceil(F.count("*") / (2 * BLOCK)).cast("int").alias("parts"))
     stored = stored.join(parts, key).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    pieces = parts.select(*key, F.col("parts").alias("pieces"))
-    asked = asked.join(pieces, key).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    pieces = parts.select(*[F.col(c).alias(c) for c in key], F.col("parts").alias("pieces"))
+    asked = asked.drop("span").join(pieces, ["table", "block"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
     key = [*key, "part"]
-    found = asked.groupBy(*key).cogroup(stored.groupBy(*key)).applyInPandas(lambda q, s: _rerank(q, s, k), "query_id long, vec_id long, score double")
+    folder, pairs = work_folder(vectors.sparkSession, "nearest"), "query_id long, vec_id long, score double"
+    asked.groupBy(*key).cogroup(stored.groupBy(*key)).applyInPandas(lambda q, s: _rerank(q, s, k), pairs).distinct().write.parquet(f"{folder}/found")
+    found = vectors.sparkSession.read.schema(pairs).parquet(f"{folder}/found")
+
+    def search_whole(queries: DataFrame, vectors: DataFrame) -> DataFrame:
+        """The best of each block of vectors for each query; both sides are cut into blocks."""
+        parts = -(-queries.count() // FEW) or 1
+        one, every = F.array(F.lit(0).cast("long")).alias("buckets"), lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+        own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+        asked = queries.select("id", "v", one, own(parts).alias("part"), every(blocks).alias("block"))
+        stored = vectors.select("id", "v", one, own(blocks).alias("block"), every(parts).alias("part"))
+        return asked.groupBy("part", "block").cogroup(stored.groupBy("part", "block")).applyInPandas(lambda q, s: _rerank(q, s, k), pairs)
+
+    if few:
+        search_whole(queries, vectors.where(F.col("span").isin(few))).write.parquet(f"{folder}/few")
+        found = found.union(vectors.sparkSession.read.schema(pairs).parquet(f"{folder}/few"))
+    enough = found.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") >= k)
+    short = queries.join(enough, "id", "left_anti")
+    if len(few) < len(spans) and not short.isEmpty():
+        found = found.union(search_whole(short, vectors)).distinct()
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

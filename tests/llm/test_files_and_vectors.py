@@ -87,3 +87,23 @@ def test_a_longer_vector_does_not_displace_the_others(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = nearest.nearest_vectors(table, table.where("vec_id in (3, 4, 99)"), k=3).collect()
     assert sorted((r.query_id, r["rank"]) for r in found) == [(q, i) for q in (3, 4) for i in (1, 2, 3)]
+
+
+@pytest.mark.parametrize("outlier", [False, True])
+def test_nearest_vectors_of_very_different_norms(spark, outlier, monkeypatch):
+    monkeypatch.setattr(nearest, "FEW", 100)  # most ranges of this small table are hashed
+    draw = np.random.default_rng(8)
+    values = draw.standard_normal((3000, 64))
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    if outlier:
+        values[7] *= 1000
+    else:
+        values *= draw.lognormal(size=(3000, 1))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_vectors(table, table.where("vec_id % 20 = 0"), k=20).collect()
+    hits = 0
+    for query in range(0, 3000, 20):
+        scores = values @ values[query]
+        scores[query] = -np.inf
+        hits += len({r.vec_id for r in found if r.query_id == query} & set(np.argsort(-scores)[:20].tolist()))
+    assert len(found) == 3000 and hits >= 0.95 * 3000
