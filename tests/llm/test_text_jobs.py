@@ -138,6 +138,11 @@ def test_repeated_lines_of_separated_values(spark):
     assert {r.doc_id: r.n_removed for r in found.collect()} == {0: 0, 1: len(near)}
 
 
+def test_repeated_rules_of_different_length(spark):
+    found = line_dedup.repeated_lines(spark.createDataFrame([(0, "-" * 10), (1, "-" * 40), (2, "=" * 40)], "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {0: 0, 1: 1, 2: 0}
+
+
 def test_repeated_lines_of_one_template(spark):
     draw = random.Random(4)
     word = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6))
