@@ -1,6 +1,6 @@
 """Turns raw documents into a training mix, in five stages.
 
-1. Documents without a recognisable language go.
+1. Documents without text or without any letter go.
 2. Lines that nearly repeat an earlier line go, and documents left without text.
 3. Of each group of near copies, the document with the smallest id stays.
 4. Documents that hold benchmark passages go.
@@ -30,9 +30,12 @@ def _measured(documents: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in one of the labelled languages; null and letterless texts go."""
+    """Documents whose text has a letter, whatever its language; only null and letterless texts go."""
+    model = fit(docs.select("text", "lang"))
+    if not model[0]:  # nothing is labelled, so no language can be named
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     packed = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    found = identify(packed, fit(docs.select("text", "lang")), ["row"])
+    found = identify(packed, model, ["row"])
     return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 

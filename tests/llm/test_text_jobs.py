@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from meridian.llm import decontaminate, jaccard_join, language_id, line_dedup, mixing, personal_data, substring_dedup
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -167,6 +168,11 @@ def test_languages(spark):
     assert min((code[a] != code[b]).sum() for a in range(12) for b in range(a)) >= 8
 
 
+def test_documents_without_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "éß", None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [1, 4]
+
+
 def test_mixing(spark, documents):
     assert mixing.source_targets({None: 10, "b": 60, "a": 30}, (5, 2, 1), 3) == pytest.approx({"a": 62.5, "b": 25, None: 12.5})
     assert mixing.source_targets({"a": 10, "b": 90}, (5, 2, 1), 3) == pytest.approx({"a": 30, "b": 70})
