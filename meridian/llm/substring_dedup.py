@@ -1,12 +1,12 @@
-"""Removes passages that earlier documents already hold, with prefix-partitioned suffix trees.
+"""Removes passages that earlier documents already hold, by hashes of fixed windows of words.
 
-Every word starts a suffix. Suffixes are dealt into groups that fit in memory by
-their first words: one word where it is rare, up to four where it is common.
-Each group then holds whole subtrees of the corpus's suffix tree. A repeated
-passage of at least ``width`` words is an internal node at least that deep, and
-all of the node's suffixes agree on their first ``width`` words. A subtree is
-therefore only built down to that depth, and adjoining nodes along a document
-are joined into its maximal repeats.
+Every word starts a window of ``width`` words. Windows are dealt into groups that
+fit in memory by their first words: one word where it is rare, up to four where
+it is common. Each group sorts the hashes of its windows; equal ones are
+repeats. No suffix tree is built: every repeated passage of at least ``width``
+words consists of such windows, so they decide alone what is removed. Repeats
+that adjoin in a document are joined into one span, also if they come from
+different documents.
 
 Each task settles repeats among its own documents first and passes on one
 document per passage, so a passage shared by very many documents adds one
@@ -102,7 +102,7 @@ def _suffixes(width: int, groups: int, counts: np.ndarray):
 
 
 def _repeats_in_group(table: pa.Table) -> pa.Table:
-    """The subtrees of one group, cut at the window's depth: which suffixes follow an earlier document."""
+    """The equal windows of one group: which of them follow an earlier document."""
     settled = table.filter(table.column("doc_id").is_valid()).select(["doc_id", "removed"])
     table = table.filter(table.column("hashes").is_valid())
     nodes, removed = [], []
