@@ -148,15 +148,14 @@ class Model(NamedTuple):
     offset: float
 
 
-def fit(examples: DataFrame, texts_per_class: int = 1500, longest: int = 20_000) -> Model | None:
-    """Learns from the columns ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+def fit(documents: DataFrame, labels: DataFrame, texts_per_class: int = 1500, longest: int = 20_000) -> Model | None:
+    """Learns from the ``text`` of documents whose ``doc_id`` has the label ``toxic``, 0 or 1.
 
-    Reads up to ``texts_per_class`` texts of each class, picked by a hash of their id,
-    of up to ``longest`` characters. Other labels, nulls and empty texts are
-    ignored. Without examples of both classes there is no model.
+    ``texts_per_class`` ids of each class are picked by a hash. Their texts are read
+    if they have up to ``longest`` characters. Other labels, nulls and empty texts
+    are ignored. Without examples of both classes there is no model.
     """
-    usable = examples.where(F.length("text").between(1, longest))
-    picks = [usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(texts_per_class).select("text", "toxic") for label in (0, 1)]
+    picks = [labels.where(F.col("toxic") == label).select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts_per_class) for label in (0, 1)]
 
     def learn(batches):
         table = pa.Table.from_batches(batches)
@@ -165,7 +164,8 @@ def fit(examples: DataFrame, texts_per_class: int = 1500, longest: int = 20_000)
             weights, offset = train(table.column("text").to_pylist(), toxic)
             yield pa.RecordBatch.from_pydict({"weights": pa.array([weights.tobytes()]), "offset": pa.array([offset])})
 
-    sample = picks[0].union(picks[1]).withColumn("toxic", F.col("toxic").cast("int"))
+    picked = F.broadcast(picks[0].union(picks[1]).withColumn("toxic", F.col("toxic").cast("int")))  # a few thousand ids at any size
+    sample = documents.where(F.length("text").between(1, longest)).select("doc_id", "text").join(picked, "doc_id").select("text", "toxic")
     found = sample.repartition(1).sortWithinPartitions("toxic", "text").mapInArrow(learn, "weights binary, offset double").first()
     return found and Model(np.frombuffer(found.weights, np.float32), found.offset)
 
@@ -201,6 +201,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic each document is, learned from two thirds of the labels; ``held_out`` marks the other documents."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    found = score(documents.withColumn("held_out", held_out), fit(documents.join(labels, "doc_id")))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    found = score(documents.withColumn("held_out", held_out), fit(documents, labels))
     return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -128,7 +128,8 @@ def invented_reviews(count, seed):
 
 def test_unseen_misspellings_are_toxic(spark):
     columns = "doc_id long, text string, toxic int"
-    model = toxicity.fit(spark.createDataFrame(invented_reviews(600, 1), columns))
+    examples = spark.createDataFrame(invented_reviews(600, 1), columns)
+    model = toxicity.fit(examples, examples)
     held_out = toxicity.score(spark.createDataFrame(invented_reviews(200, 2), columns), model).collect()
     assert np.mean([(r.score >= 0.5) == r.toxic for r in held_out]) > 0.9
     odd = spark.createDataFrame([(1, "you grobzakky"), (2, None), (3, "?!"), (4, ""), (5, "lemon " * 100_000 + "grobbzak")], "doc_id long, text string").withColumn("score", F.lit("clash"))
@@ -138,5 +139,5 @@ def test_unseen_misspellings_are_toxic(spark):
 
 def test_no_model_without_both_classes(spark):
     rows = spark.createDataFrame([(1, "good", 0), (2, None, 1), (3, "fine", None)], "doc_id long, text string, toxic int")
-    assert toxicity.fit(rows) is None
+    assert toxicity.fit(rows, rows) is None
     assert [r.score for r in toxicity.score(rows, None).collect()] == [0.0] * 3
