@@ -1,8 +1,10 @@
 """Removes passages that earlier documents already hold, by hashes of fixed windows of words.
 
 Every word starts a window of ``width`` words. Windows are dealt into groups that
-fit in memory by their first words: one word where it is rare, up to four where
-it is common. Each group sorts the hashes of its windows; equal ones are
+fit in memory by the words at their anchor, the place within them that a hash
+picks: one word where it is rare, up to four where it is common. Neighbouring
+windows mostly share an anchor, so a long repeat lies in a few groups, however
+many there are. Each group sorts the hashes of its windows; equal ones are
 repeats. No suffix tree is built: every repeated passage of at least ``width``
 words consists of such windows, so they decide alone what is removed. Repeats
 that adjoin in a document are joined into one span, also if they come from
@@ -52,6 +54,21 @@ def _group_of(hashes: np.ndarray, counts: np.ndarray, groups: int) -> np.ndarray
     return (mix(chosen) % np.uint64(groups)).astype(np.int64)
 
 
+def _anchors(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each window of ``width`` words, the place within it whose next words have the least hash.
+
+    Equal windows have the same anchor, and neighbouring windows mostly share theirs.
+    """
+    order = _prefixes(hashes, PREFIX_WORDS)
+    count = len(hashes) - width + 1
+    least, anchor = order[:count].copy(), np.arange(count)
+    for step in range(1, max(1, width - PREFIX_WORDS + 1)):
+        lower = order[step : step + count] < least
+        least[lower] = order[step : step + count][lower]
+        anchor[lower] = np.flatnonzero(lower) + step
+    return anchor
+
+
 GROUPED = "group long, doc_id long, removed binary, ids array<long>, sizes array<int>, hashes binary, positions binary"
 REMOVED = "doc_id long, removed binary"
 
@@ -74,7 +91,7 @@ def _suffixes(width: int, groups: int, counts: np.ndarray):
                 if not len(whole):
                     continue
                 window = window_hashes(words.hashes, width)[whole]
-                group = _group_of(words.hashes, counts, groups)[whole]
+                group = _group_of(words.hashes, counts, groups)[_anchors(words.hashes, width)[whole]]
                 document = ids[start:stop][words.rows[whole]]
                 place = whole - words.bounds[words.rows[whole]]
                 order = np.lexsort((document, window))
@@ -136,6 +153,8 @@ def _repeats_in_group(table: pa.Table) -> pa.Table:
 
 def repeated_windows(documents: DataFrame, width: int = 13, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id`` and ``removed``: packed word positions at which a window starts that a smaller id also holds."""
+    if width < PREFIX_WORDS:
+        raise ValueError(f"windows need at least {PREFIX_WORDS} words")
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).where("id is not null and text is not null")
 
     def add(table: np.ndarray, batch: pa.RecordBatch) -> None:
