@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from meridian.schemas import flat_schema
 
-from meridian.functions.numbers import NUMBER_TEXT, lenient_double
+from meridian.functions.numbers import lenient_double, readable_double
 
 MAPPING_SCHEMA = flat_schema("device_id string, unique_instance_device_id string")
 SCORE_FEED_SCHEMA = flat_schema(
@@ -121,10 +121,8 @@ def score_verdict_consistency(scores: DataFrame) -> DataFrame:
     rows say pirated, not pirated or nothing. Text that is not a number in
     [0, 1] lands in the null bucket.
     """
-    text = F.col("piracy_score")
-    value = lenient_double(text)
-    readable = text.rlike(NUMBER_TEXT) & ~F.isnan(value) & value.between(0.0, 1.0)
-    bucket = F.when(readable, F.least(F.floor(value * 10), F.lit(9)) / 10.0)
+    value = readable_double("piracy_score")
+    bucket = F.when(~F.isnan(value) & value.between(0.0, 1.0), F.least(F.floor(value * 10), F.lit(9)) / 10.0)
     return (
         scores.select(bucket.alias("score_bucket"), "is_pirated")
         .groupBy("score_bucket")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.hashing import encode_key, hash_order_key
 from meridian.operators import regression as ops
+from meridian.operators.moments import combined, fit_errors, fit_moments, moments_by, read_moments
 from meridian.operators.ranking import rank_within
 from meridian.session import work_folder
 from meridian.sinks.writers import INTERMEDIATE_RETENTION_DAYS, write_table
@@ -151,24 +152,47 @@ def cross_validate_regression(spark: SparkSession, folder: str, k: int = 5, seed
     features = _features(valid)
     order = hash_order_key(str(seed), "folds", encode_key([KEY]))
     numbered = rank_within(valid, [], [order.asc(), F.col(KEY).asc()], "__number")
-    path = f"{work_folder(spark, 'folds')}/rows"
-    write_table(numbered.withColumn("fold", (F.col("__number") % k + 1).cast("int")).drop("__number"), path)
-    rows = read_stored(spark, path)
-    sizes = dict(rows.groupBy("fold").count().collect())  # one number per fold
-    total = sum(sizes.values())
-    result = None
+    folds = numbered.withColumn("fold", (F.col("__number") % k + 1).cast("int"))
+    parts = {row["fold"]: read_moments(row) for row in moments_by(folds, "fold", [*features, LABEL]).collect()}  # one small matrix a fold
+    total = sum(part.n for part in parts.values())
+    rows = []
     for fold in range(1, k + 1):
-        n_test = sizes.get(fold, 0)
-        if 0 < n_test < total:
-            model = ops.fit_linear(rows.where(F.col("fold") != fold), features, LABEL)
-            errors = ops.regression_metrics(ops.predict(model, rows.where(F.col("fold") == fold), features), LABEL)
-        else:
-            errors = spark.createDataFrame([(None, None)], "mse double, r2 double")
-        row = errors.select(
-            F.lit(fold).alias("fold"), F.lit(total - n_test).cast("long").alias("n_train"), F.lit(n_test).cast("long").alias("n_test"), "mse", "r2"
-        )
-        result = row if result is None else result.unionByName(row)
-    return result
+        others = combined(part for other, part in parts.items() if other != fold)
+        n_test = parts[fold].n if fold in parts else 0
+        errors = fit_errors(fit_moments(others), parts[fold]) if n_test and others else (None, None)
+        rows.append((fold, total - n_test, n_test, *errors))
+    return spark.createDataFrame(rows, "fold int, n_train long, n_test long, mse double, r2 double")
+
+
+REFIT_SCHEMA = "batch int, n_new long, n_total long, mse_new double, mse_fit double"
+
+
+def refit(rows: DataFrame, batch: int, state: str) -> DataFrame:
+    """Adds a batch of training rows to a stored model; returns one row of ``REFIT_SCHEMA``, none if no row is usable.
+
+    Only the batch itself is read, and from ``state`` the sums of earlier batches.
+    A batch delivered again replaces its own sums. The renewed model, its terms and
+    errors, is written to ``<state>/models/batch=<number>``. ``mse_new`` tests the
+    model of the earlier batches on this one, which it has not seen.
+    """
+    spark = rows.sparkSession
+    features = _features(rows)
+    added = moments_by(valid_training_rows(rows).withColumn("batch", F.lit(batch)), "batch", [*features, LABEL])
+    write_table(added.drop("batch"), f"{state}/sums/batch={batch}")
+    stored = spark.read.schema("n long, mean array<double>, cross array<double>, batch int").parquet(f"{state}/sums")
+    parts = {row["batch"]: read_moments(row) for row in stored.where(F.col("batch") <= batch).collect()}  # one small matrix a batch
+    if batch not in parts:
+        return spark.createDataFrame([], REFIT_SCHEMA)
+    new, earlier = parts[batch], combined(part for number, part in parts.items() if number < batch)
+    every = combined(parts.values())
+    fit = fit_moments(every)
+    mse_fit, r2_fit = fit_errors(fit, every)
+    before = fit_moments(earlier) if earlier else None
+    mse_new = fit_errors(before, new)[0] if before and before.unique else None
+    terms = [("term", "intercept", fit.intercept), *(("term", name, float(v)) for name, v in zip(features, fit.coefficients, strict=True))]
+    metrics = [("metric", name, value) for name, value in (("n", float(every.n)), ("mse", mse_fit), ("r2", r2_fit), ("mse_new", mse_new))]
+    write_table(spark.createDataFrame(terms + metrics, "kind string, name string, value double").coalesce(1), f"{state}/models/batch={batch}")
+    return spark.createDataFrame([(batch, new.n, every.n, mse_new, mse_fit)], REFIT_SCHEMA)
 
 
 def save_model(run: TrainingRun, path: str) -> str:

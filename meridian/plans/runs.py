@@ -30,7 +30,9 @@ from meridian.sinks.writers import (
     with_retries,
     WRITTEN_ON,
     read_live_outputs,
+    stored_dates,
     write_dated,
+    write_dates,
     write_output,
     write_partitions,
 )
@@ -157,12 +159,12 @@ def scheduled_run(
     3. reads the written extract back and writes each device's k most recent
        addresses dated D.
     Run mode and version are resolved once and used for every path. Each step
-    is retried up to three times; only one run executes at a time.
+    is retried up to three times; only one run executes at a time. Without any
+    activity, the outputs are empty; the run date is then today unless given.
     """
     activity = telemetry.load_activity(spark, folder)
     run_day = _to_date(run_date if run_date is not None else telemetry.default_run_date(activity), spark)
-    if run_day is None:
-        raise ValueError("no run date given and the activity table is empty")
+    run_day = run_day or _to_date(F.current_date(), spark)
     paths = RunPaths.resolve(output_root, version, run_mode)
     with exclusive_run(spark, paths.lock):
         run_activity_extract(spark, folder, paths, run_day, mode)
@@ -202,7 +204,12 @@ def written_backfill_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def written_recent_device_ips(spark: SparkSession, folder: str) -> DataFrame:
     """Consolidates the last 31 filed days through a written extract; returns the written output."""
-    return scheduled_run(spark, folder, work_folder(spark, "recent"), mode="backfill")
+    paths = RunPaths.resolve(work_folder(spark, "recent"))
+    day = _to_date(telemetry.default_run_date(telemetry.load_activity(spark, folder)), spark)
+    if day is None:
+        return spark.createDataFrame([], RUN_OUTPUT_SCHEMA).drop("run_date")
+    run_activity_extract(spark, folder, paths, day, "backfill")
+    return run_consolidation(spark, paths, day)
 
 
 def written_monthly_devices(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,18 +247,6 @@ def scheduled_device_ip_run(spark: SparkSession, folder: str) -> DataFrame:
     return scheduled_run(spark, folder, work_folder(spark, "scheduled"))
 
 
-def written_dates(spark: SparkSession, root: str, date_col: str) -> set[_dt.date]:
-    """Dates whose output has been committed under ``root``; empty when nothing is there yet."""
-    try:
-        df = spark.read.parquet(root)
-    except Exception as exc:  # nothing written yet is the normal first-run case
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return set()
-        raise
-    # partition values only: one per committed date
-    return {r[0] for r in df.select(date_col).distinct().collect()}
-
-
 def backfill(
     spark: SparkSession,
     folder: str,
@@ -278,7 +273,7 @@ def backfill(
     else:
         wanted = sorted({_to_date(d, spark) for d in run_dates})
     output_root = f"{output_root.rstrip('/')}/{mode.lower()}-{k}"
-    done = written_dates(spark, output_root, "run_date")
+    done = stored_dates(spark, output_root, "run_date")
     todo = [d for d in wanted if not resume or d not in done]
     span = 1 if mode.lower() == "daily" else 31
     for start in range(0, len(todo), chunk):
@@ -287,10 +282,8 @@ def backfill(
         # only the filing days these run dates read: the scan prunes the rest
         days = in_date_range(activity, "event_date", part[0] - _dt.timedelta(days=span), part[-1] - _dt.timedelta(days=1))
         rows = tag_privacy(telemetry.recent_ips_for_run_dates(days, dates, mode, k))
-        for day in done.intersection(part):  # a date that has no rows any more would keep its old ones
-            spark.createDataFrame([], rows.drop("run_date").schema).write.mode("overwrite").parquet(f"{output_root}/run_date={day}")
-        with_retries(lambda rows=rows: write_partitions(rows, output_root, ["run_date"], ["device_id"]))
-    if not written_dates(spark, output_root, "run_date").intersection(wanted):
+        with_retries(lambda rows=rows, part=part: write_dates(rows, output_root, "run_date", part))
+    if not stored_dates(spark, output_root, "run_date").intersection(wanted):
         return spark.createDataFrame([], RUN_OUTPUT_SCHEMA)
     # a partition column is read last, so the columns are put back in order
     result = spark.read.schema(RUN_OUTPUT_SCHEMA).parquet(output_root)
@@ -314,12 +307,13 @@ def monthly_backfill(
     Rerunning an end date replaces only its output; outputs of other end
     dates already under ``output_root`` stay as they are and are not returned.
     """
+    days = None if end_dates is None else sorted({_to_date(d, spark) for d in end_dates})
     rows = tag_privacy(devices.monthly_devices_backfill_frame(spark, folder, end_dates, months))
-    with_retries(lambda: write_partitions(rows, output_root, ["end_date"], ["device_id"], hash_clustered=True))
+    with_retries(lambda: write_dates(rows, output_root, "end_date", days or (), hash_clustered=True))
     schema = StructType([StructField("end_date", DateType()), *[f for f in rows.schema.fields if f.name != "end_date"]])
     result = spark.read.schema(schema).parquet(output_root)
-    if end_dates is not None:
-        result = result.where(F.col("end_date").isin(sorted({_to_date(d, spark) for d in end_dates})))
+    if days is not None:
+        result = result.where(F.col("end_date").isin(days))
     return result.select(*schema.fieldNames())
 
 

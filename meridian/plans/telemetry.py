@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.functions.dates import DateLike, day_after_latest, run_range
+from meridian.functions.dates import DateLike, as_date, day_after_latest, run_range
 from meridian.functions.hashing import fresh_secret
 from meridian.operators import activity as activity_ops
 from meridian.operators import telemetry as ops
@@ -25,7 +25,7 @@ from meridian.operators.scores import attach_scores, distinct_score_texts, score
 from meridian.operators.scores import score_join_diagnostics as join_diagnostics
 from meridian.operators.scores import score_verdict_consistency as verdict_consistency
 from meridian.session import work_folder
-from meridian.sinks.writers import OUTPUT_RETENTION_DAYS, retention_report, write_partitions
+from meridian.sinks.writers import OUTPUT_RETENTION_DAYS, retention_report, stored_dates, write_dates
 from meridian.sources.dated import in_date_range
 from meridian.sources.tables import read_table
 
@@ -123,9 +123,12 @@ def approx_anchor_device_counts(spark: SparkSession, folder: str, first: DateLik
 def store_daily_anchor_sketches(
     spark: SparkSession, folder: str, sketch_root: str, first: DateLike | None = None, last: DateLike | None = None
 ) -> None:
-    """Writes per-day, per-anchor device sketches for the days in range; rewriting a day replaces it."""
+    """Writes per-day, per-anchor device sketches for the days in range, replacing those that are stored."""
     sketches = activity_ops.daily_anchor_sketches(activity_in_range(spark, folder, first, last))
-    write_partitions(sketches, sketch_root, ["event_date"], ["ip_anchor"])
+    days = stored_dates(spark, sketch_root, "event_date")
+    low, high = (None if d is None else spark.range(1).select(as_date(d)).first()[0] for d in (first, last))
+    days = {d for d in days if (low is None or d >= low) and (high is None or d <= high)}
+    write_dates(sketches, sketch_root, "event_date", days, ["ip_anchor"])
 
 
 def approx_anchor_devices_from_sketches(

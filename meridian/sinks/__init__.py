@@ -15,6 +15,7 @@ from meridian.sinks.writers import (
     write_bucketed_table,
     write_clustered,
     write_dated,
+    write_dates,
     write_hash_clustered,
     write_output,
     write_partitions,
@@ -36,6 +37,7 @@ __all__ = [
     "write_bucketed_table",
     "write_clustered",
     "write_dated",
+    "write_dates",
     "write_hash_clustered",
     "write_output",
     "write_partitions",

@@ -7,11 +7,12 @@ other dates untouched, which makes each step idempotent.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.dates import DateLike, as_date
@@ -140,6 +141,43 @@ def write_partitions(
     )
 
 
+def stored_dates(spark: SparkSession, root: str, date_col: str) -> set[dt.date]:
+    """Dates that have rows under ``root``; none if nothing is there yet."""
+    try:
+        stored = spark.read.parquet(root)
+    except Exception as exc:  # nothing written yet is the normal first-run case
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return set()
+        raise
+    return {r[0] for r in stored.select(date_col).distinct().collect()}
+
+
+def write_dates(
+    df: DataFrame,
+    root: str,
+    date_col: str,
+    dates: Collection[dt.date],
+    cluster_keys: Sequence[str] = ("device_id",),
+    hash_clustered: bool = False,
+    written_on: DateLike | None = None,
+) -> None:
+    """Replaces the outputs ``<root>/<date_col>=<date>`` of all ``dates``.
+
+    A date that has no rows any more loses its old ones, too; other dates stay as
+    they are. The day of writing (default: today) is stored with the rows, for
+    ``read_live_outputs``.
+    """
+    day = F.current_date() if written_on is None else as_date(written_on)
+    rows = df.withColumn(WRITTEN_ON, day)
+    emptied = stored_dates(df.sparkSession, root, date_col).intersection(dates)
+    if emptied:  # only a rerun has to look for them
+        emptied -= {r[0] for r in df.select(date_col).distinct().collect()}
+    write_partitions(rows, root, [date_col], cluster_keys, hash_clustered)
+    empty = df.sparkSession.createDataFrame([], rows.drop(date_col).schema)
+    for date in emptied:
+        empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{date_col}={date}")
+
+
 def write_output(
     df: DataFrame,
     root: str,

@@ -16,6 +16,8 @@ No streaming state store is needed and nothing is dropped for lateness.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 from meridian.functions.address import with_address_fields
 from meridian.operators.telemetry import top_recent_ips
 from meridian.schemas import flat_schema
-from meridian.sinks.writers import tag_privacy, write_partitions
+from meridian.sinks.writers import tag_privacy, write_dates, write_partitions
+from meridian.streaming.snapshots import DAY, Snapshot, by_day, latest_snapshot, publish_snapshot, read_snapshot
 
 ACTIVITY_SCHEMA = flat_schema(
     "device_id string, client_ip_address string, event_time timestamp_ntz, event_date date"
@@ -41,7 +44,8 @@ def activity_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
     return reader.parquet(landing)
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> StreamingQuery:
+def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> StreamingQuery:
+    """Hands every micro-batch of new files to ``handler``, then stops."""
     return (
         stream.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
@@ -72,7 +76,7 @@ def extract_batch_writer(output_root: str) -> Callable[[DataFrame, int], None]:
 
 def start_activity_extract(stream: DataFrame, output_root: str, checkpoint: str) -> StreamingQuery:
     """Processes all new activity files into the dated extract output, then stops."""
-    return _run(stream, extract_batch_writer(output_root), checkpoint, "activity_extract")
+    return run_stream(stream, extract_batch_writer(output_root), checkpoint, "activity_extract")
 
 
 def read_activity_extract(spark: SparkSession, output_root: str) -> DataFrame:
@@ -109,7 +113,7 @@ def _markers(partials_root: str) -> str:
 
 def start_ip_usage(stream: DataFrame, partials_root: str, checkpoint: str) -> StreamingQuery:
     """Keeps per-device, per-address usage up to date from new activity files."""
-    return _run(stream, usage_batch_writer(partials_root, by_day=False), checkpoint, "ip_usage")
+    return run_stream(stream, usage_batch_writer(partials_root, by_day=False), checkpoint, "ip_usage")
 
 
 def combine_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
@@ -124,63 +128,50 @@ USAGE_KEYS = ["device_id", "client_ip_address"]
 DAY_KEYS = ["event_date", "device_id", "client_ip_address"]
 
 
-def _latest_snapshot(spark: SparkSession, snapshots_root: str | None) -> tuple[DataFrame | None, int]:
-    """The newest compacted snapshot and the last batch it covers; (None, -1) when there is none."""
-    if not snapshots_root:
-        return None, -1
-    try:
-        snapshots = spark.read.parquet(snapshots_root)
-    except Exception as exc:  # no compaction has run yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None, -1
-        raise
-    through = snapshots.agg(F.max("through")).first()[0]
-    if through is None:
-        return None, -1
-    return snapshots.where(F.col("through") == through).drop("through"), int(through)
-
-
 def current_partials(
     spark: SparkSession, partials_root: str, snapshots_root: str | None = None, days: list | None = None
 ) -> DataFrame:
     """The newest snapshot plus every batch written after it, optionally for some days only."""
-    snapshot, through = _latest_snapshot(spark, snapshots_root)
-    newer = spark.read.parquet(partials_root).where(F.col(BATCH) > through)
-    if days is not None:
-        newer = newer.where(F.col("event_date").isin(days))
-        if snapshot is not None:
-            snapshot = snapshot.where(F.col("event_date").isin(days))
-    newer = newer.drop(BATCH)
-    return newer if snapshot is None else snapshot.unionByName(newer)
+    snapshot = latest_snapshot(spark, snapshots_root)
+    newer = spark.read.parquet(partials_root).where(F.col(BATCH) > snapshot.through).drop(BATCH)
+    names = None if days is None else [str(day or "") for day in days]
+    if names is not None:
+        newer = newer.where(by_day(names))
+    stored = read_snapshot(spark, snapshot, names)
+    return newer if stored is None else stored.unionByName(newer)
 
 
-def compact_partials(spark: SparkSession, partials_root: str, snapshots_root: str, keys: list[str]) -> int | None:
-    """Folds every committed batch into a new snapshot ``through=<last batch>``; returns that batch.
-
-    Readers then combine one snapshot with only the batches written after
-    it, so reading stays proportional to the data, not to the number of
-    micro-batches. Batches are written in increasing order, so one still in
-    flight has a larger id and stays outside the snapshot. Rerunning writes
-    the same snapshot again. A batch counts once its completion marker exists:
-    one that a crash cut short is written again under its old id. Older snapshots and batch partitions are left for
-    the retention policy to remove.
-    """
+def _last_complete_batch(spark: SparkSession, partials_root: str) -> int | None:
     try:
-        last = spark.read.schema("done long").parquet(_markers(partials_root)).agg(F.max("done")).first()[0]
+        return spark.read.schema("done long").parquet(_markers(partials_root)).agg(F.max("done")).first()[0]
     except Exception as exc:  # no batch has finished yet
         if "PATH_NOT_FOUND" not in str(exc):
             raise
-        last = None
-    if last is None:
         return None
-    partials = spark.read.parquet(partials_root)
-    snapshot, through = _latest_snapshot(spark, snapshots_root)
-    if through >= last:
-        return through
-    newer = partials.where((F.col(BATCH) > through) & (F.col(BATCH) <= last)).drop(BATCH)
-    rows = newer if snapshot is None else snapshot.unionByName(newer)
+
+
+def compact_partials(spark: SparkSession, partials_root: str, snapshots_root: str, keys: list[str]) -> int | None:
+    """Folds every finished batch into a new snapshot and returns the last batch in it.
+
+    Readers then combine one snapshot with only the batches written after it, so
+    reading stays proportional to the data, not to the number of micro-batches.
+    Only days with new batches are written. Batches are written in increasing
+    order, so one still in flight has a larger number and stays outside. A batch
+    counts once its completion marker exists: one that a crash cut short is
+    written again under its old number. Older folders stay for the retention policy.
+    """
+    last, current = _last_complete_batch(spark, partials_root), latest_snapshot(spark, snapshots_root)
+    if last is None or current.through >= last:
+        return None if last is None else current.through
+    newer = spark.read.parquet(partials_root).where((F.col(BATCH) > current.through) & (F.col(BATCH) <= last))
+    daily = DAY in keys
+    days = [str(r[0] or "") for r in newer.select(DAY).distinct().collect()] if daily else [""]
+    stored = read_snapshot(spark, current, days)
+    rows = newer.drop(BATCH) if stored is None else stored.unionByName(newer.drop(BATCH))
     merged = rows.groupBy(*keys).agg(F.sum("cnt").cast("long").alias("cnt"), F.max("client_time").alias("client_time"))
-    write_partitions(merged.withColumn("through", F.lit(int(last)).cast("long")), snapshots_root, ["through", *[k for k in keys if k == "event_date"]])
+    folder = f"{snapshots_root.rstrip('/')}/data/{uuid.uuid4().hex}"
+    merged.write.partitionBy(*([DAY] if daily else [])).parquet(folder)
+    publish_snapshot(spark, snapshots_root, Snapshot(int(last), current.folders | dict.fromkeys(days, folder)))
     return int(last)
 
 
@@ -225,7 +216,7 @@ def recent_ips_batch_writer(
         usage = combine_partials(partials, DAY_KEYS)
         usage = usage.withColumn("run_date", F.date_add("event_date", 1)).drop("event_date")
         recent = top_recent_ips(usage, k, keys=("run_date", "device_id"))
-        write_partitions(tag_privacy(recent), output_root, ["run_date"], ["device_id"])
+        write_dates(tag_privacy(recent), output_root, "run_date", [day + dt.timedelta(days=1) for day in days])
 
     return write
 
@@ -240,7 +231,7 @@ def start_incremental_device_ips(
 ) -> StreamingQuery:
     """Keeps each filing day's k most recent addresses per device up to date."""
     writer = recent_ips_batch_writer(partials_root, output_root, k, snapshots_root)
-    return _run(stream, writer, checkpoint, "incremental_device_ips")
+    return run_stream(stream, writer, checkpoint, "incremental_device_ips")
 
 
 def read_incremental_device_ips(spark: SparkSession, output_root: str) -> DataFrame:

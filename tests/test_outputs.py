@@ -220,3 +220,53 @@ def test_monthly_backfill_returns_only_requested_dates(spark, sf001, scratch):
 def test_backfill_of_days_without_activity(spark, sf001, scratch):
     rows = runs.backfill(spark, sf001, scratch, ["2031-01-01", "2031-01-02"])
     assert rows.count() == 0 and rows.columns[0] == "run_date"
+
+
+def _activity(spark, folder, rows):
+    schema = "device_id string, client_ip_address string, event_time timestamp_ntz, event_date date"
+    spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/app_activity.parquet")
+
+
+def test_reruns_clear_dates_that_have_no_rows_any_more(spark, scratch):
+    tables, out, sketches = (f"{scratch}/{name}" for name in ("tables", "out", "sketches"))
+    day = dt.date(2026, 3, 1)
+    rows = [("d", "10.0.0.1", None, day + dt.timedelta(days=i)) for i in range(3)]  # made-up activity
+    dates = [day + dt.timedelta(days=i + 1) for i in range(3)]
+    _activity(spark, tables, rows)
+    assert runs.backfill(spark, tables, out, dates).count() == 3
+    telemetry.store_daily_anchor_sketches(spark, tables, sketches)
+    _activity(spark, tables, rows[1:])
+    assert {r.run_date for r in runs.backfill(spark, tables, out, dates[:2], resume=False).collect()} == {dates[1]}
+    assert spark.read.parquet(f"{out}/daily-10").count() == 2  # the third date was not asked for
+    telemetry.store_daily_anchor_sketches(spark, tables, sketches)
+    assert {r.event_date for r in spark.read.parquet(sketches).collect()} == {day + dt.timedelta(days=i) for i in (1, 2)}
+
+
+def test_a_monthly_rerun_over_an_emptied_window_returns_nothing(spark, sf0001, scratch):
+    snapshots = spark.read.parquet(os.path.join(sf0001, "monthly_devices.parquet"))
+    for rows, empty in ((snapshots, False), (snapshots.where("false"), True)):
+        rows.write.mode("overwrite").parquet(f"{scratch}/tables/monthly_devices.parquet")
+        assert runs.monthly_backfill(spark, f"{scratch}/tables", f"{scratch}/out", ["2026-07-01"]).isEmpty() == empty
+
+
+def test_outputs_of_many_dates_expire(spark, sf0001, scratch):
+    runs.backfill(spark, sf0001, scratch, ["2026-11-20", "2026-11-21"])
+    today = spark.sql("select current_date()").first()[0]
+    stored = f"{scratch}/daily-10"
+    assert writers.read_live_outputs(spark, stored, today + dt.timedelta(days=7)).select("run_date").distinct().count() == 2
+    assert writers.read_live_outputs(spark, stored, today + dt.timedelta(days=8)).isEmpty()
+
+
+def test_recent_addresses_need_activity_alone(spark, scratch):
+    _activity(spark, scratch, [])
+    empty = runs.written_recent_device_ips(spark, scratch)
+    assert empty.collect() == []
+    _activity(spark, scratch, [("d", "10.0.0.1", None, dt.date(2026, 3, 1))])
+    found = runs.written_recent_device_ips(spark, scratch)
+    assert found.columns == empty.columns and found.count() == 1
+
+
+def test_a_scheduled_run_without_activity_writes_empty_outputs(spark, sf0001, scratch):
+    _activity(spark, scratch, [])
+    spark.read.parquet(os.path.join(sf0001, "monthly_devices.parquet")).write.parquet(f"{scratch}/monthly_devices.parquet")
+    assert runs.scheduled_run(spark, scratch, f"{scratch}/out").collect() == []

@@ -89,7 +89,8 @@ def test_verdict_consistency_buckets(spark):
         ("d5", "1.5", 5, False),
         ("d6", None, 5, None),
         ("d7", "9.5e-01", 95, False),
+        ("d8", "1e999", 5, None),
     ]
     df = spark.createDataFrame(rows, SCORES)
     got = {r["score_bucket"]: (r["rows"], r["pirated"], r["not_pirated"], r["unknown"]) for r in score_verdict_consistency(df).collect()}
-    assert got == {0.0: (1, 0, 1, 0), 0.9: (3, 1, 1, 1), None: (3, 1, 1, 1)}
+    assert got == {0.0: (1, 0, 1, 0), 0.9: (3, 1, 1, 1), None: (4, 1, 1, 2)}

@@ -5,10 +5,12 @@ from __future__ import annotations
 import shutil
 
 from meridian.streaming import incremental
+from meridian.streaming import snapshots as snapshot_module
 
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from meridian import streaming
@@ -128,3 +130,43 @@ def test_compaction_leaves_out_a_batch_that_was_cut_short(spark, scratch):
     write(rows, 1)
     assert incremental.compact_daily_usage(spark, partials, snapshots) == 1
     assert incremental.current_partials(spark, partials, snapshots).agg({"cnt": "sum"}).first()[0] == 48
+
+
+def test_a_compaction_that_dies_before_publishing_changes_nothing(spark, scratch, monkeypatch):
+    rows = spark.sql("select date'2026-01-01' + cast(id % 4 as int) event_date, 'd' device_id, '1.2.3.4' client_ip_address, timestamp_ntz'2026-01-01 00:00:00' event_time from range(12)")
+    partials, snapshots = f"{scratch}/partials", f"{scratch}/snapshots"
+    write = incremental.usage_batch_writer(partials, by_day=True)
+
+    def total():
+        return incremental.current_partials(spark, partials, snapshots).agg({"cnt": "sum"}).first()[0]
+
+    write(rows, 0)
+    assert incremental.compact_daily_usage(spark, partials, snapshots) == 0
+    first = snapshot_module.latest_snapshot(spark, snapshots)
+    write(rows.where("event_date = date'2026-01-03'"), 1)
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(incremental, "publish_snapshot", lambda *_: (_ for _ in ()).throw(OSError("executor lost")))
+        incremental.compact_daily_usage(spark, partials, snapshots)
+    assert snapshot_module.latest_snapshot(spark, snapshots) == first and total() == 15
+    assert incremental.compact_daily_usage(spark, partials, snapshots) == 1
+    second = snapshot_module.latest_snapshot(spark, snapshots)
+    assert total() == 15
+    # Only the day with new rows has moved to another folder.
+    assert {day for day in first.folders if first.folders[day] != second.folders[day]} == {"2026-01-03"}
+
+
+def test_days_settle_after_their_waiting_period(spark, scratch):
+    landing, parts, out, cp = (os.path.join(scratch, p) for p in ("landing", "parts", "out", "cp"))
+
+    def row(device, happened, filed):  # made-up activity
+        return (device, None, happened and dt.datetime(2026, 3, happened, 23, 59), dt.date(2026, 3, filed))
+
+    def run(rows):
+        _land(spark, landing, rows)
+        streaming.run_to_completion(streaming.start_settled_usage(streaming.activity_stream(spark, landing, 1), parts, out, cp, waiting_days=2))
+        return {r.activity_date.day: tuple(r)[1:] for r in streaming.read_settled_usage(spark, out).collect()}
+
+    assert run([row("a", 1, 1), row("a", 1, 2), row("b", 2, 2), row("b", None, 2)]) == {}
+    assert run([row("c", 3, 3)]) == {1: (2, 1, 2, 1, 0)}
+    late = run([row("z", 1, 4), row("a", 1, 5), row("a", 1, 5)])
+    assert late == {1: (5, 2, 2, 1, 2), 2: (1, 1, 1, 1, 0), 3: (1, 1, 1, 1, 0)}
