@@ -13,10 +13,11 @@ end as line separator, so they can live in any store that Spark reaches.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 import re
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,18 +33,13 @@ WARC_COLUMNS = "record_id string, record_type string, uri string, date string, r
 
 def _inflate(data: bytes) -> bytes:
     """The content of a file that may be compressed, as one stream or one per record."""
-    if data[:2] != b"\x1f\x8b":
-        return data
-    parts = []
-    while data[:2] == b"\x1f\x8b":
-        stream = zlib.decompressobj(31)
-        parts.append(stream.decompress(data))
-        data = stream.unused_data
-    return b"".join(parts)
+    return gzip.GzipFile(fileobj=io.BytesIO(data)).read() if data[:2] == b"\x1f\x8b" else data
 
 
 def read_arc(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Offset, header fields and content of every record after the version block."""
+    """Offset, header fields and content of every record after the version block; an empty file has none."""
+    if not data:
+        return
     end = data.index(b"\n")
     length = int(data[:end].rsplit(b" ", 1)[1])
     version = data[end + 1 : end + 1 + length].decode("latin-1").split("\n")

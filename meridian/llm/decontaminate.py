@@ -170,7 +170,8 @@ def contamination(documents: DataFrame, items: DataFrame, width: int = 10, slack
     """Per document, how much of it is found in the benchmark.
 
     Columns: ``doc_id``, ``n_words``, ``n_hit`` (words inside any matched
-    window), ``n_items``, ``item_ids`` (sorted as text) and ``contaminated``.
+    window), ``n_items``, ``item_ids`` (sorted as text) and ``contaminated``. Rows
+    that repeat an id count as parts of one document and share its hits.
     """
     index = build_index(documents, work_folder(documents.sparkSession, "index"))
     lengths = index.select(F.explode(F.arrays_zip("ids", F.slice("bounds", 2, F.size("ids")).alias("ends"), F.slice("bounds", 1, F.size("ids")).alias("starts"))).alias("d"))

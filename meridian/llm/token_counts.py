@@ -33,10 +33,10 @@ def document_lengths(spark: SparkSession, folder: str, separator: int, width: in
     for each document's first tokens, for collections that open documents with
     an identifier. Tokens after a file's last separator form one more document.
     Two separators in a row enclose a document without tokens; an empty file has
-    no documents.
+    no documents. A file cut off within a token ends with the token before.
     """
     kind, span = np.dtype(f"<u{width}"), block_tokens * width
-    files = spark.read.format("binaryFile").load(folder).select("path", "length").where("length > 0")  # names and sizes only
+    files = spark.read.format("binaryFile").load(folder).select("path", (F.col("length") - F.col("length") % width).alias("length")).where("length > 0")  # names and sizes only
     blocks = files.select("path", "length", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(span).cast("long"))).alias("start")).repartition("path", "start")
 
     def scan(batches):
@@ -44,7 +44,8 @@ def document_lengths(spark: SparkSession, folder: str, separator: int, width: in
             for block in batch.to_pylist():
                 size = min(span, block["length"] - block["start"])
                 more = min(head * width, block["length"] - block["start"] - size)  # heads may run into the next block
-                tokens = np.frombuffer(_read(block["path"], block["start"], size + more), kind)
+                data = _read(block["path"], block["start"], size + more)
+                tokens = np.frombuffer(data[: len(data) // width * width], kind)
                 own = size // width
                 ends = np.flatnonzero(tokens[:own] == separator)
                 # Documents belong to the block in which the separator before them stands.
