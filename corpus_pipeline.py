@@ -7,7 +7,8 @@
 5. The rest is mixed to the target weights of its sources.
 
 Each stage takes the session, the documents its predecessor kept and the folder
-of tables. ``run`` writes every stage's result to the shared work folder, so a
+of tables. Null texts go in the first stage; a null source or language is a value
+like any other; an empty table stays empty. ``run`` writes every stage's result to the shared work folder, so a
 lost executor never repeats a finished stage.
 """
 
@@ -57,8 +58,12 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, with their ``size`` and ``taken`` words and their source's size and target."""
-    return docs.join(mix_sources(docs).where("taken > 0"), "doc_id")
+    """The documents that the mix takes, with their ``size`` and ``taken`` words and their source's size and target.
+
+    These replace columns of the same name. Rows that repeat an id get the same numbers.
+    """
+    mixed = mix_sources(docs).where("taken > 0").dropDuplicates(["doc_id"])
+    return docs.drop(*[c for c in mixed.columns if c != "doc_id"]).join(mixed, "doc_id")
 
 
 STAGES = [
