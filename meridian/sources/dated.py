@@ -18,6 +18,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from meridian.schemas import flat_schema
 
 from meridian.functions.dates import DateLike, as_date
+from meridian.sources.catalogue import file_schemas, files_by_schema
 
 # The fixed column list of the monthly device snapshots, in output order.
 SNAPSHOT_SCHEMA = flat_schema(
@@ -54,26 +55,24 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def read_mixed_files(spark: SparkSession, path: str, schema: StructType, partitions: Sequence[str] = ()) -> DataFrame:
+def read_mixed_files(spark: SparkSession, path: str, schema: StructType, partitions: Sequence[str] = (), files: DataFrame | None = None) -> DataFrame:
     """Parquet files whose columns and stored types differ, as one table of the given schema.
 
     Spark merges the files' schemas in one parallel pass, so no file hides
     another one's columns. Where stored types contradict each other, files are
-    grouped by their own schema and each group is conformed before the union;
-    that looks at every file once from the driver. ``partitions`` names columns
-    of the schema that only directory names hold.
+    grouped by their own schema, which executors read, and each group is conformed
+    before the union. ``files`` may hold what ``file_schemas`` returns, so that no file
+    is opened for its schema. ``partitions`` names columns of the schema that only directory names hold.
     """
-    try:
-        return conform(spark.read.option("mergeSchema", True).parquet(path), schema)
-    except Exception as exc:  # contradicting types arrive as an error of the JVM
-        if "CANNOT_MERGE" not in str(exc):
-            raise
-    stored = StructType([f for f in schema.fields if f.name not in partitions])
-    groups: dict[str, list[str]] = {}
-    for file in spark.read.schema(stored).parquet(path).inputFiles():
-        groups.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    if files is None:
+        try:
+            return conform(spark.read.option("mergeSchema", True).parquet(path), schema)
+        except Exception as exc:  # contradicting types arrive as an error of the JVM
+            if "CANNOT_MERGE" not in str(exc):
+                raise
     reader = spark.read.option("basePath", path) if partitions else spark.read
-    return union_conformed((reader.parquet(*files) for files in groups.values()), schema)
+    groups = files_by_schema(file_schemas(spark, path) if files is None else files)
+    return union_conformed((reader.parquet(*group) for group in groups), schema)
 
 
 def union_conformed(frames: Iterable[DataFrame], schema: StructType) -> DataFrame:
