@@ -62,7 +62,10 @@ def test_similar_groups(documents, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {n: (len(s), group[n]) for n, s in sets.items()}
 
 
-def test_repeated_passages(documents):
+@pytest.mark.parametrize("group", [3_000_000, 2_000])
+def test_repeated_passages(documents, monkeypatch, group):
+    """Also with so many groups that most repeats cross several."""
+    monkeypatch.setattr(substring_dedup, "GROUP", group)
     first, want = {}, {}
     for node, text in _collection():
         words = WORDS.findall(text or "")
