@@ -75,7 +75,7 @@ def fit(labelled: DataFrame, per_language: int = 5000) -> tuple[list[str], np.nd
     the text, so that the model's cost and balance don't depend on the corpus.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").count()  # one row per language
+    sizes = F.broadcast(labelled.groupBy("lang").count())  # a row per language, of which the model itself holds far more
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     examples = labelled.join(sizes, "lang").where(share * F.col("count") < per_language)
     profiles = _profiles(examples)

@@ -3,9 +3,10 @@
 Rules find emails, IPv4 addresses, card and phone numbers. Their findings are
 the seeds of a bootstrapped extractor: the words before a seed form a lexical
 pattern, other identifier-like tokens that follow the same pattern are its
-instances. Patterns and instances then score each other in rounds, as an
-aggregation over their graph, and instances of patterns that nearly always
-introduce personal data are reported too.
+instances. Patterns that nearly always introduce known identifiers are trusted,
+and what else they introduce counts as known in the next round, where it can
+lend trust to further patterns. Each round is an aggregation over the graph of
+patterns and instances. All instances of trusted patterns are reported.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.session import work_folder
@@ -115,24 +116,44 @@ def _find():
     return run
 
 
-def score_patterns(graph: DataFrame, rounds: int = 3, smoothing: float = 1.0, least_seeds: int = 3) -> DataFrame:
-    """Confidence of each pattern, from the distinct (pattern, instance, seed) rows of ``graph``.
+def _fits() -> Column:
+    """Whether a pattern can introduce an instance: it has an @ or digits, as some of the pattern's known instances do."""
+    return (F.col("with_at") & F.col("instance").contains("@")) | (F.col("with_digit") & F.col("instance").rlike("[0-9]"))
 
-    A pattern's confidence is the mean score of its instances, pulled down for
-    rare patterns. Seeds score 1; another instance scores as its patterns'
-    mean, so evidence spreads over instances that several patterns share.
-    Patterns with fewer than ``least_seeds`` different seeds get none.
+
+def learn_patterns(graph: DataFrame, confidence: float = 0.8, rounds: int = 5, smoothing: float = 1.0, least_known: int = 3) -> DataFrame:
+    """The trusted patterns of ``graph``, which has distinct rows of ``pattern``, ``instance`` and ``seed``.
+
+    A pattern's ``confidence`` is the mean score of the instances that fit it,
+    pulled down for rare patterns; it needs ``least_known`` known ones. Seeds
+    score 1, instances of trusted patterns as the best of these, and others 0,
+    so trust fades with each step away from the seeds. Ends early when a round
+    trusts no further pattern.
     """
     spark, folder = graph.sparkSession, work_folder(graph.sparkSession, "patterns")
-    scored = graph.withColumn("score", F.col("seed").cast("double"))
+    seeds = graph.where("seed").select("instance", F.lit(1.0).alias("score"))
+    known, trusted = seeds.distinct(), 0
+    at, digit, is_known = F.col("instance").contains("@"), F.col("instance").rlike("[0-9]"), F.col("score").isNotNull()
     for step in range(rounds):
-        patterns = scored.groupBy("pattern").agg(
-            F.when(F.sum(F.col("seed").cast("int")) >= least_seeds, F.sum("score") / (F.count("*") + F.lit(smoothing))).otherwise(0.0).alias("confidence")
+        patterns = graph.join(known, "instance", "left").groupBy("pattern").agg(
+            F.count("score").alias("known"),
+            F.sum("score").alias("total"),
+            F.max(at & is_known).alias("with_at"),
+            F.max(digit & is_known).alias("with_digit"),
+            F.count_if(~is_known & at).alias("other_at"),
+            F.count_if(~is_known & digit).alias("other_digit"),
+            F.count_if(~is_known & at & digit).alias("other_both"),
         )
-        patterns.write.parquet(f"{folder}/{step}")
+        others = F.when(F.col("with_at"), F.col("other_at")).otherwise(0) + F.when(F.col("with_digit"), F.col("other_digit")).otherwise(0)
+        others -= F.when(F.col("with_at") & F.col("with_digit"), F.col("other_both")).otherwise(0)
+        patterns = patterns.where(F.col("known") >= least_known).withColumn("confidence", F.col("total") / (F.col("known") + others + smoothing))
+        patterns.where(F.col("confidence") >= confidence).select("pattern", "confidence", "with_at", "with_digit").write.parquet(f"{folder}/{step}")
         patterns = spark.read.parquet(f"{folder}/{step}")
-        instances = graph.where("not seed").join(patterns, "pattern").groupBy("instance").agg(F.avg("confidence").alias("mean"))
-        scored = graph.join(instances, "instance", "left").withColumn("score", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("mean", F.lit(0.0))))
+        before, trusted = trusted, patterns.count()
+        if trusted == before:
+            break
+        found = graph.where("not seed").join(patterns, "pattern").where(_fits()).select("instance", F.col("confidence").alias("score"))
+        known = seeds.union(found).groupBy("instance").agg(F.max("score").alias("score"))
     return patterns
 
 
@@ -149,15 +170,8 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
     findings = spark.read.parquet(f"{folder}/findings")
     mentions = findings.where(F.size("mentions") > 0).select("doc_id", F.inline("mentions"))
     graph = mentions.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
-    # A token can only be what a pattern introduces if it has an @ or digits as the pattern's seeds do.
-    at, digit = F.col("instance").contains("@"), F.col("instance").rlike("[0-9]")
-    shapes = graph.where("seed").groupBy("pattern").agg(F.max(at).alias("with_at"), F.max(digit).alias("with_digit"))
-    fits = (F.col("with_at") & at) | (F.col("with_digit") & digit)
-    graph = graph.join(shapes, "pattern", "left").where(F.col("seed") | F.col("with_at").isNull() | fits).select("pattern", "instance", "seed")
-    trusted = score_patterns(graph).where(F.col("confidence") >= confidence).join(shapes, "pattern")
-    learned = (
-        mentions.where("not seed").join(trusted, "pattern").where(fits).groupBy("doc_id").agg(F.collect_set(F.struct("start", F.lit(4).alias("kind"), "end")).alias("learned"))
-    )
+    trusted = learn_patterns(graph, confidence)
+    learned = mentions.where("not seed").join(trusted, "pattern").where(_fits()).groupBy("doc_id").agg(F.collect_set(F.struct("start", F.lit(4).alias("kind"), "end")).alias("learned"))
     spans = F.array_sort(F.concat("spans", F.coalesce("learned", F.array().cast("array<struct<start:int,kind:int,end:int>>"))))
     names = F.array(*map(F.lit, KINDS))
     listed = F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s.kind], s.start, s.end)), ",")

@@ -5,6 +5,7 @@ id closes each document. The files are read in blocks that know nothing of each
 other. Each block finds its separators with one vectorised comparison; a prefix
 scan over the blocks of a file then tells every block how many documents ended
 before it and where the last one ended, which stitches documents across blocks.
+The scan reads the totals of blocks only, so one huge file keeps many tasks busy.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meridian.session import work_folder
+
 BLOCK_TOKENS = 1 << 22
 
 
@@ -66,11 +69,13 @@ def document_lengths(spark: SparkSession, folder: str, separator: int, width: in
                     }
                 )
 
-    found = blocks.mapInArrow(scan, "path string, length long, start long, first long, documents array<struct<known:long,head:array<int>>>")
+    written = work_folder(spark, "tokens")
+    blocks.mapInArrow(scan, "path string, length long, start long, first long, documents array<struct<known:long,head:array<int>>>").withColumn("n", F.size("documents")).write.parquet(written)
+    found = spark.read.parquet(written)
     by_file = Window.partitionBy("path").orderBy("start")
-    before = F.coalesce(F.sum(F.size("documents")).over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    before = F.coalesce(F.sum("n").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     after = F.coalesce(F.min("first").over(by_file.rowsBetween(1, Window.unboundedFollowing)), F.floor(F.col("length") / width))
-    scanned = found.select("path", "documents", before.alias("before"), after.alias("next"))  # a row per block
-    stitched = scanned.select("path", "before", "next", F.posexplode("documents").alias("i", "d"))
+    totals = found.select("path", "start", before.alias("before"), after.alias("next"))  # a row per block
+    stitched = found.select("path", "start", "documents").join(totals, ["path", "start"]).select("path", "before", "next", F.posexplode("documents").alias("i", "d"))
     tokens = F.when(F.col("d.known") >= 0, F.col("d.known")).otherwise(F.col("next") + F.col("d.known") + 1)
     return stitched.select(F.element_at(F.split("path", "/"), -1).alias("file"), (F.col("before") + F.col("i")).alias("position"), tokens.alias("n_tokens"), F.col("d.head").alias("head"))

@@ -227,6 +227,15 @@ def test_learned_contexts_of_short_identifiers(spark):
     assert (spans[97], spans[98], spans[99]) == ("context:22:35", "context:22:27", "")
 
 
+def test_learned_contexts_lead_to_further_ones(spark):
+    # invented mails and badges; no rule knows the form of a badge, and no mail follows the words before the last one
+    texts = [f"please write to me at user{i}@mail.example today" for i in range(200)]
+    texts += [f"please write to me at id-{i}-77 today" for i in range(20)] + [f"show badge number id-{i}-77 here" for i in range(20)]
+    texts += ["show badge number id-500-12 here", "room number 12 is free", "show badge number to enter"]
+    spans = {r.doc_id: r.spans for r in personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert spans[240] == "context:18:27" and spans[241] == spans[242] == ""
+
+
 def test_empty_tables(spark, documents):
     nothing, items = documents.where("false"), spark.createDataFrame([], "item_id long, text string")
     results = [
