@@ -20,7 +20,7 @@ from meridian.operators import regression as ops
 from meridian.operators.moments import combined, fit_errors, fit_moments, moments_by, read_moments
 from meridian.operators.ranking import rank_within
 from meridian.session import work_folder
-from meridian.sinks.writers import INTERMEDIATE_RETENTION_DAYS, write_table
+from meridian.sinks.writers import INTERMEDIATE_RETENTION_DAYS, WRITTEN_ON, write_intermediate, write_table
 from meridian.sources.tables import read_csv, read_stored, read_table
 
 LABEL = "target"
@@ -233,10 +233,10 @@ def run_training(
     features = _features(training)
     retention = {"retention_days": INTERMEDIATE_RETENTION_DAYS}
     quarantine = ops.invalid_rows(training, [*features, LABEL], KEY).withMetadata(KEY, retention)
-    write_table(quarantine, f"{root}/quarantine")
+    write_intermediate(quarantine, f"{root}/quarantine")
     validated = valid_training_rows(training).withMetadata(KEY, retention)
-    write_table(validated, f"{root}/validated")
-    run = train_on_split(read_stored(spark, f"{root}/validated"), ratio, seed)
+    write_intermediate(validated, f"{root}/validated")
+    run = train_on_split(read_stored(spark, f"{root}/validated").drop(WRITTEN_ON), ratio, seed)
     save_model(run, f"{root}/models/{model_name}")
     return run
 

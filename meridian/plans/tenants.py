@@ -17,7 +17,7 @@ from meridian.plans.devices import FLAGS, extract_monthly_devices, latest_device
 from meridian.plans.regression import KEY, LABEL, TrainingRun, save_model, train_on_split
 from meridian.plans.telemetry import activity_in_range, anchor_sql, lenient_double_sql, load_activity
 from meridian.session import work_folder
-from meridian.sinks.writers import INTERMEDIATE_RETENTION_DAYS, write_table
+from meridian.sinks.writers import INTERMEDIATE_RETENTION_DAYS, WRITTEN_ON, write_intermediate, write_table
 from meridian.sources.tables import read_stored, read_table
 
 
@@ -115,8 +115,8 @@ def predict_device_scores(
     write_table(device_features(spark, folder, end_date, months), f"{root}/devices")
     devices = read_stored(spark, f"{root}/devices")
     training = devices.dropna().select(F.col("device_id").alias(KEY), *FLAGS, F.col("score").alias(LABEL))
-    write_table(training.withMetadata(KEY, {"retention_days": INTERMEDIATE_RETENTION_DAYS}), f"{root}/training")
-    training = read_stored(spark, f"{root}/training")
+    write_intermediate(training.withMetadata(KEY, {"retention_days": INTERMEDIATE_RETENTION_DAYS}), f"{root}/training")
+    training = read_stored(spark, f"{root}/training").drop(WRITTEN_ON)
     n = training.count()
     if n == 0:
         return devices.select("device_id", "score", F.lit(None).cast("double").alias("prediction"))

@@ -17,6 +17,7 @@ from meridian.sinks.writers import (
     write_dated,
     write_dates,
     write_hash_clustered,
+    write_intermediate,
     write_output,
     write_partitions,
     write_table,
@@ -39,6 +40,7 @@ __all__ = [
     "write_dated",
     "write_dates",
     "write_hash_clustered",
+    "write_intermediate",
     "write_output",
     "write_partitions",
     "write_table",

@@ -110,6 +110,11 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_intermediate(df: DataFrame, path: str, written_on: DateLike | None = None) -> None:
+    """Hands a table to the next step and stores the day of writing (default: today) with its rows, for ``read_live_outputs``."""
+    write_table(df.withColumn(WRITTEN_ON, F.current_date() if written_on is None else as_date(written_on)), path)
+
+
 def write_partitions(
     df: DataFrame,
     path: str,

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meridian.operators import regression as ops
 from meridian.plans import regression
+from meridian.sinks import read_live_outputs
 
 FEATURES = [f"x{i}" for i in range(1, 11)]
 
@@ -101,6 +104,10 @@ def test_saved_model_scores_the_same(spark, sf001, scratch):
     summary = spark.read.parquet(f"{run.model_path}/summary")
     assert {r["name"] for r in summary.collect()} >= {"intercept", "mse", "r2", "n_train"}
     assert spark.read.parquet(f"{scratch}/quarantine").count() == regression.training_table_validation(spark, sf001).count()
+    today = spark.range(1).select(F.current_date()).first()[0]
+    for name in ("quarantine", "validated"):  # both expire after 15 days
+        live = [read_live_outputs(spark, f"{scratch}/{name}", today + dt.timedelta(days), 15).count() for days in (14, 17)]
+        assert live[0] > 0 and live[1] == 0
 
 
 def test_batch_scores_follow_the_formula(spark, sf001, scratch):
