@@ -127,9 +127,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_colu
     # A block that holds a very common bucket is cut into parts; queries go to all parts.
     key = ["span", "table", "block"]
     parts = stored.groupBy(*key).agg(F.ceil(F.count("*") / (2 * BLOCK)).cast("int").alias("parts"))
-    stored = stored.join(parts, key).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    # The table of blocks is small and goes to all tasks; Spark's estimate leaves out that each query becomes many rows, so it might send those.
+    stored = stored.join(F.broadcast(parts), key).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     pieces = parts.select(*[F.col(c).alias(c) for c in key], F.col("parts").alias("pieces"))
-    asked = asked.drop("span").join(pieces, ["table", "block"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    asked = asked.drop("span").join(F.broadcast(pieces), ["table", "block"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
     key = [*key, "part"]
     folder, pairs = work_folder(vectors.sparkSession, "nearest"), "query_id long, vec_id long, score double"
     asked.groupBy(*key).cogroup(stored.groupBy(*key)).applyInPandas(lambda q, s: _rerank(q, s, k), pairs).distinct().write.parquet(f"{folder}/found")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import gzip
 import os
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from meridian.llm import archives, nearest, token_counts
 
@@ -107,3 +109,19 @@ def test_nearest_vectors_of_very_different_norms(spark, outlier, monkeypatch):
         scores[query] = -np.inf
         hits += len({r.vec_id for r in found if r.query_id == query} & set(np.argsort(-scores)[:20].tolist()))
     assert len(found) == 3000 and hits >= 0.95 * 3000
+
+
+def test_the_rows_of_queries_are_not_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(nearest, "FEW", 10)
+    write = DataFrameWriter.parquet
+
+    def explained(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    draw = np.random.default_rng(9)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(draw.standard_normal((400, 8)))], "vec_id long, embedding array<double>")
+    assert nearest.nearest_vectors(table, table.where("vec_id % 20 = 0"), k=5).count() == 100
+    sent = re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sent and not [columns for columns in sent if "buckets" in columns]
