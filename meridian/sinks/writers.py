@@ -141,6 +141,7 @@ def write_partitions(
     (
         laid.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy(*partition_cols)
         .parquet(path)
     )

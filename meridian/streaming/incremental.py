@@ -16,7 +16,6 @@ No streaming state store is needed and nothing is dropped for lateness.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Callable
 
@@ -27,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meridian.functions.address import with_address_fields
 from meridian.operators.telemetry import top_recent_ips
 from meridian.schemas import flat_schema
-from meridian.sinks.writers import tag_privacy, write_dates, write_partitions
+from meridian.sinks.writers import WRITTEN_ON, tag_privacy, write_partitions
 from meridian.streaming.snapshots import DAY, Snapshot, by_day, latest_snapshot, publish_snapshot, read_snapshot
 
 ACTIVITY_SCHEMA = flat_schema(
@@ -168,9 +167,9 @@ def compact_partials(spark: SparkSession, partials_root: str, snapshots_root: st
     days = [str(r[0] or "") for r in newer.select(DAY).distinct().collect()] if daily else [""]
     stored = read_snapshot(spark, current, days)
     rows = newer.drop(BATCH) if stored is None else stored.unionByName(newer.drop(BATCH))
-    merged = rows.groupBy(*keys).agg(F.sum("cnt").cast("long").alias("cnt"), F.max("client_time").alias("client_time"))
+    merged = rows.repartitionByRange(*keys).groupBy(*keys).agg(F.sum("cnt").cast("long").alias("cnt"), F.max("client_time").alias("client_time"))
     folder = f"{snapshots_root.rstrip('/')}/data/{uuid.uuid4().hex}"
-    merged.write.partitionBy(*([DAY] if daily else [])).parquet(folder)
+    merged.write.option("compression", "zstd").partitionBy(*([DAY] if daily else [])).parquet(folder)
     publish_snapshot(spark, snapshots_root, Snapshot(int(last), current.folders | dict.fromkeys(days, folder)))
     return int(last)
 
@@ -212,11 +211,12 @@ def recent_ips_batch_writer(
             batch.unpersist()
         if not days:
             return
-        partials = current_partials(batch.sparkSession, partials_root, snapshots_root, days)
-        usage = combine_partials(partials, DAY_KEYS)
-        usage = usage.withColumn("run_date", F.date_add("event_date", 1)).drop("event_date")
-        recent = top_recent_ips(usage, k, keys=("run_date", "device_id"))
-        write_dates(tag_privacy(recent), output_root, "run_date", [day + dt.timedelta(days=1) for day in days])
+        # Laid out by day and device once: that serves the totals, the ranking and the sorted files.
+        partials = current_partials(batch.sparkSession, partials_root, snapshots_root, days).repartitionByRange(DAY, "device_id")
+        recent = top_recent_ips(combine_partials(partials, DAY_KEYS), k, keys=(DAY, "device_id"))
+        recent = recent.select(F.date_add(DAY, 1).alias("run_date"), *[c for c in recent.columns if c != DAY], F.current_date().alias(WRITTEN_ON))
+        # Rows only ever come in, so no day loses its last one and each day's output is simply replaced.
+        write_partitions(tag_privacy(recent).sortWithinPartitions("run_date", "device_id"), output_root, ["run_date"])
 
     return write
 

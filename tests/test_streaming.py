@@ -11,6 +11,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from meridian import streaming
@@ -170,3 +171,20 @@ def test_days_settle_after_their_waiting_period(spark, scratch):
     assert run([row("c", 3, 3)]) == {1: (2, 1, 2, 1, 0)}
     late = run([row("z", 1, 4), row("a", 1, 5), row("a", 1, 5)])
     assert late == {1: (5, 2, 2, 1, 2), 2: (1, 1, 1, 1, 0), 3: (1, 1, 1, 1, 0)}
+
+
+def test_recent_addresses_of_a_batch_are_shuffled_once(spark, scratch, monkeypatch, capsys):
+    write, plans = DataFrameWriter.parquet, []
+
+    def explained(writer, path, *args, **options):
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    store = incremental.recent_ips_batch_writer(f"{scratch}/partials", f"{scratch}/out", 10)
+    for batch in (0, 1):  # the second one replaces the day's output
+        store(spark.createDataFrame(_rows(1, 3), SCHEMA), batch)
+    ranked = [plan for plan in plans if "Window " in plan]
+    assert [plan.count("Exchange ") for plan in ranked] == [1, 1]
+    assert {r.cnt for r in streaming.read_incremental_device_ips(spark, f"{scratch}/out").where("client_time is not null").collect()} == {2}
