@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meridian.schemas import flat_schema
-from meridian.sinks.writers import stored_dates, write_dates, write_partitions
+from meridian.sinks.writers import WRITTEN_ON, stored_dates, write_partitions
 from meridian.streaming.incremental import BATCH, run_stream
 
 SETTLED_SCHEMA = flat_schema(
@@ -42,22 +42,25 @@ def settled_batch_writer(parts_root: str, output_root: str, waiting_days: int) -
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        number = F.lit(batch_id).cast("long").alias(BATCH)
+        # One folder a batch, sorted so that readers skip the days they don't need; a folder for each day would hold tiny files.
         parts = batch.groupBy(F.to_date("event_time").alias("activity_date"), "event_date", "device_id").agg(F.count("*").alias("cnt"))
-        write_partitions(parts.select("*", number), f"{parts_root}/counts", [BATCH, "activity_date"])
-        # One row a batch: the latest filing day in it. Written last, so it also says that the counts are complete.
-        batch.agg(F.max("event_date").alias("latest")).write.mode("overwrite").parquet(f"{parts_root}/arrived/batch={batch_id}")
-        arrived = spark.read.schema("latest date, batch long").parquet(f"{parts_root}/arrived").where(F.col("batch") <= batch_id)
-        before, now = arrived.agg(F.max(F.when(F.col("batch") < batch_id, F.col("latest"))), F.max("latest")).first()
+        parts.sortWithinPartitions("activity_date").write.mode("overwrite").parquet(f"{parts_root}/counts/{BATCH}={batch_id}")
+        stored = spark.read.schema(f"activity_date date, event_date date, device_id string, cnt long, {BATCH} long").parquet(f"{parts_root}/counts")
+        # One row for each day of activity in the batch. Written last, so it also says that the counts are complete.
+        arrived = stored.where(F.col(BATCH) == batch_id).groupBy("activity_date").agg(F.max("event_date").alias("latest"))
+        arrived.coalesce(1).write.mode("overwrite").parquet(f"{parts_root}/arrived/{BATCH}={batch_id}")
+        arrived = spark.read.schema(f"activity_date date, latest date, {BATCH} long").parquet(f"{parts_root}/arrived").where(F.col(BATCH) <= batch_id)
+        earlier = F.max(F.when(F.col(BATCH) < batch_id, F.col("latest")))
+        days = arrived.groupBy("activity_date").agg(F.max(BATCH).alias("last"), earlier.alias("before"), F.max("latest").alias("now")).collect()
+        before, now = (max((day[name] for day in days if day[name] is not None), default=None) for name in ("before", "now"))
         if now is None:
             return
-        stored = spark.read.schema(f"event_date date, device_id string, cnt long, {BATCH} long, activity_date date").parquet(f"{parts_root}/counts")
-        days = stored.where(F.col(BATCH) <= batch_id).groupBy("activity_date").agg(F.max(BATCH).alias("last")).where("activity_date is not null").collect()
         wait = dt.timedelta(days=waiting_days)
-        due = [day.activity_date for day in days if day.activity_date + wait <= now and (day["last"] == batch_id or before is None or day.activity_date + wait > before)]
+        due = [day.activity_date for day in days if day.activity_date is not None and day.activity_date + wait <= now and (day["last"] == batch_id or before is None or day.activity_date + wait > before)]
         if due:
             touched = stored.where(F.col("activity_date").isin(due) & (F.col(BATCH) <= batch_id))
-            write_dates(settled_totals(touched, waiting_days), output_root, "activity_date", due, cluster_keys=())
+            # Each due day has rows, so its output is simply replaced.
+            write_partitions(settled_totals(touched, waiting_days).withColumn(WRITTEN_ON, F.current_date()), output_root, ["activity_date"])
 
     return write
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import shutil
 
-from meridian.streaming import incremental
+from meridian.streaming import incremental, settled
 from meridian.streaming import snapshots as snapshot_module
 
 import datetime as dt
@@ -188,3 +188,12 @@ def test_recent_addresses_of_a_batch_are_shuffled_once(spark, scratch, monkeypat
     ranked = [plan for plan in plans if "Window " in plan]
     assert [plan.count("Exchange ") for plan in ranked] == [1, 1]
     assert {r.cnt for r in streaming.read_incremental_device_ips(spark, f"{scratch}/out").where("client_time is not null").collect()} == {2}
+
+
+def test_settled_counts_have_no_file_for_each_day(spark, scratch):
+    rows = spark.sql("select cast(id % 7 as string) device_id, '1.2.3.4' client_ip_address, timestamp_ntz'2026-01-01 00:00:00' + make_dt_interval(cast(id % 60 as int)) event_time, date'2026-03-02' event_date from range(600)")
+    settled.settled_batch_writer(f"{scratch}/parts", f"{scratch}/out", 1)(rows, 0)
+    files = [name for _, _, names in os.walk(f"{scratch}/parts") for name in names if name.endswith(".parquet")]
+    assert len(files) < 20
+    found = streaming.read_settled_usage(spark, f"{scratch}/out")
+    assert found.count() == 60 and found.agg({"rows": "sum"}).first()[0] == 600
